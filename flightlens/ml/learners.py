@@ -9,12 +9,13 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from flightlens.columns import SEED
-from flightlens.ml.logistic import SCORE_ONLY, RidgeLogistic
+from flightlens.ml.logistic import RidgeLogistic, score_only
 
 # Spark's squared error and log loss have twice the usual gradient, so a learning rate is a step size of half of it.
 STEP_PER_LEARNING_RATE = 0.5
 
-FOREST = {"numTrees": 200, "maxDepth": 20, "minInstancesPerNode": 50}
+# Caching each row's node spares every pass a walk down 200 deep trees, which would be most of its work.
+FOREST = {"numTrees": 200, "maxDepth": 20, "minInstancesPerNode": 50, "cacheNodeIds": True}
 SHALLOW_BOOSTING = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1 * STEP_PER_LEARNING_RATE}
 DEEP_BOOSTING = {
     "maxDepth": 8,
@@ -26,17 +27,12 @@ DEEP_BOOSTING = {
 
 def classifiers(seed: int = SEED) -> dict[str, Estimator]:
     """Learners of whether a flight leaves over 15 minutes late, by name."""
-    common = {"seed": seed, **SCORE_ONLY}
-    forest = RandomForestClassifier(featureSubsetStrategy="sqrt", weightCol="row_weight", **FOREST, **common)
-    shallow = GBTClassifier(weightCol="row_weight", seed=seed, **SHALLOW_BOOSTING)
-    deep = GBTClassifier(maxIter=300, weightCol="boost_weight", seed=seed, **DEEP_BOOSTING)
-    for booster in (shallow, deep):
-        booster.setProbabilityCol("score").setRawPredictionCol("").setPredictionCol("")
+    forest = RandomForestClassifier(featureSubsetStrategy="sqrt", weightCol="row_weight", seed=seed, **FOREST)
     return {
         "logistic_regression": RidgeLogistic(maxIter=400),
-        "random_forest": forest,
-        "gradient_boosting": shallow,
-        "deep_boosting": deep,
+        "random_forest": score_only(forest),
+        "gradient_boosting": score_only(GBTClassifier(weightCol="row_weight", seed=seed, **SHALLOW_BOOSTING)),
+        "deep_boosting": score_only(GBTClassifier(maxIter=300, weightCol="boost_weight", seed=seed, **DEEP_BOOSTING)),
     }
 
 

@@ -1,63 +1,78 @@
-"""Weighted logistic regression that minimizes summed log loss plus half the squared coefficients."""
+"""Weighted logistic regression that minimizes summed log loss plus half the squared coefficients.
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.param import Param, Params
+Indicator blocks are collinear, which costs the L-BFGS solver of ``LogisticRegression`` over a hundred passes. The
+Newton steps of ``GeneralizedLinearRegression`` need about six, but it scales ``regParam`` by a sum that depends on
+the solution. The penalty is therefore supplied as data, one prior row per coefficient (Greenland, 2007).
+"""
+
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import LogisticRegression, ProbabilisticClassifier
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasMaxIter
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.ml.stages import SavedStage
 
-# Classifiers give only their class probabilities, as "score"; the decision is taken by a later stage.
-SCORE_ONLY = {"probabilityCol": "score", "rawPredictionCol": "", "predictionCol": ""}
+MAX_NEWTON_STEPS = 25
+
+# Newton steps converge quadratically: after one this small, what is left is about its square.
+STEP_TOLERANCE = 1e-2
+
+# A prior row's one non-zero feature. The smaller it is, the closer the row's log loss comes to a parabola.
+PRIOR_SCALE = 0.01
+
 
-MAX_NEWTON_STEPS = 20
-MAX_REFITS = 5
-COEFFICIENT_TOLERANCE = 1e-2
-PENALTY_TOLERANCE = 0.02
+def score_only(classifier: ProbabilisticClassifier) -> ProbabilisticClassifier:
+    """Let a classifier write just its class probabilities, as ``score``. A later stage takes the decision."""
+    return classifier.setProbabilityCol("score").setRawPredictionCol("").setPredictionCol("")
+
+
+def _prior_rows(spark: SparkSession, width: int) -> DataFrame:
+    """For each feature but the constant that follows them, a row whose weighted log loss is half its square."""
+    design = F.transform(F.sequence(F.lit(0), F.lit(width)), lambda i: (i == F.col("id")).cast("int") * PRIOR_SCALE)
+    return spark.range(width, numPartitions=1).select(array_to_vector(design), F.lit(0.5), F.lit(4 / PRIOR_SCALE**2))
 
 
 class RidgeLogistic(SavedStage, Estimator, HasMaxIter):
-    """Fits ``label`` on ``features`` with ``row_weight``, in about a tenth of the passes that L-BFGS takes.
+    """Fits ``label`` on ``features`` with ``row_weight``; the intercept is not penalized.
 
-    Indicator blocks are collinear, which costs L-BFGS over a hundred passes; the Newton steps of Spark's
-    generalized linear model need about five. That solver scales ``regParam`` by the total curvature
-    ``sum(weight * p * (1 - p))`` of its own solution, so it is refitted until the two cancel. Where Newton steps do
-    not settle, as with a single class, L-BFGS takes over for at most ``maxIter`` iterations.
+    Where Newton steps do not settle, as with a single class, L-BFGS takes over for at most ``maxIter`` iterations.
     """
 
-    regParamGuess = Param(Params._dummy(), "regParamGuess", "regParam of an earlier fit on similar rows")
-
     def _fit(self, dataset: DataFrame) -> Model:
-        newton = GeneralizedLinearRegression(
+        with_constant = [
+            SQLTransformer(statement="SELECT *, 1 AS constant FROM __THIS__"),
+            VectorAssembler(inputCols=["features", "constant"], outputCol="design", handleInvalid="keep"),
+        ]
+        width = dataset.schema["features"].metadata["ml_attr"]["num_attrs"]
+        flights = PipelineModel(with_constant).transform(dataset).select("design", "label", "row_weight")
+        rows = flights.union(_prior_rows(dataset.sparkSession, width)).persist()
+        try:
+            model = GeneralizedLinearRegression(
+                family="binomial",
+                featuresCol="design",
+                weightCol="row_weight",
+                predictionCol="score",
+                fitIntercept=False,
+                maxIter=MAX_NEWTON_STEPS,
+                tol=STEP_TOLERANCE,
+            ).fit(rows)
+        finally:
+            rows.unpersist()
+        if model.summary.numIterations < MAX_NEWTON_STEPS:
+            return PipelineModel([*with_constant, model])
+        return self._fit_with_lbfgs(dataset)
+
+    def _fit_with_lbfgs(self, dataset: DataFrame) -> Model:
+        solver = LogisticRegression(
             family="binomial",
             weightCol="row_weight",
-            predictionCol="score",
-            maxIter=MAX_NEWTON_STEPS,
-            tol=COEFFICIENT_TOLERANCE,
-        )
-        has_guess = self.isSet(self.regParamGuess)
-        reg_param = self.getOrDefault(self.regParamGuess) if has_guess else 5 / _total_weight(dataset)
-        curvature = F.sum(F.col("row_weight") * F.col("score") * (1 - F.col("score")))
-        for _ in range(MAX_REFITS):
-            model = newton.setRegParam(reg_param).fit(dataset)
-            if model.summary.numIterations == MAX_NEWTON_STEPS:
-                break
-            penalty = reg_param * model.transform(dataset).agg(curvature).first()[0]
-            if abs(penalty - 1) <= PENALTY_TOLERANCE:
-                return model
-            reg_param /= penalty
-        return LogisticRegression(
-            weightCol="row_weight",
-            regParam=1 / _total_weight(dataset),
+            regParam=1 / dataset.agg(F.sum("row_weight")).first()[0],
             standardization=False,
             maxIter=self.getMaxIter(),
-            family="binomial",
-            **SCORE_ONLY,
-        ).fit(dataset)
-
-
-def _total_weight(rows: DataFrame) -> float:
-    return rows.agg(F.sum("row_weight")).first()[0]
+        )
+        # Told of two classes but given only class 0, the solver would predict class 1 for every row.
+        return score_only(solver).fit(dataset.withMetadata("label", {}))

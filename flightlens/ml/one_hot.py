@@ -8,11 +8,11 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.ml.stages import SavedStage, code_frequencies, top_codes
+from flightlens.ml.stages import SavedStage, StageWriter, code_frequencies, top_codes
 from flightlens.runtime import broadcast_if_small, checkpoint
 
 MAX_SLOTS = 65
@@ -69,7 +69,7 @@ class CappedOneHotModel(SavedStage, Model):
         encoder = OneHotEncoder(inputCols=list(indexes), outputCols=indicator_names(list(self.widths)), dropLast=True)
         return encoder.fit(indexed).transform(indexed).drop(*indexes)
 
-    def write(self) -> DefaultParamsWriter:
+    def write(self) -> StageWriter:
         return _Writer(self)
 
     @classmethod
@@ -77,7 +77,7 @@ class CappedOneHotModel(SavedStage, Model):
         return _Reader(cls)
 
 
-class _Writer(DefaultParamsWriter):
+class _Writer(StageWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         if self.instance.rare_codes is not None:

@@ -41,7 +41,8 @@ def distinct_plans(schedule: DataFrame) -> DataFrame:
     return schedule.dropDuplicates(["schedule_id"])
 
 
-def score_plans(schedule: DataFrame, airports: DataFrame | None, classifier: PipelineModel) -> DataFrame:
-    """Score planned flights, a table or a stream, from their raw columns with a saved classifier."""
-    scored = classifier.transform(enrich(distinct_plans(schedule), airports))
-    return scored.select("schedule_id", "is_scored", "probability", "prediction")
+def score_plans(schedule: DataFrame, airports: DataFrame | None, model: PipelineModel) -> DataFrame:
+    """Score planned flights, a table or a stream, from their raw columns with a saved classifier or regressor."""
+    scored = model.transform(enrich(distinct_plans(schedule), airports))
+    results = [name for name in ("probability", "prediction") if name in scored.columns]
+    return scored.select("schedule_id", "is_scored", *results)

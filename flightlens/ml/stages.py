@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from flightlens.functions.values import double_literal, known
 from flightlens.operators.enrichment import with_defaults
 from flightlens.operators.quantiles import column_frequencies, column_quantiles
 from flightlens.operators.ranking import top_n_per_group
+from flightlens.sources import files
 
 TOP_AIRPORTS = 45
 
@@ -26,6 +27,14 @@ TOP_AIRPORTS = 45
 CONSTANT_TOLERANCE = 1e-14
 
 
+class StageWriter(DefaultParamsWriter):
+    """Saves a stage's params in Spark ML's usual layout, as a plain file write instead of a job of Python tasks."""
+
+    def saveImpl(self, path: str) -> None:
+        metadata = self._get_metadata_to_save(self.instance, self.sparkSession)
+        files.write_text(self.sparkSession, f"{path}/metadata/part-00000", metadata)
+
+
 class SavedStage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """A stage whose settings and learned values are all params, given by keyword and saved as JSON."""
 
@@ -33,6 +42,9 @@ class SavedStage(Params, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._set(**params)
 
+    def write(self) -> StageWriter:
+        return StageWriter(self)
+
 
 class MedianImputerModel(SavedStage, Model):
     """Fills null and NaN with the learned medians."""

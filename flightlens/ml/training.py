@@ -19,7 +19,7 @@ from flightlens.runtime import checkpoint, map_concurrently, spread, store
 
 # A tree learner holds about a kilobyte per row, and starts a job for every level of every tree. Partitions are
 # kept small enough for the first and, on small tables, large enough to be worth the second.
-MIN_ROWS_PER_TASK = 6_000
+MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 250_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}

@@ -2,7 +2,7 @@
 
 _CALLS = """(
     SELECT forecaster, (observed_delay > 15)::INT AS label, probability, (probability >= 0.5)::INT AS prediction
-    FROM delay_forecasts WHERE forecaster IS NOT NULL AND NOT isnan(probability) AND NOT isnan(observed_delay)
+    FROM delay_forecasts WHERE forecaster IS NOT NULL AND isfinite(probability) AND isfinite(observed_delay)
 )"""
 
 CONFUSION_MATRIX_SQL = f"""
@@ -60,7 +60,7 @@ GROUP BY forecaster
 OBSERVED_VS_PREDICTED_SQL = """
 SELECT forecast_id, forecaster, least(greatest(observed_delay, -50), 180) AS observed, predicted_delay AS predicted,
        min(observed) OVER own AS observed_min, max(observed) OVER own AS observed_max
-FROM delay_forecasts WHERE forecaster IS NOT NULL AND NOT isnan(predicted_delay) AND NOT isnan(observed_delay)
+FROM delay_forecasts WHERE forecaster IS NOT NULL AND isfinite(predicted_delay) AND isfinite(observed_delay)
 WINDOW own AS (PARTITION BY forecaster)
 """
 

@@ -4,8 +4,11 @@ from flightlens.columns import FLIGHT_TYPES
 
 
 def without_nan(*names: str) -> str:
-    """Select-list entries that give the named columns with NaN as null."""
-    return ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in names)
+    """Select-list entries that give the named columns with NaN as null.
+
+    DuckDB can optimize ``isnan`` and ``nullif`` away on Parquet files, so these statements test with ``isfinite``.
+    """
+    return ", ".join(f"CASE WHEN isfinite({name}) THEN {name} END AS {name}" for name in names)
 
 
 # Found by testing every day against the rules, where the Spark job works each date out from its rule.

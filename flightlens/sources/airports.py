@@ -23,14 +23,14 @@ MASTER_TYPES = {
 POSITION_TYPES = {"iata": StringType(), "lat": DoubleType(), "lon": DoubleType()}
 
 
-def _read_lookup(spark: SparkSession, path: str, types: Mapping[str, DataType]) -> DataFrame:
+def _read_lookup(spark: SparkSession, path: str, types: Mapping[str, DataType], **csv_options: str) -> DataFrame:
     """All columns of the file under lower-case names. CSV columns are typed by name, and empty fields are null."""
     if files.holds_parquet(spark, path):
         table = spark.read.parquet(path)
     else:
         header = spark.read.options(**CSV_OPTIONS).csv(path).columns
         schema = StructType([StructField(name, types.get(name.lower(), StringType())) for name in header])
-        table = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+        table = spark.read.options(**CSV_OPTIONS, **csv_options).schema(schema).csv(path)
     return table.toDF(*[name.lower() for name in table.columns])
 
 
@@ -63,7 +63,8 @@ def read_airport_master(
 def read_map_positions(spark: SparkSession, path: str) -> DataFrame:
     """``iata``, ``lat`` and ``lon`` of the airports to show on the map. The file and all three columns must exist."""
     files.require(spark, path, "airport positions")
-    positions = _read_lookup(spark, path, POSITION_TYPES)
+    # With another null marker, a quoted empty code stays text and joins like any other code.
+    positions = _read_lookup(spark, path, POSITION_TYPES, nullValue="\0")
     if absent := [name for name in POSITION_TYPES if name not in positions.columns]:
         raise ValueError(f"The airport positions at {path} lack the columns {', '.join(absent)}.")
     return _conform(positions, POSITION_TYPES)

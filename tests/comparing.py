@@ -1,5 +1,7 @@
 """Compare a Spark result with what DuckDB computes from the same tables."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of ``sql`` with every table of ``data_dir`` as a view."""
     with duckdb.connect() as connection:
