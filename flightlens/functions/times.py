@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flightlens.functions.values import clip, flag
+from flightlens.functions.values import flag
 
 # First and last departure hour of each rush period, and the first weekend day (Monday is 1).
 MORNING_RUSH = (6, 9)
@@ -14,17 +14,17 @@ SATURDAY = 6
 
 
 def _whole_clock_time(hhmm: str) -> Column:
-    return F.coalesce(F.col(hhmm).try_cast("double").try_cast("bigint"), F.lit(0))
+    return F.coalesce(F.col(hhmm).try_cast("double").try_cast("int"), F.lit(0))
 
 
 def departure_hour(hhmm: str = "scheduled_departure") -> Column:
     """The hour of an HHMM time, clamped to 0..23. A missing time counts as midnight, and 2400 as hour 23."""
-    return clip(F.floor(_whole_clock_time(hhmm) / 100), 0, 23).cast("int")
+    return (F.least(F.greatest(_whole_clock_time(hhmm), F.lit(0)), F.lit(2359)) / 100).cast("int")
 
 
 def departure_minute(hhmm: str = "scheduled_departure") -> Column:
     """The minute of an HHMM time, at most 59."""
-    return F.least(F.pmod(_whole_clock_time(hhmm), F.lit(100)), F.lit(59)).cast("int")
+    return F.least(F.pmod(_whole_clock_time(hhmm), F.lit(100)), F.lit(59))
 
 
 def flight_date() -> Column:

@@ -23,7 +23,7 @@ from flightlens.functions.delays import clipped_delay, delay_label
 from flightlens.functions.values import all_present
 from flightlens.ml.one_hot import CappedOneHot, indicator_names
 from flightlens.ml.stages import DerivedColumns, MedianImputer, RareCodePooler, Standardizer, scaled_names
-from flightlens.operators.populations import modeling_flights
+from flightlens.operators.populations import has_predictors, modeling_flights
 from flightlens.runtime import map_concurrently
 
 
@@ -53,7 +53,7 @@ def fit_preparation(flights: DataFrame) -> PipelineModel:
 
 def feature_rows(enriched: DataFrame, preparation: PipelineModel) -> DataFrame:
     """``flight_id``, the 24 predictors and both targets of the modeling flights that have every numeric predictor."""
-    prepared = preparation.transform(modeling_flights(enriched)).where(all_present(NUMERIC_PREDICTORS))
+    prepared = preparation.transform(modeling_flights(enriched)).where(has_predictors())
     return with_targets(prepared).select("flight_id", *PREDICTORS, "label", "target")
 
 

@@ -6,11 +6,10 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.columns import NUMERIC_PREDICTORS
 from flightlens.functions.delays import predicted_class
-from flightlens.functions.values import all_present
 from flightlens.ml.stages import SavedStage
 from flightlens.operators.enrichment import enrich
+from flightlens.operators.populations import has_predictors
 
 
 def delay_probability(scored: DataFrame) -> Column:
@@ -20,10 +19,10 @@ def delay_probability(scored: DataFrame) -> Column:
 
 
 class DelayCall(SavedStage, Transformer):
-    """Adds a classifier's ``probability`` and ``prediction``; both null, and ``is_scored`` false, on incomplete rows."""
+    """Adds a classifier's ``probability`` and ``prediction``; null, and ``is_scored`` false, on incomplete rows."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        is_scored = all_present(NUMERIC_PREDICTORS)
+        is_scored = has_predictors()
         called = {"is_scored": is_scored, "probability": F.when(is_scored, delay_probability(dataset))}
         return dataset.withColumns(called).withColumn("prediction", predicted_class())
 
@@ -32,7 +31,7 @@ class DelayEstimate(SavedStage, Transformer):
     """Adds a regressor's ``prediction`` in minutes; null, and ``is_scored`` false, on incomplete rows."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        is_scored = all_present(NUMERIC_PREDICTORS)
+        is_scored = has_predictors()
         return dataset.withColumns({"is_scored": is_scored, "prediction": F.when(is_scored, F.col("score"))})
 
 

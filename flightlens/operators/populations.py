@@ -7,6 +7,7 @@ also were not diverted; models, profiles and maps use them.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.columns import IMPUTED
 from flightlens.functions.values import all_present, is_known
 
 
@@ -25,6 +26,11 @@ def has_calendar() -> Column:
     return all_present(["month", "day", "day_of_week"])
 
 
+def has_predictors() -> Column:
+    """True when a prepared flight has all numeric predictors. The derived ones follow from those tested here."""
+    return has_calendar() & all_present(IMPUTED)
+
+
 def departed_flights(flights: DataFrame) -> DataFrame:
     """The flights that left the gate, diverted ones included."""
     return flights.where(is_departed())

@@ -39,9 +39,9 @@ def rank_values(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
 def quantile(share: Column | float) -> Column:
     """The aggregate that gives a group's quantile at ``share`` from the rows of :func:`rank_values`."""
     position = (F.col("n_total") - 1) * share
-    lower = F.max(F.when(F.col("n_below") <= F.floor(position), F.col("value")))
-    upper = F.max(F.when(F.col("n_below") <= F.ceil(position), F.col("value")))
-    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * F.max(position - F.floor(position)))
+    lower = F.max(F.when(F.col("n_below") <= position, F.col("value")))
+    upper = F.max(F.when(F.col("n_below") - 1 < position, F.col("value")))
+    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * (F.max(position) % 1))
 
 
 def weighted_mean(value: Column) -> Column:

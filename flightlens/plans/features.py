@@ -4,13 +4,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.columns import FLIGHT_MEASURES, NUMERIC_PREDICTORS, PREDICTORS, ROUTE
-from flightlens.functions.values import all_present
+from flightlens.columns import FLIGHT_MEASURES, PREDICTORS, ROUTE
 from flightlens.ml.features import feature_rows, fit_encoding, fit_preparation, flight_measures, with_vector_parts
 from flightlens.ml.one_hot import CappedOneHot
 from flightlens.ml.scoring import distinct_plans
 from flightlens.ml.stages import TOP_AIRPORTS, code_frequencies, scaled_names, standardize, top_codes
 from flightlens.operators.enrichment import enrich
+from flightlens.operators.populations import has_predictors
 from flightlens.plans.inputs import read_enriched, read_modeling
 from flightlens.runtime import checkpoint
 from flightlens.sources.tables import read_master, read_table
@@ -18,7 +18,7 @@ from flightlens.sources.tables import read_master, read_table
 
 def _prepared_schedule(spark: SparkSession, data_dir: str, preparation: PipelineModel) -> DataFrame:
     planned = enrich(distinct_plans(read_table(spark, data_dir, "flight_schedule")), read_master(spark, data_dir))
-    return preparation.transform(planned).where(all_present(NUMERIC_PREDICTORS))
+    return preparation.transform(planned).where(has_predictors())
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,16 +83,14 @@ def test_lines_split_on_commas_outside_quotes(spark):
     assert evaluate(spark, "string", expected, fields) == list(expected.values())
 
 
-@pytest.mark.parametrize(
-    ("data_type", "expected"),
-    [
-        ("double", {".5": 0.5, "30.": 30.0, " +1e2 ": 100.0, "1e999": None, "1d": None, "inf": None, "1,2": None}),
-        ("int", {"0005": 5, "959.9": 959, "-0.9": 0, "-2147483648": -(2**31), "2147483648": None, "12:30": None}),
-        ("string", {"007": "007", " NA": " NA", "Null": "Null", "NA": None, "N/A": None, "": None}),
-    ],
-)
-def test_fields_parse_or_become_null(spark, data_type, expected):
-    assert evaluate(spark, "string", expected, csv_text.parse_as(F.col(X), data_type)) == list(expected.values())
+def test_only_finite_decimals_are_numbers(spark):
+    expected = {".5": 0.5, "30.": 30.0, " +1e2 ": 100.0, "1e999": None, "1d": None, "inf": None, "1,2": None}
+    assert evaluate(spark, "string", expected, csv_text.parse_double(F.col(X))) == list(expected.values())
+
+
+def test_only_exact_tokens_are_missing_text(spark):
+    expected = {"007": "007", " NA": " NA", "Null": "Null", "NA": None, "N/A": None, "": None}
+    assert evaluate(spark, "string", expected, csv_text.parse_text(F.col(X))) == list(expected.values())
 
 
 def test_colours_follow_the_ramp_and_stop_at_its_ends(spark):

@@ -50,6 +50,12 @@ def test_files_are_read_by_their_own_headers(spark, tmp_path, output):
     assert quarantined == [("a.csv", 5, "1,2,3,4,", "too_many_fields"), ("c.csv", 2, "2020,0A", "no_header")]
 
 
+def test_integers_truncate_and_are_null_out_of_range(tmp_path, output):
+    expected = {"0005": 5, "959.9": 959, "-0.9": 0, "-2147483648": -(2**31), "2147483648": None, "12:30": None}
+    loaded = load_delivery(write(tmp_path / "days.csv", "\n".join(["DAY", *expected])), output)
+    assert [day for (day,) in tuples(loaded, "day")] == list(expected.values())
+
+
 def test_loading_again_replaces_the_tables_and_leaves_no_scratch_files(spark, tmp_path, output):
     load_delivery(write(tmp_path / "old.csv", "YEAR\n1,2\n2020\n"), output)
     assert tuples(load_delivery(write(tmp_path / "new.csv", "YEAR\n2021\n"), output), "year") == [(2021,)]
