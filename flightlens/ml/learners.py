@@ -22,6 +22,7 @@ DEEP_BOOSTING = {
     "stepSize": 0.05 * STEP_PER_LEARNING_RATE,
     "subsamplingRate": 0.8,
     "featureSubsetStrategy": "0.8",
+    "checkpointInterval": 5,
 }
 
 

@@ -17,8 +17,8 @@ from flightlens.columns import OTHER
 from flightlens.functions.times import time_features
 from flightlens.functions.values import double_literal, known
 from flightlens.operators.enrichment import with_defaults
-from flightlens.operators.quantiles import column_frequencies, column_quantiles
-from flightlens.operators.ranking import top_n_per_group
+from flightlens.operators.frequencies import code_frequencies, top_codes
+from flightlens.operators.quantiles import column_quantiles
 from flightlens.sources import files
 
 TOP_AIRPORTS = 45
@@ -76,16 +76,6 @@ class DerivedColumns(SavedStage, Transformer):
         return with_defaults(dataset).withColumns(time_features())
 
 
-def top_codes(frequencies: DataFrame, n: int) -> DataFrame:
-    """The ``n`` most frequent values of each column in a frequency table; ties go by value, with null last."""
-    return top_n_per_group(frequencies, ["column_name"], n, [F.desc("n"), F.asc_nulls_last("value")])
-
-
-def code_frequencies(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """How often each code, null included, occurs in each of the named text columns."""
-    return column_frequencies(rows, {name: F.col(name) for name in names})
-
-
 class RareCodePoolerModel(SavedStage, Model):
     """Replaces every code outside the learned lists, null and unseen ones included, with ``__OTHER__``."""
 

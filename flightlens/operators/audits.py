@@ -1,5 +1,6 @@
 """Make visible what the preparation drops, fills or cannot look up. Each audit is one pass over the flights."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 from operator import and_
 
@@ -11,7 +12,9 @@ from flightlens.functions.delays import delay_label
 from flightlens.functions.times import flight_date
 from flightlens.functions.values import is_known
 from flightlens.operators.enrichment import first_listing
+from flightlens.operators.frequencies import code_frequencies
 from flightlens.operators.populations import has_calendar, is_departed, is_modeling
+from flightlens.runtime import checkpoint
 
 
 def funnel(flights: DataFrame) -> DataFrame:
@@ -81,3 +84,31 @@ def lookup_gaps(flights: DataFrame, airports: DataFrame, positions: DataFrame) -
         .fillna(False, checks)
         .where(~F.least(*checks))
     )
+
+
+def code_drift(past: DataFrame, planned: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per code column, how planned flights differ from the past ones that models learned from.
+
+    ``unseen_share`` is the share of planned flights whose code, null included, no past flight had. ``shift`` is the
+    share that would need another code for the two mixes to be equal: their total variation distance.
+    """
+    counts = checkpoint(
+        code_frequencies(past, names)
+        .withColumnRenamed("n", "n_past")
+        .unionByName(code_frequencies(planned, names).withColumnRenamed("n", "n_planned"), allowMissingColumns=True)
+        .groupBy("column_name", "value")
+        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_past", "n_planned")])
+    )
+    n_past, n_planned = F.col("n_past"), F.col("n_planned")
+    # One row per named column, so safe to broadcast.
+    totals = counts.groupBy("column_name").agg(F.sum(n_past).alias("all_past"), F.sum(n_planned).alias("all_planned"))
+    planned_share = F.try_divide(n_planned, "all_planned")
+    return (
+        counts.join(F.broadcast(totals), "column_name")
+        .groupBy("column_name")
+        .agg(
+            F.count_if(n_past == 0).alias("n_unseen_codes"),
+            F.sum(F.when(n_past == 0, planned_share).otherwise(0.0)).alias("unseen_share"),
+            (F.sum(F.abs(planned_share - F.try_divide(n_past, "all_past"))) / 2).alias("shift"),
+        )
+    )

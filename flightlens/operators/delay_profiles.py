@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from flightlens.columns import ROUTE
 from flightlens.functions.delays import delay_label
 from flightlens.functions.values import all_present
+from flightlens.operators.frequencies import weighted_mean
 from flightlens.operators.populations import is_departed
-from flightlens.operators.quantiles import quantile, rank_values, weighted_mean
+from flightlens.operators.quantiles import quantile, rank_values
 from flightlens.operators.ranking import top_n
-from flightlens.runtime import checkpoint
+from flightlens.runtime import checkpoint, for_sketching
 
 TOP_ROUTES = 120
 
@@ -79,7 +80,7 @@ def delay_totals(flights: DataFrame, keys: Sequence[str], *more: Column) -> Data
 def approximate_delay_profile(flights: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A profile whose median comes from a sketch: one pass and one small shuffle, however fine the delays are."""
     median = F.percentile_approx("departure_delay", 0.5, MEDIAN_ACCURACY)
-    return delay_totals(flights, keys, median.alias("median_dep_delay"))
+    return delay_totals(for_sketching(flights), keys, median.alias("median_dep_delay"))
 
 
 def default_support(n_modeling: int) -> int:

@@ -7,7 +7,7 @@ from flightlens.columns import ROUTE
 from flightlens.functions.values import all_present, long_literal
 from flightlens.operators.delay_profiles import TOP_ROUTES, busiest_routes
 from flightlens.operators.ranking import top_n
-from flightlens.runtime import checkpoint
+from flightlens.runtime import checkpoint, for_sketching
 
 # A sketch that tracks this many routes has 65,536 cells, and a count is off by at most 3.5 / 65,536 of all flights.
 TRACKED_ROUTES = 49_000
@@ -16,13 +16,13 @@ TRACKED_ROUTES = 49_000
 def estimate_busiest_routes(flights: DataFrame, n: int = TOP_ROUTES) -> DataFrame:
     """The ``n`` routes with most numbered flights. ``n_estimate`` is within 0.01% of ``n_total`` of the true count."""
     counted = flights.where(all_present([*ROUTE, "flight_number"]))
-    top = F.call_function("approx_top_k", F.to_json(F.struct(*ROUTE)), F.lit(n), F.lit(TRACKED_ROUTES))
-    sketch = checkpoint(counted.agg(top.alias("top"), F.count("*").alias("n_total")))
+    top = F.call_function("approx_top_k", F.to_json(F.array(*ROUTE)), F.lit(n), F.lit(TRACKED_ROUTES))
+    sketch = checkpoint(for_sketching(counted).agg(top.alias("top"), F.count("*").alias("n_total")))
     found, n_total = sketch.first()
 
     if len(found) == n or sum(route["count"] for route in found) == n_total:
-        route = F.from_json("item", counted.select(*ROUTE).schema).alias("route")
-        routes = sketch.select(F.inline("top")).select(route, "count").select("route.*", "count")
+        ends = F.from_json("item", "array<string>")
+        routes = sketch.select(F.inline("top")).select(ends[0], ends[1], "count")
     else:
         # Traffic is so even that fewer than n routes stand out from the sketch's error, and it names no others.
         routes = busiest_routes(flights, n).select(*ROUTE, "n_flights")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.values import double_literal, ratio_or_zero
+from flightlens.functions.values import clip, double_literal, ratio_or_zero
 from flightlens.runtime import broadcast_if_small
 
 # The cells of a confusion matrix: actual and predicted class.
@@ -17,6 +17,8 @@ OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 # Scores that agree to this many decimals tie, so that the order of a floating-point sum never picks a winner.
 TIE_DECIMALS = 11
 
+CALIBRATION_BANDS = 10
+
 
 def outcome_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``tn``, ``fp``, ``fn`` and ``tp`` of rows with a ``label`` and a ``prediction``."""
@@ -36,7 +38,8 @@ def confusion_cells(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return outcomes.select(*keys, F.inline(F.array(*cells)))
 
 
-def _class_scores(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
+def class_scores(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
+    """One class's ``precision``, ``recall`` and ``f1``. A zero denominator gives 0."""
     return {
         "precision": ratio_or_zero(hits, hits + false_alarms),
         "recall": ratio_or_zero(hits, hits + misses),
@@ -45,16 +48,16 @@ def _class_scores(hits: Column, false_alarms: Column, misses: Column) -> dict[st
 
 
 def with_binary_scores(outcomes: DataFrame) -> DataFrame:
-    """Add ``n``, ``accuracy`` and class 1's ``precision``, ``recall`` and ``f1``. A zero denominator gives 0."""
+    """Add ``n``, ``accuracy`` and class 1's ``precision``, ``recall`` and ``f1``."""
     tn, fp, fn, tp = map(F.col, OUTCOMES)
     n = tn + fp + fn + tp
-    return outcomes.withColumns({"n": n, "accuracy": ratio_or_zero(tn + tp, n), **_class_scores(tp, fp, fn)})
+    return outcomes.withColumns({"n": n, "accuracy": ratio_or_zero(tn + tp, n), **class_scores(tp, fp, fn)})
 
 
 def class_report(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Five entries per model: each class's scores, the accuracy, and the plain and support-weighted averages."""
     tn, fp, fn, tp = map(F.col, OUTCOMES)
-    on_time, delayed = _class_scores(tn, fn, fp), _class_scores(tp, fp, fn)
+    on_time, delayed = class_scores(tn, fn, fp), class_scores(tp, fp, fn)
     n_on_time, n_delayed, n = tn + fp, fn + tp, tn + fp + fn + tp
     blank = dict.fromkeys(delayed, double_literal(None))
     macro = {name: (on_time[name] + delayed[name]) / 2 for name in delayed}
@@ -74,6 +77,14 @@ def class_report(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return outcomes.select(*keys, F.inline(entries))
 
 
+def calibration(predictions: DataFrame, keys: Sequence[str], n_bands: int = CALIBRATION_BANDS) -> DataFrame:
+    """The mean ``probability`` beside the share of delays seen, per equal ``band`` of probabilities that occurs."""
+    band = F.floor(clip(F.col("probability") * n_bands, 0, n_bands - 1)).cast("int")
+    return predictions.groupBy(*keys, band.alias("band")).agg(
+        F.count("*").alias("n"), F.avg("probability").alias("mean_probability"), F.avg("label").alias("delay_rate")
+    )
+
+
 def regression_scores(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``n``, ``mae``, ``rmse`` and ``r2`` of rows with a ``target`` and a ``prediction``.
 

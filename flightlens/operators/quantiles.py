@@ -10,25 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.values import known, named
+from flightlens.functions.values import clip
+from flightlens.operators.frequencies import number_frequencies
 from flightlens.operators.ranking import running_totals
 from flightlens.runtime import checkpoint
 
-
-def column_frequencies(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Count (``n``) each ``value``, null included, of several columns of one type in a single pass."""
-    names = F.lit(list(columns))
-    return (
-        rows.select(F.posexplode(F.array(*columns.values())).alias("position", "value"))
-        .groupBy("position", "value")
-        .agg(F.count("*").alias("n"))
-        .select(names[F.col("position")].alias("column_name"), "value", "n")
-    )
-
-
-def number_frequencies(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``column_frequencies`` of numeric columns, as doubles, with NaN counted as null."""
-    return column_frequencies(rows, {name: known(named(name).cast("double")) for name in names})
+BRACKET_RANK_ERROR = 1e-4
 
 
 def rank_values(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,13 +31,23 @@ def quantile(share: Column | float) -> Column:
     return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * (F.max(position) % 1))
 
 
-def weighted_mean(value: Column) -> Column:
-    """The aggregate that gives the mean of ``value`` over the rows that a frequency table stands for."""
-    return F.try_divide(F.sum(value * F.col("n")), F.sum(F.when(value.isNotNull(), F.col("n"))))
-
-
 def column_quantiles(rows: DataFrame, names: Sequence[str], share: float) -> dict[str, float | None]:
     """Each named column's quantile at ``share``; ``None`` for a column without known values."""
     ranked = rank_values(checkpoint(number_frequencies(rows, names)), ["column_name"])
     found = dict(ranked.groupBy("column_name").agg(quantile(share)).collect())
     return {name: found.get(name) for name in names}
+
+
+def bracketed_quantile(rows: DataFrame, name: str, share: float) -> float | None:
+    """The same exact quantile for a stored column whose values are nearly all distinct, such as a score.
+
+    A sketch brackets the wanted rank. Clamping values to the bracket changes no rank and leaves few distinct ones,
+    so the frequency table is small again.
+    """
+    values = rows.select(name).dropna()
+    n_values = values.count()
+    if n_values == 0:
+        return None
+    margin = 2 * BRACKET_RANK_ERROR + 2 / n_values
+    low, high = values.approxQuantile(name, [max(share - margin, 0.0), min(share + margin, 1.0)], BRACKET_RANK_ERROR)
+    return column_quantiles(values.select(clip(F.col(name), low, high).alias(name)), [name], share)[name]

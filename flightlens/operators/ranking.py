@@ -7,7 +7,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.runtime import broadcast_if_small
+from flightlens.runtime import broadcast_if_small, shuffle_partitions
 
 ROWS_PER_RANGE = 100_000
 RANGES_PER_SHUFFLE_PARTITION = 4
@@ -49,7 +49,8 @@ def running_totals(
     ``order`` axis is therefore cut into ranges of about equal size; each range is summed on its own and then
     shifted by the subtotals of the ranges below it. The cut points only balance the work, so the sums are exact.
     """
-    n_ranges = min(math.ceil(rows.count() / rows_per_range), _most_useful_ranges(rows))
+    most_ranges = RANGES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
+    n_ranges = min(math.ceil(rows.count() / rows_per_range), most_ranges)
     if n_ranges <= 1:
         return _window_totals(rows, keys, order, amounts)
 
@@ -61,13 +62,9 @@ def running_totals(
     return ranged.join(broadcast_if_small(offsets), range_keys).withColumns(shifted).drop("_range")
 
 
-def _most_useful_ranges(rows: DataFrame) -> int:
-    return RANGES_PER_SHUFFLE_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _with_range(rows: DataFrame, order: str, n_ranges: int) -> DataFrame:
     cuts = rows.approxQuantile(order, [step / n_ranges for step in range(1, n_ranges)], 0.25 / n_ranges)
-    splits = sorted({-math.inf, 0.0, math.inf, *cuts})
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     return Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows).withMetadata("_range", {})
 
 

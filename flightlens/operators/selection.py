@@ -8,7 +8,9 @@ a plain filter, which gives the same rows however often a task is retried.
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ from flightlens.runtime import checkpoint
 KEY_BITS = 64
 BITS_PER_PASS = 11
 
+# The rows still in question are stored once they are this small a share of all, so that no later pass scans all.
+STORED_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -98,12 +103,12 @@ class KeyOrder:
 
     def _keys_at(self, ranks: list[tuple[Hashable, int]]) -> dict[tuple[Hashable, int], int]:
         searches = [_narrow(stratum, rank, self._histograms[stratum]) for stratum, rank in ranks]
-        candidates = self._keyed
+        candidates, few_enough = self._keyed, STORED_SHARE * sum(self.sizes.values())
         while pending := {index: search for index, search in enumerate(searches) if not search.is_done}:
+            candidates = candidates.where(reduce(or_, [search.covers_row() for search in pending.values()]))
+            if 2**BITS_PER_PASS < sum(search.size for search in pending.values()) < few_enough:
+                candidates = checkpoint(candidates.hint("rebalance"))
             matches = F.array(*[F.when(search.covers_row(), index) for index, search in pending.items()])
-            candidates = candidates.where(F.array_max(matches).isNotNull())
-            if max(search.size for search in pending.values()) > 2**BITS_PER_PASS:
-                candidates = checkpoint(candidates)
             matched = candidates.select(F.explode(matches).alias("search"), "key").dropna()
             shift = F.lit([search.shift for search in searches])[F.col("search")]
             histograms = _histograms(matched, "search", shift)

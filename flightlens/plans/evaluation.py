@@ -7,7 +7,7 @@ from flightlens.columns import TARGET_RANGE
 from flightlens.functions.delays import clipped_delay, delay_label, predicted_class
 from flightlens.functions.values import is_known
 from flightlens.operators import metrics
-from flightlens.operators.ranking_metrics import estimate_ranking_scores, ranking_scores
+from flightlens.operators.ranking_metrics import best_f1_cuts, estimate_ranking_scores, ranking_scores
 from flightlens.sources.tables import read_table
 
 FORECASTER = "forecaster"
@@ -67,6 +67,16 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_ranking_scores(read_calls(spark, data_dir), FORECASTER)
 
 
+def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cut that would give each forecaster its highest F1, to set beside the scores at the fixed cut of 0.5."""
+    return best_f1_cuts(read_calls(spark, data_dir), [FORECASTER])
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each forecaster's probabilities can be taken at face value, in ten bands."""
+    return metrics.calibration(read_calls(spark, data_dir), [FORECASTER])
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecaster's MAE, RMSE and R-squared against the clipped delay."""
     return metrics.regression_scores(read_estimates(spark, data_dir), [FORECASTER])

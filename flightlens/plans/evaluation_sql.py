@@ -57,6 +57,21 @@ FROM (SELECT *, avg(label) OVER (PARTITION BY forecaster ORDER BY probability DE
 GROUP BY forecaster
 """
 
+BEST_THRESHOLDS_SQL = f"""
+SELECT forecaster, probability AS threshold, hits / calls AS precision, hits / greatest(delayed, 1) AS recall,
+       2 * hits / (calls + delayed) AS f1
+FROM (SELECT *, sum(label) OVER above AS hits, count(*) OVER above AS calls,
+             sum(label) OVER (PARTITION BY forecaster) AS delayed
+      FROM {_CALLS} WINDOW above AS (PARTITION BY forecaster ORDER BY probability DESC))
+QUALIFY row_number() OVER (PARTITION BY forecaster ORDER BY f1 DESC, threshold DESC) = 1
+"""
+
+FORECAST_CALIBRATION_SQL = f"""
+SELECT forecaster, least(greatest(floor(probability * 10), 0), 9)::INT AS band, count(*) AS n,
+       avg(probability) AS mean_probability, avg(label) AS delay_rate
+FROM {_CALLS} GROUP BY ALL
+"""
+
 OBSERVED_VS_PREDICTED_SQL = """
 SELECT forecast_id, forecaster, least(greatest(observed_delay, -50), 180) AS observed, predicted_delay AS predicted,
        min(observed) OVER own AS observed_min, max(observed) OVER own AS observed_max

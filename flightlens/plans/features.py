@@ -8,8 +8,10 @@ from flightlens.columns import FLIGHT_MEASURES, PREDICTORS, ROUTE
 from flightlens.ml.features import feature_rows, fit_encoding, fit_preparation, flight_measures, with_vector_parts
 from flightlens.ml.one_hot import CappedOneHot
 from flightlens.ml.scoring import distinct_plans
-from flightlens.ml.stages import TOP_AIRPORTS, code_frequencies, scaled_names, standardize, top_codes
+from flightlens.ml.stages import TOP_AIRPORTS, scaled_names, standardize
+from flightlens.operators.audits import code_drift
 from flightlens.operators.enrichment import enrich
+from flightlens.operators.frequencies import code_frequencies, top_codes
 from flightlens.operators.populations import has_predictors
 from flightlens.plans.inputs import read_enriched, read_modeling
 from flightlens.runtime import checkpoint
@@ -32,6 +34,12 @@ def schedule_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prepared_schedule(spark, data_dir, preparation).select("schedule_id", *PREDICTORS)
 
 
+def schedule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the planned flights' airlines and airports are from what models were trained on: a cue to retrain."""
+    planned = distinct_plans(read_table(spark, data_dir, "flight_schedule"))
+    return code_drift(read_modeling(spark, data_dir), planned, ["airline", *ROUTE])
+
+
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin and destination codes that models know by name, and the share of flights that each covers."""
     frequencies = checkpoint(code_frequencies(read_modeling(spark, data_dir), ROUTE))

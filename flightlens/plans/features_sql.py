@@ -41,6 +41,13 @@ def _slots(rows: str, names: Sequence[str]) -> str:
     )"""
 
 
+def _shares(rows: str) -> str:
+    return f"""(
+        SELECT column_name, code, count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS share
+        FROM {_codes(rows, ["airline", *ROUTE])} GROUP BY column_name, code
+    )"""
+
+
 def _scaled(name: str, fitted: str) -> str:
     deviation = f"CASE WHEN min({name}) < max({name}) THEN stddev_pop({name}) ELSE 1 END"
     return f"({name} - (SELECT avg({name}) FROM {fitted})) / (SELECT {deviation} FROM {fitted})"
@@ -57,6 +64,15 @@ SCHEDULE_FEATURES_SQL = f"""
 SELECT schedule_id, {_PREDICTORS} FROM {prepared(dated(_PLANS))} WHERE {_all_known(NUMERIC_PREDICTORS)}
 """
 
+SCHEDULE_DRIFT_SQL = f"""
+SELECT p.column_name, count(*) FILTER (f.share IS NULL) AS n_unseen_codes,
+       coalesce(sum(p.share) FILTER (f.share IS NULL), 0) AS unseen_share,
+       sum(greatest(p.share - coalesce(f.share, 0), 0)) AS shift
+FROM {_shares(_PLANS)} p
+LEFT JOIN {_shares(MODELING)} f ON f.column_name = p.column_name AND f.code IS NOT DISTINCT FROM p.code
+GROUP BY p.column_name
+"""
+
 FLIGHT_MEASURES_SQL = f"""
 SELECT flight_id, {", ".join(FLIGHT_MEASURES)} FROM {PREPARED} WHERE {_all_known(FLIGHT_MEASURES)}
 """

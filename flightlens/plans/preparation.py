@@ -73,6 +73,11 @@ def numeric_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Delivery(read_table(spark, data_dir, "flight_lines")).coercion_audit()
 
 
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines that a load would set aside, with the reason, to send back to whoever delivered them."""
+    return Delivery(read_table(spark, data_dir, "flight_lines")).rejected()
+
+
 def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many modeling flights have a value that preparation fills, clamps or defaults."""
     return count_repairs(with_states(read_modeling(spark, data_dir), read_master(spark, data_dir)))

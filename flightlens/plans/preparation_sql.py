@@ -71,6 +71,11 @@ NUMERIC_COERCION_AUDIT_SQL = f"WITH lines AS {JUDGED_LINES} " + " UNION ALL ".jo
     if data_type != "string"
 )
 
+REJECTED_LINES_SQL = f"""
+SELECT file_name, line_no, line_text, CASE WHEN header IS NULL THEN 'no_header' ELSE 'too_many_fields' END AS reason
+FROM {JUDGED_LINES} WHERE NOT is_accepted
+"""
+
 REPAIR_AUDIT_SQL = f"""
 SELECT issue, n, n / nullif(total, 0) AS share
 FROM (

@@ -108,11 +108,11 @@ DELAY_TALLIES = f"""(
 
 JUDGED_LINES = """(
     WITH split AS (
-        SELECT file_name, line_no,
+        SELECT file_name, line_no, line_text,
                [CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END
                 FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
         FROM flight_lines WHERE trim(line_text, ' ') <> '')
-    SELECT l.file_name, l.fields, h.fields AS header, coalesce(len(l.fields) <= len(h.fields), false) AS is_accepted
+    SELECT l.*, h.fields AS header, coalesce(len(l.fields) <= len(h.fields), false) AS is_accepted
     FROM split l LEFT JOIN split h ON h.file_name = l.file_name AND h.line_no = 1
     WHERE l.line_no > 1
 )"""

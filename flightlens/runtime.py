@@ -91,6 +91,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Merge input splits, without a shuffle, into about one per core.
+
+    Every task hands in a sketch and one task merges them, so their number must follow the cluster and not the data.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session splits a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's short stages fill the gaps between another's."""
     shared_folder(spark)

@@ -23,6 +23,11 @@ CSV_OPTIONS = {
 }
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @dataclass(frozen=True)
 class OutputFolder:
     """A folder that jobs write their results to. ``folder / "name"`` is a folder inside it."""
@@ -39,9 +44,11 @@ class OutputFolder:
         return OutputFolder(self.spark, self.path_of(name))
 
     def path_of(self, name: str) -> str:
+        """Where the output called ``name`` is kept."""
         return f"{self.path}/{name}"
 
     def has(self, name: str) -> bool:
+        """Whether something has been written under ``name``."""
         return files.exists(self.spark, self.path_of(name))
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
@@ -49,14 +56,21 @@ class OutputFolder:
         rows.write.mode("overwrite").parquet(self.path_of(name))
         return self.spark.read.schema(rows.schema).parquet(self.path_of(name))
 
-    def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path_of(name))
+    def read_table(self, name: str, schema: str | None = None) -> DataFrame:
+        """A saved table. With a ``schema`` it has just those columns, and is empty if nothing was written yet."""
+        if schema is None:
+            return self.spark.read.parquet(self.path_of(name))
+        empty = empty_table(self.spark, schema)
+        if not self.has(name):
+            return empty
+        return self.spark.read.schema(schema).parquet(self.path_of(name)).select(*empty.columns)
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Write a headed CSV report: a folder of part files, which keep any order that ``rows`` has."""
         rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(self.path_of(name))
 
     def read_csv(self, name: str, schema: str) -> DataFrame:
+        """A saved CSV report, typed by ``schema``."""
         return self.spark.read.schema(schema).options(**CSV_OPTIONS).csv(self.path_of(name))
 
     def write_json(self, name: str, summary: dict) -> None:
@@ -66,11 +80,13 @@ class OutputFolder:
     def read_json(self, name: str, schema: str) -> DataFrame:
         """A saved summary as one row, or no rows if it is absent. A damaged file is an error."""
         if not self.has(name):
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).json(self.path_of(name), multiLine=True, mode="FAILFAST")
 
     def write_model(self, name: str, model: PipelineModel) -> None:
+        """Save a fitted pipeline in the format of Spark ML."""
         model.write().overwrite().save(self.path_of(name))
 
     def read_model(self, name: str) -> PipelineModel:
+        """A saved pipeline, ready to transform."""
         return PipelineModel.load(self.path_of(name))

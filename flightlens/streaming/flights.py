@@ -67,7 +67,7 @@ def start_airport_days(flights: DataFrame, output: OutputFolder, interval: str |
 
 def read_airport_days(output: OutputFolder) -> DataFrame:
     """The current figures of every airport and day."""
-    return output.spark.read.schema(_AIRPORT_DAYS_SCHEMA).parquet(output.path_of(AIRPORT_DAYS_TABLE)).drop("year_month")
+    return output.read_table(AIRPORT_DAYS_TABLE, _AIRPORT_DAYS_SCHEMA)
 
 
 def start_scoring(

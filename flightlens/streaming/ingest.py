@@ -19,6 +19,8 @@ LEDGER_TABLE = "ledger"
 # Each batch numbers its flights from its own multiple of this, which keeps flight_id unique across batches.
 IDS_PER_BATCH = 2**40
 
+_LEDGER_SCHEMA = "file_name string, n_loaded bigint, n_rejected bigint, n_modeling bigint, mean_delay double"
+
 
 def _ledger(lines: DataFrame, flights: DataFrame, rejected: DataFrame) -> DataFrame:
     modeled_delay = F.when(is_modeling(flights), F.col("departure_delay")).alias("delay")
@@ -66,4 +68,4 @@ def read_loaded_flights(output: OutputFolder) -> DataFrame:
 
 def read_ledger(output: OutputFolder) -> DataFrame:
     """One row per file loaded so far: its accepted and rejected lines, modeling flights and their mean delay."""
-    return output.read_table(LEDGER_TABLE).drop("batch")
+    return output.read_table(LEDGER_TABLE, _LEDGER_SCHEMA)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightlens.operators.delay_profiles import by_airport, delay_frequencies, profile_frequencies
 from flightlens.operators.populations import modeling_flights
 from flightlens.sources import files
-from flightlens.sources.reports import OutputFolder
+from flightlens.sources.reports import OutputFolder, empty_table
 
 STATE_TABLE = "delay_frequencies"
 PROFILE_TABLE = "airport_profiles"
@@ -53,5 +53,5 @@ def read_profile_history(output: OutputFolder) -> DataFrame:
     paths = [profiles.path_of(f"{_PREFIX}{load_id}") for load_id in applied_loads(output)]
     schema = f"{_PROFILE_SCHEMA}, load_id bigint"
     if not paths:
-        return output.spark.createDataFrame([], schema)
+        return empty_table(output.spark, schema)
     return output.spark.read.schema(schema).option("basePath", profiles.path).parquet(*paths)

@@ -18,6 +18,13 @@ def plan_text(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def assert_no_slow_steps(rows: DataFrame) -> None:
+    """The plan pairs no rows without a join key and calls no Python function row by row."""
+    plan = plan_text(rows)
+    found = [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert not found, f"the plan has {found}"
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of ``sql`` with every table of ``data_dir`` as a view."""
     with duckdb.connect() as connection:

@@ -7,7 +7,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flightlens.operators.quantiles import column_quantiles, quantile
+from flightlens.operators.quantiles import bracketed_quantile, column_quantiles, quantile
 from flightlens.operators.ranking import most_frequent, running_totals, top_n_per_group
 from flightlens.operators.selection import KeyOrder, first_rows
 from flightlens.sources.tables import read_table
@@ -53,8 +53,16 @@ def test_quantiles_over_ranges_match_numpy(spark, frequencies):
 @example([-0.0, 0.0, 4.0, 4.0], 0.5)
 def test_column_quantiles_match_numpy(spark, values, share):
     present = [value for value in values if pd.notna(value)]
-    found = column_quantiles(table(spark, "x double", [(value,) for value in values]), ["x"], share)["x"]
-    assert found == (pytest.approx(np.quantile(present, share), abs=1e-6) if present else None)
+    rows = table(spark, "x double", [(value,) for value in values])
+    expected = pytest.approx(np.quantile(present, share), abs=1e-6) if present else None
+    assert column_quantiles(rows, ["x"], share)["x"] == expected
+    assert bracketed_quantile(rows, "x", share) == expected
+
+
+def test_a_bracketed_quantile_is_exact_where_the_sketch_is_not(spark):
+    values = np.random.default_rng(2).lognormal(size=200_000)
+    found = bracketed_quantile(from_pandas(spark, pd.DataFrame({"x": values})), "x", 0.98)
+    assert found == pytest.approx(np.quantile(values, 0.98), rel=1e-14)
 
 
 def test_frequency_ties_go_by_code_point(spark):

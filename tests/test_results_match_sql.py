@@ -6,7 +6,7 @@ import pkgutil
 import pytest
 
 from flightlens import plans
-from tests.comparing import assert_same_rows, plan_text, run_sql
+from tests.comparing import assert_no_slow_steps, assert_same_rows, run_sql
 
 
 def _jobs_with_sql():
@@ -23,5 +23,4 @@ def _jobs_with_sql():
 def test_job_matches_its_sql(spark, data_dir, job, sql):
     result = job(spark, data_dir)
     assert_same_rows(result, run_sql(sql, data_dir))
-    plan = plan_text(result)
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+    assert_no_slow_steps(result)
