@@ -4,7 +4,6 @@ import argparse
 import importlib
 from collections.abc import Callable, Sequence
 
-from pyspark import SparkConf
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,8 +105,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Cluster settings, ``spark.checkpoint.dir`` among them, come from ``spark-submit``."""
     options = _parser().parse_args(arguments)
-    settings = SparkConf().setAppName("flightlens").set("spark.ui.enabled", "false")
+    spark = SparkSession.builder.appName("flightlens").config("spark.ui.enabled", "false").getOrCreate()
     try:
-        options.action(SparkSession.builder.config(conf=settings).getOrCreate(), options)
+        options.action(spark, options)
     except FileNotFoundError as missing:
         raise SystemExit(str(missing)) from None

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightlens.columns import OTHER
 from flightlens.functions.times import time_features
 from flightlens.functions.values import double_literal, known
-from flightlens.operators.enrichment import with_defaults
+from flightlens.operators.enrichment import fill_tail_numbers, with_defaults
 from flightlens.operators.frequencies import code_frequencies, top_codes
 from flightlens.operators.quantiles import column_quantiles
 from flightlens.sources import files
@@ -73,7 +73,7 @@ class DerivedColumns(SavedStage, Transformer):
     """Adds the time features, and defaults for the optional inputs. It learns nothing."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_defaults(dataset).withColumns(time_features())
+        return fill_tail_numbers(with_defaults(dataset)).withColumns(time_features())
 
 
 class RareCodePoolerModel(SavedStage, Model):
@@ -127,11 +127,12 @@ class Standardizer(SavedStage, Estimator, HasInputCols):
 
     def _fit(self, dataset: DataFrame) -> StandardizerModel:
         names = self.getInputCols()
-        moments = dataset.agg(*[F.array(F.avg(name), F.stddev_pop(name), F.min(name)) for name in names]).first()
-        scales = {}
-        for name, (mean, deviation, lowest) in zip(names, moments):
-            is_constant = mean is None or deviation <= CONSTANT_TOLERANCE * max(1.0, abs(mean))
-            scales[name] = (lowest, 1.0) if is_constant else (mean, deviation)
+        scales = dict(zip(names, dataset.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in names]).first()))
+        for name, (mean, deviation) in scales.items():
+            if mean is None or deviation <= CONSTANT_TOLERANCE * max(1.0, abs(mean)):
+                # The value itself centres a constant on exactly 0, which its rounded mean might not.
+                example = dataset.select(name).dropna().first()
+                scales[name] = [example[0] if example else None, 1.0]
         return StandardizerModel(scales=scales)
 
 

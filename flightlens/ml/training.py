@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.ml.features import feature_rows, fit_encoding, fit_preparation
@@ -52,13 +52,19 @@ def partition_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.repartition(n_partitions, "flight_id").sortWithinPartitions("flight_id")
 
 
+def _fits_at_once(spark: SparkSession, n_rows: int) -> int:
+    """Small fits wait mostly on scheduling and overlap well. Large ones would only compete for cache memory."""
+    return max(1, spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // (2 * max(n_rows, 1)))
+
+
 def fit_models(rows: DataFrame, learners: Mapping[str, Estimator], output: Transformer) -> dict[str, PipelineModel]:
     """Fit scaling, encoding and class weights on ``rows`` once, and every learner on the vectors they give."""
     sizes, encoding = class_sizes(rows), fit_encoding(rows)
-    encoded = encoding.transform(partition_for_training(rows, sum(sizes.values())))
+    spark, n_rows = rows.sparkSession, sum(sizes.values())
+    encoded = encoding.transform(partition_for_training(rows, n_rows))
     label = F.col("label").alias("label", metadata=_TWO_CLASSES)
     vectors = checkpoint(with_weights(encoded.select("features", label, "target"), sizes))
-    models = map_concurrently(rows.sparkSession, lambda learner: learner.fit(vectors), learners.values())
+    models = map_concurrently(spark, lambda each: each.fit(vectors), learners.values(), _fits_at_once(spark, n_rows))
     return {name: PipelineModel([*encoding.stages, model, output]) for name, model in zip(learners, models)}
 
 
@@ -79,9 +85,11 @@ def cross_validate(rows: DataFrame, learners: Mapping[str, Estimator], n_folds:
 
     def predict_fold(fold: int) -> DataFrame:
         models = fit_models(rows.where(F.col("fold") != fold), learners, DelayCall())
-        return predict_with_each(models, rows.where(F.col("fold") == fold), "fold", "label", "probability")
+        predictions = predict_with_each(models, rows.where(F.col("fold") == fold), "label", "probability")
+        return predictions.withColumn("fold", F.lit(fold))
 
-    held_out = reduce(DataFrame.union, map_concurrently(rows.sparkSession, predict_fold, range(n_folds)))
+    at_once = _fits_at_once(rows.sparkSession, rows.count())
+    held_out = reduce(DataFrame.union, map_concurrently(rows.sparkSession, predict_fold, range(n_folds), at_once))
     folds_of_model = Window.partitionBy("model")
     return ranking_scores(held_out, ["model", "fold"]).select(
         "model",

@@ -58,7 +58,8 @@ def with_holiday_flags(flights: DataFrame) -> DataFrame:
     """
     if not {"year", "month", "day"} <= set(flights.columns):
         return flights.withColumns({name: F.lit(0) for name in HOLIDAY_FLAGS})
-    holidays = F.broadcast(federal_holidays(flights.sparkSession).select(F.col("holiday_date").alias("_holiday")))
+    # Knowing the dates to be distinct lets the optimizer drop these joins from a pass that reads neither flag.
+    holidays = F.broadcast(federal_holidays(flights.sparkSession).select("holiday_date").distinct().toDF("_holiday"))
     flights = flights.withColumn("_date", flight_date())
     for days_ahead, name in enumerate(HOLIDAY_FLAGS):
         flights = (
@@ -75,9 +76,11 @@ def enrich(flights: DataFrame, airports: DataFrame | None) -> DataFrame:
 
 
 def with_defaults(flights: DataFrame) -> DataFrame:
-    """Supply absent states as 'UNK' and absent holiday flags as 0, and fill null tail numbers with 'UNK'."""
+    """Supply the columns of :func:`enrich` where they are absent: states as 'UNK' and holiday flags as 0."""
     defaults = dict.fromkeys(STATES, UNKNOWN) | dict.fromkeys(HOLIDAY_FLAGS, 0)
-    filled = {name: F.lit(value) for name, value in defaults.items() if name not in flights.columns}
-    if "tail_number" in flights.columns:
-        filled["tail_number"] = F.coalesce("tail_number", F.lit(UNKNOWN))
-    return flights.withColumns(filled)
+    return flights.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in flights.columns})
+
+
+def fill_tail_numbers(flights: DataFrame) -> DataFrame:
+    """Replace null tail numbers with 'UNK', if the flights have that optional column."""
+    return flights.fillna(UNKNOWN, ["tail_number"]) if "tail_number" in flights.columns else flights

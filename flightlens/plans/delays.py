@@ -12,7 +12,7 @@ from flightlens.functions.values import long_literal
 from flightlens.operators import delay_profiles
 from flightlens.operators.delay_rates import BUSIEST_SHOWN, tally_delays
 from flightlens.operators.distributions import histogram, letter_values
-from flightlens.operators.enrichment import with_holiday_flags, with_states
+from flightlens.operators.enrichment import with_holiday_flags
 from flightlens.operators.heavy_hitters import estimate_busiest_routes
 from flightlens.operators.ranking import keep_most_frequent
 from flightlens.plans.inputs import read_departed, read_modeling
@@ -78,8 +78,8 @@ def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_breakdowns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delay rates by weekday, month, hour and the busiest airlines, airports and states, saved as chart tables."""
-    flights = with_states(read_table(spark, data_dir, "flights"), read_master(spark, data_dir))
-    return report_delays(flights, OutputFolder.at(spark, output_dir))
+    flights = read_table(spark, data_dir, "flights")
+    return report_delays(flights, read_master(spark, data_dir), OutputFolder.at(spark, output_dir))
 
 
 def calendar_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.ml.features import modeling_rows
 from flightlens.operators.enrichment import enrich
 from flightlens.operators.populations import departed_flights, modeling_flights
 from flightlens.sources.tables import read_master, read_table
@@ -20,3 +21,8 @@ def read_departed(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departed flights that were not diverted."""
     return modeling_flights(read_table(spark, data_dir, "flights"))
+
+
+def read_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modeling flights with all their columns, enriched, with gaps filled and the time features added."""
+    return enrich(modeling_rows(read_table(spark, data_dir, "flights")), read_master(spark, data_dir))

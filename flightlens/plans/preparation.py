@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from flightlens.columns import HOLIDAY_FLAGS, IMPUTED, STATES, TIME_FEATURES
 from flightlens.functions.times import flight_date
 from flightlens.functions.values import double_literal, long_literal
-from flightlens.ml.features import modeling_rows
 from flightlens.operators.audits import count_repairs, funnel, lookup_gaps
 from flightlens.operators.enrichment import airport_positions, with_states
 from flightlens.operators.holidays import holidays_spanning
 from flightlens.operators.populations import is_modeling, modeling_flights
 from flightlens.operators.quantiles import column_quantiles
 from flightlens.operators.selection import first_rows
-from flightlens.plans.inputs import read_enriched, read_modeling
+from flightlens.plans.inputs import read_enriched, read_modeling, read_prepared
 from flightlens.runtime import map_concurrently
 from flightlens.sources.flight_csv import Delivery
 from flightlens.sources.tables import read_master, read_table
@@ -31,7 +30,7 @@ def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights flown as planned, with the columns that preparation fills or derives."""
-    rows = modeling_rows(read_enriched(spark, data_dir))
+    rows = read_prepared(spark, data_dir)
     return rows.select("flight_id", "tail_number", *IMPUTED, "departure_delay", *STATES, *HOLIDAY_FLAGS, *TIME_FEATURES)
 
 

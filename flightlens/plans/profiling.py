@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators.column_profile import describe_approximately, missing_rates
-from flightlens.operators.enrichment import enrich
+from flightlens.operators.enrichment import with_defaults
 from flightlens.plans.inputs import read_enriched
 from flightlens.sources.reports import OutputFolder
 from flightlens.sources.tables import read_table
@@ -18,8 +18,8 @@ def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def top_missing_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the missing-rate report and read back its 25 worst columns, as a dashboard does."""
     run = OutputFolder.at(spark, output_dir)
-    # Enrichment never leaves a value missing, so the rates are the same with or without the airport master.
-    enriched = enrich(read_table(spark, data_dir, "flights"), airports=None)
+    # Enrichment never leaves a value missing, so its defaults give the same rates without any join.
+    enriched = with_defaults(read_table(spark, data_dir, "flights"))
     write_missing_rates(missing_rates(enriched.drop("flight_id")), run)
     return read_most_missing(run)
 

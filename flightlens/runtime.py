@@ -1,6 +1,7 @@
 """How jobs use the cluster: shared storage, lineage cuts, size-checked broadcasts and side-by-side actions."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
@@ -8,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +32,16 @@ def shared_folder(spark: SparkSession) -> str:
     as the process.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="flightlens-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if posixpath.normpath(urlsplit(configured).path) not in (in_use or ""):
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        temporary = tempfile.mkdtemp(prefix="flightlens-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -105,10 +109,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[Result]:
     """Run independent Spark actions side by side, so that one's short stages fill the gaps between another's."""
     shared_folder(spark)
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

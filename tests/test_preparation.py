@@ -15,6 +15,7 @@ from flightlens.operators.enrichment import airport_positions, enrich, with_holi
 from flightlens.operators.holidays import federal_holidays, holidays_spanning
 from flightlens.operators.populations import departed_flights, modeling_flights
 from flightlens.plans.inputs import read_enriched
+from tests.comparing import plan_text
 from tests.rows import MASTER_SCHEMA, flights, table, tuples
 
 
@@ -83,6 +84,10 @@ def test_holidays_and_their_eves(spark):
     assert tuples(with_holiday_flags(rows), *HOLIDAY_FLAGS) == list(expected.values())
 
 
+def test_holiday_joins_are_dropped_where_no_flag_is_read(spark):
+    assert "Join" not in plan_text(with_holiday_flags(flights(spark, {})).select("distance"))
+
+
 def test_modeling_rows_need_none_of_the_optional_inputs(spark):
     bare = flights(spark, {"distance": None}, {}).drop("diverted", "tail_number", "year", "scheduled_time")
     for rows in (bare, enrich(bare, None)):

@@ -104,10 +104,10 @@ def test_the_profile_reports_are_replaced_and_hold_the_returned_figures(spark, s
 
 
 def test_without_departed_flights_every_chart_table_is_empty(spark, output):
-    assert exploration.report_delays(flights(spark, {"cancelled": 1}), output).isEmpty()
+    assert exploration.report_delays(flights(spark, {"cancelled": 1}), None, output).isEmpty()
     figures = output / exploration.FIGURES_FOLDER
     names = [path.name for path in Path(figures.path).iterdir()]
-    assert len(names) == 7 and all(figures.read_table(name).isEmpty() for name in names)
+    assert len(names) == 8 and all(figures.read_table(name).isEmpty() for name in names)
 
 
 def test_without_a_master_the_route_layer_is_empty(spark, output):

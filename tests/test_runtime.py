@@ -1,7 +1,7 @@
 """Shared storage, size-checked broadcasts and side-by-side actions."""
 
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, call
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,18 +10,19 @@ from flightlens import runtime
 from tests.comparing import plan_text
 
 
-def cluster_session(settings):
+def cluster_session(settings, folder_in_use=None):
     session = MagicMock()
     session.sparkContext.master = "yarn"
-    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.getCheckpointDir.return_value = folder_in_use
     session.conf.get.side_effect = settings.get
     return session
 
 
-def test_a_cluster_uses_the_folder_that_it_names():
-    session = cluster_session({runtime.CHECKPOINT_SETTING: "hdfs:///shared"})
+@pytest.mark.parametrize(("in_use", "n_changes"), [(None, 1), ("file:/elsewhere/1", 1), ("hdfs://node/shared/1", 0)])
+def test_a_cluster_uses_the_folder_that_it_names(in_use, n_changes):
+    session = cluster_session({runtime.CHECKPOINT_SETTING: "hdfs:///shared/"}, in_use)
     runtime.shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    assert session.sparkContext.setCheckpointDir.call_args_list == [call("hdfs:///shared/")] * n_changes
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
