@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 from flightlens.sources.reports import OutputFolder
 from tests.odd_tables import write_odd_tables
 
+# Tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 settings.register_profile("spark", max_examples=6, deadline=None, derandomize=True, database=None)
 settings.load_profile("spark")
 
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

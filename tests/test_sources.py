@@ -3,6 +3,7 @@
 import gzip
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from flightlens.runtime import shared_folder
@@ -68,6 +69,28 @@ def test_extra_columns_become_numbers_only_if_all_their_values_are(spark, tmp_pa
     assert tuples(read_flights(spark, path, output), "taxi_out", "gate") == [(12.0, "7"), (None, "B2")]
 
 
+def test_quoted_fields_may_span_lines_but_stray_quotes_join_nothing(tmp_path, output):
+    text = 'DAY,NOTE,MORE\n1,"a,\n\n""b""\n",x\n2,5" nail\n3\n4,6" nail\n5,"c\nd","e\nf"\n6,"never closed\n7\n'
+    loaded = load_delivery(write(tmp_path / "notes.csv", text), output, multi_line=True)
+    assert tuples(loaded, "day", "note", "more") == [
+        (1, 'a,\n\n"b"\n', "x"),
+        (2, '5" nail', None),
+        (3, None, None),
+        (4, '6" nail', None),
+        (5, "c\nd", "e\nf"),
+        (6, '"never closed', None),
+        (7, None, None),
+    ]
+
+
+def test_a_csv_export_of_the_flights_reads_back_unchanged(spark, medium_dir, tmp_path, output):
+    exported = pd.read_parquet(f"{medium_dir}/flights.parquet").drop(columns="flight_id")
+    assert exported["remarks"].str.contains("\n").any()
+    exported.rename(columns=str.upper).to_csv(tmp_path / "flights.csv", index=False)
+    loaded = read_flights(spark, str(tmp_path / "flights.csv"), output).orderBy("flight_id").drop("flight_id")
+    pd.testing.assert_frame_equal(loaded.toArrow().to_pandas(), exported)
+
+
 def test_missing_inputs_are_reported_by_path(spark, tmp_path, output):
     absent = str(tmp_path / "absent.csv")
     for read in (lambda: load_delivery(absent, output), lambda: read_map_positions(spark, absent)):

@@ -117,8 +117,8 @@ def test_each_delivered_file_is_loaded_once(landing, output):
     (landing / "d.csv").write_text("\n0,5\n")
     ingest.start_loading(str(landing), output).awaitTermination()
 
-    ledger = {Path(name).name: figures for name, *figures in ingest.read_ledger(output).collect()}
-    assert ledger == {"a.csv": [3, 1, 2, 10], "b.csv": [0, 0, 0, None], "c.csv": [2, 0, 1, -4], "d.csv": [0, 1, 0, None]}
+    ledger = {Path(name).stem: figures for name, *figures in ingest.read_ledger(output).collect()}
+    assert ledger == {"a": [3, 1, 2, 10], "b": [0, 0, 0, None], "c": [2, 0, 1, -4], "d": [0, 1, 0, None]}
     loaded = ingest.read_loaded_flights(output)
     assert tuples(loaded, "departure_delay", "note") == [(10, None), (10, None), (99, None), (-4, "hi"), (50, None)]
     assert loaded.select("flight_id").distinct().count() == 5
