@@ -1,7 +1,7 @@
 """Command line: run the study, look at its results, load deliveries, score a schedule, or run a single job."""
 
 import argparse
-import importlib
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
@@ -57,11 +57,13 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.partition(".")
     try:
-        return getattr(importlib.import_module(f"{plans.__name__}.{module}"), function)
-    except (ModuleNotFoundError, AttributeError):
-        raise argparse.ArgumentTypeError(f"there is no job {name}") from None
+        job = pkgutil.resolve_name(f"{plans.__name__}.{name}")
+    except (AttributeError, ValueError):
+        job = None
+    if not callable(job):
+        raise argparse.ArgumentTypeError(f"there is no job {name}")
+    return job
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,5 +110,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("flightlens").config("spark.ui.enabled", "false").getOrCreate()
     try:
         options.action(spark, options)
-    except FileNotFoundError as missing:
-        raise SystemExit(str(missing)) from None
+    except (FileNotFoundError, ValueError) as unusable_input:
+        raise SystemExit(str(unusable_input)) from None

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightlens.sources import files
 from flightlens.sources.airports import read_airport_master
 
 
@@ -12,7 +13,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, such as ``flights`` or ``flight_schedule``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    files.require(spark, path, f"{name} table")
+    return spark.read.parquet(path)
 
 
 def read_master(spark: SparkSession, data_dir: str) -> DataFrame:
