@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightlens import plans
 from flightlens.ml.scoring import score_plans
+from flightlens.session import session_builder
 from flightlens.sources import files
 from flightlens.sources.airports import read_airport_master
 from flightlens.sources.reports import OutputFolder
@@ -107,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Cluster settings, ``spark.checkpoint.dir`` among them, come from ``spark-submit``."""
     options = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName("flightlens").config("spark.ui.enabled", "false").getOrCreate()
+    spark = session_builder().getOrCreate()
     try:
         options.action(spark, options)
     except (FileNotFoundError, ValueError) as unusable_input:

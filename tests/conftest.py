@@ -4,8 +4,8 @@ import os
 
 import pytest
 from hypothesis import settings
-from pyspark.sql import SparkSession
 
+from flightlens.session import session_builder
 from flightlens.sources.reports import OutputFolder
 from tests.odd_tables import write_odd_tables
 
@@ -19,11 +19,11 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
