@@ -1,6 +1,6 @@
 """Missing values, clamping and other small numeric expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Hashable, Iterable, Mapping
 from functools import reduce
 from operator import and_
 
@@ -43,6 +43,11 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def value_for(key: Column, values: Mapping[Hashable, float | None], data_type: str) -> Column:
+    """The one of a few ``values`` that belongs to ``key``; null for any other key."""
+    return F.coalesce(*[F.when(key == name, value) for name, value in values.items()], F.lit(None)).cast(data_type)
+
+
 def long_literal(value: int | None) -> Column:
     """A constant that is a bigint whatever its size, so that a schema never depends on the data."""
     return F.lit(value).cast("bigint")

@@ -1,5 +1,7 @@
 """Textbook single-machine versions of the statistics and models, to check the distributed ones against."""
 
+from itertools import product
+
 import numpy as np
 
 
@@ -35,6 +37,23 @@ def silhouettes(points: np.ndarray, clusters) -> np.ndarray:
     return scores
 
 
+def lowest_inertia(points: np.ndarray, k: int) -> float:
+    """The least sum of squared distances to cluster means, over every way to put the points into ``k`` clusters."""
+
+    def inertia(clusters: np.ndarray) -> float:
+        return sum(points[clusters == name].var(axis=0).sum() * (clusters == name).sum() for name in set(clusters))
+
+    return min(inertia(np.array(clusters)) for clusters in product(range(k), repeat=len(points)))
+
+
+def leaf_value(point: np.ndarray, features: list, thresholds: list, values: list) -> float:
+    """Walk one point down a tree that is stored as a binary heap."""
+    node = 1
+    while node < len(values):
+        node = 2 * node + int(point[features[node]] > thresholds[node])
+    return values[node - len(values)]
+
+
 def balanced_logistic(features: np.ndarray, labels: np.ndarray):
     """The class-balanced ridge optimum, as a function from features to probabilities."""
 

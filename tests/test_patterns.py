@@ -10,7 +10,8 @@ from pyspark.ml import PipelineModel
 
 from flightlens.columns import FLIGHT_MEASURES, PROFILE_MEASURES
 from flightlens.ml.clustering import search_clusters
-from flightlens.ml.isolation_forest import IsolationForest, find_anomalies
+from flightlens.ml.isolation_forest import IsolationForest, expected_depth, find_anomalies
+from flightlens.ml.k_means import KMeansSearch
 from flightlens.ml.silhouette import as_points, cluster_silhouettes, estimate_cluster_silhouettes, silhouettes
 from flightlens.plans import delays, patterns
 from flightlens.plans.features_sql import FLIGHT_MEASURES_SQL
@@ -101,6 +102,20 @@ def test_separated_blobs_are_recovered(spark):
     assert pd.crosstab(blobs, search.best_clustering().orderBy("key").toPandas()["cluster"]).max().tolist() == [3] * 3
 
 
+def test_k_means_finds_the_best_of_all_partitions_however_points_are_stored(spark):
+    points = np.random.default_rng(4).normal(size=(8, 4)) + 3 * np.eye(4)[np.arange(8) % 3]
+    rows = profiles(spark, points)
+    found, moved = (KMeansSearch(each, ["key"], MEASURES, max_k=3).fit() for each in (rows, rows.repartition(3)))
+    for k in (2, 3):
+        assert found[k].inertia == pytest.approx(brute_force.lowest_inertia(points, k))
+        np.testing.assert_allclose(found[k].centres, moved[k].centres)
+
+
+def test_k_means_makes_no_more_clusters_than_there_are_distinct_points(spark):
+    found = KMeansSearch(profiles(spark, np.eye(4)[[0, 0, 0, 1, 1, 1]]), ["key"], MEASURES, max_k=4).fit()
+    assert [(len(found[k].centres), found[k].inertia) for k in (2, 3, 4)] == [(2, 0)] * 3
+
+
 def test_identical_profiles_form_one_cluster_and_too_few_are_refused(spark):
     search = search_clusters(profiles(spark, np.ones((3, 4))), ["key"])
     assert (search.best_k, search.silhouettes, search.inertias) == (2, {2: None}, {2: 0})
@@ -165,6 +180,17 @@ def test_a_planted_outlier_scores_highest_however_rows_are_stored_and_after_savi
     assert scores.idxmax() == 17 and scores[0] == scores[1] and scores.between(0, 1).all()
 
 
+def test_scores_equal_a_walk_down_each_tree_across_many_arrow_batches(spark):
+    points = np.random.default_rng(5).integers(0, 9, size=(500, 4)).astype(float)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
+    rows = profiles(session, points).coalesce(1)
+    model = IsolationForest(inputCols=MEASURES, keyCols=["key"], numTrees=5).fit(rows)
+    depths = [[brute_force.leaf_value(point, *tree) for tree in model.getOrDefault(model.trees)] for point in points]
+    scores = model.transform(rows).orderBy("key").toPandas()["isolation_score"]
+    np.testing.assert_allclose(scores, np.exp2(-np.mean(depths, axis=1) / expected_depth(256)))
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 5])
 def test_nothing_is_flagged_among_identical_rows(spark, n_rows):
     found = find_anomalies(profiles(spark, np.ones((5, 4))).limit(n_rows), ["key"], MEASURES).collect()
