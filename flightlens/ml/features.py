@@ -22,6 +22,7 @@ from flightlens.columns import (
 from flightlens.functions.delays import clipped_delay, delay_label
 from flightlens.functions.values import all_present
 from flightlens.ml.one_hot import CappedOneHot, indicator_names
+from flightlens.ml.paired_indicators import PairedIndicators
 from flightlens.ml.stages import DerivedColumns, MedianImputer, RareCodePooler, Standardizer, scaled_names
 from flightlens.operators.populations import has_predictors, modeling_flights
 from flightlens.runtime import map_concurrently
@@ -66,6 +67,13 @@ def fit_encoding(training_rows: DataFrame) -> PipelineModel:
     return PipelineModel([*fitted, VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")])
 
 
+def paired_encoding(encoding: PipelineModel) -> PipelineModel:
+    """The same scaling and indicators as ``encoding``, in the narrower vector that tree learners read."""
+    scaler, one_hot, _ = encoding.stages
+    pairing = PairedIndicators(inputCols=scaled_names(NUMERIC_PREDICTORS), widths=one_hot.widths)
+    return PipelineModel([scaler, one_hot, pairing])
+
+
 def with_vector_parts(prepared: DataFrame, encoding: PipelineModel) -> DataFrame:
     """Add the feature vector as plain columns, for readers outside Spark ML.
 

@@ -1,7 +1,7 @@
 """The models that the study compares, in the order that breaks ties.
 
-A learner is any ``pyspark.ml`` estimator that reads ``features`` and writes ``score``. Classifiers learn ``label``
-and may weigh rows by ``row_weight`` or ``boost_weight``; regressors learn ``target``.
+A learner is any ``pyspark.ml`` estimator that reads ``features`` or ``paired_features`` and writes ``score``.
+Classifiers learn ``label`` and may weigh rows by ``row_weight`` or ``boost_weight``; regressors learn ``target``.
 """
 
 from pyspark.ml import Estimator
@@ -10,14 +10,31 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from flightlens.columns import SEED
 from flightlens.ml.logistic import RidgeLogistic, score_only
+from flightlens.ml.paired_indicators import PAIRED_FEATURES
 
 # Spark's squared error and log loss have twice the usual gradient, so a learning rate is a step size of half of it.
 STEP_PER_LEARNING_RATE = 0.5
 
-# Caching each row's node spares every pass a walk down 200 deep trees, which would be most of its work.
-FOREST = {"numTrees": 200, "maxDepth": 20, "minInstancesPerNode": 50, "cacheNodeIds": True}
-SHALLOW_BOOSTING = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1 * STEP_PER_LEARNING_RATE}
+# A forest is shipped whole to every task, so its size must not follow the data. This limit has no effect up to
+# 250,000 training rows; beyond that, all rows are still used and leaves grow from 50 rows instead of multiplying.
+MAX_LEAVES_PER_TREE = 10_000
+
+FOREST = {
+    "numTrees": 200,
+    "maxDepth": 20,
+    "minInstancesPerNode": 50,
+    "minWeightFractionPerNode": 1 / MAX_LEAVES_PER_TREE,
+    # Caching each row's node spares every pass a walk down 200 deep trees, which would be most of its work.
+    "cacheNodeIds": True,
+}
+SHALLOW_BOOSTING = {
+    "featuresCol": PAIRED_FEATURES,
+    "maxIter": 100,
+    "maxDepth": 3,
+    "stepSize": 0.1 * STEP_PER_LEARNING_RATE,
+}
 DEEP_BOOSTING = {
+    "featuresCol": PAIRED_FEATURES,
     "maxDepth": 8,
     "stepSize": 0.05 * STEP_PER_LEARNING_RATE,
     "subsamplingRate": 0.8,
@@ -28,6 +45,7 @@ DEEP_BOOSTING = {
 
 def classifiers(seed: int = SEED) -> dict[str, Estimator]:
     """Learners of whether a flight leaves over 15 minutes late, by name."""
+    # This forest keeps the plain vector: the features that it tries per split are counted from its width.
     forest = RandomForestClassifier(featureSubsetStrategy="sqrt", weightCol="row_weight", seed=seed, **FOREST)
     return {
         "logistic_regression": RidgeLogistic(maxIter=400),
@@ -40,8 +58,9 @@ def classifiers(seed: int = SEED) -> dict[str, Estimator]:
 def regressors(seed: int = SEED) -> dict[str, Estimator]:
     """Learners of the clipped delay in minutes, by name."""
     common = {"seed": seed, "labelCol": "target", "predictionCol": "score"}
+    forest = RandomForestRegressor(featuresCol=PAIRED_FEATURES, featureSubsetStrategy="all", **FOREST, **common)
     return {
-        "random_forest": RandomForestRegressor(featureSubsetStrategy="all", **FOREST, **common),
+        "random_forest": forest,
         "gradient_boosting": GBTRegressor(**SHALLOW_BOOSTING, **common),
         "deep_boosting": GBTRegressor(maxIter=400, **DEEP_BOOSTING, **common),
     }

@@ -1,0 +1,42 @@
+"""A narrower form of the feature vector for tree learners.
+
+Spark's trees keep and visit every position of every row, set or not, and nine in ten positions are indicators. Two
+indicators of one column are never both 1, so they can share a position: 1 for the first, -1 for the second, else 0.
+Its two thresholds are exactly the splits that the two indicators offer, at half the memory and work per row.
+
+Spark takes a position's thresholds from about 10,000 rows, so a category much rarer than that gets no split.
+"""
+
+import math
+
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import Interaction, VectorAssembler
+from pyspark.ml.param import Param, Params
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flightlens.ml.stages import SavedStage
+
+PAIRED_FEATURES = "paired_features"
+
+
+class PairedIndicators(SavedStage, Transformer, HasInputCols):
+    """Adds ``paired_features``: the numeric input columns, then the paired indicators of each ``<column>_slot``."""
+
+    widths = Param(Params._dummy(), "widths", "the number of indicator slots, by column")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        factors, blocks = [], []
+        for name, width in self.getOrDefault(self.widths).items():
+            slot = F.col(f"{name}_slot")
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": max(math.ceil(width / 2), 2)}}
+            factors += [
+                F.coalesce(F.shiftright(slot, 1), F.lit(0)).alias(f"_{name}_pair", metadata=nominal),
+                F.coalesce(1 - 2 * (slot % 2), F.lit(0)).alias(f"_{name}_sign"),
+            ]
+            blocks.append(Interaction(inputCols=[f"_{name}_pair", f"_{name}_sign"], outputCol=f"_{name}_block"))
+        parts = self.getInputCols() + [block.getOutputCol() for block in blocks]
+        assembler = VectorAssembler(inputCols=parts, outputCol=PAIRED_FEATURES, handleInvalid="keep")
+        assembled = PipelineModel([*blocks, assembler]).transform(dataset.select("*", *factors))
+        return assembled.drop(*[name for block in blocks for name in (*block.getInputCols(), block.getOutputCol())])

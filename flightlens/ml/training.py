@@ -9,17 +9,18 @@ from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightlens.ml.features import feature_rows, fit_encoding, fit_preparation
+from flightlens.ml.features import feature_rows, fit_encoding, fit_preparation, paired_encoding
+from flightlens.ml.paired_indicators import PAIRED_FEATURES
 from flightlens.ml.scoring import DelayCall
 from flightlens.ml.weights import class_sizes, with_weights
 from flightlens.operators.enrichment import enrich
 from flightlens.operators.ranking_metrics import ranking_scores
 from flightlens.operators.sampling import N_FOLDS
-from flightlens.runtime import checkpoint, map_concurrently, spread, store
+from flightlens.runtime import checkpoint, map_concurrently, run_concurrently, spread, store
 
-# A tree learner holds about a kilobyte per row, and starts a job for every level of every tree. Partitions are
+# A tree learner holds up to a kilobyte per row, and starts a job for every level of every tree. Partitions are
 # kept small enough for the first and, on small tables, large enough to be worth the second.
-MIN_ROWS_PER_TASK = 4_000
+MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 250_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -57,15 +58,29 @@ def _fits_at_once(spark: SparkSession, n_rows: int) -> int:
     return max(1, spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // (2 * max(n_rows, 1)))
 
 
+def _vector_column(learner: Estimator) -> str:
+    return learner.getOrDefault("featuresCol") if learner.hasParam("featuresCol") else "features"
+
+
 def fit_models(rows: DataFrame, learners: Mapping[str, Estimator], output: Transformer) -> dict[str, PipelineModel]:
     """Fit scaling, encoding and class weights on ``rows`` once, and every learner on the vectors they give."""
-    sizes, encoding = class_sizes(rows), fit_encoding(rows)
-    spark, n_rows = rows.sparkSession, sum(sizes.values())
-    encoded = encoding.transform(partition_for_training(rows, n_rows))
-    label = F.col("label").alias("label", metadata=_TWO_CLASSES)
-    vectors = checkpoint(with_weights(encoded.select("features", label, "target"), sizes))
-    models = map_concurrently(spark, lambda each: each.fit(vectors), learners.values(), _fits_at_once(spark, n_rows))
-    return {name: PipelineModel([*encoding.stages, model, output]) for name, model in zip(learners, models)}
+    spark = rows.sparkSession
+    sizes, encoding = run_concurrently(spark, lambda: class_sizes(rows), lambda: fit_encoding(rows))
+    n_rows = sum(sizes.values())
+    partitioned = partition_for_training(rows, n_rows)
+    encodings = {"features": encoding, PAIRED_FEATURES: paired_encoding(encoding)}
+
+    def encode(column: str) -> DataFrame:
+        label = F.col("label").alias("label", metadata=_TWO_CLASSES)
+        return checkpoint(with_weights(encodings[column].transform(partitioned).select(column, label, "target"), sizes))
+
+    def fit(learner: Estimator) -> PipelineModel:
+        column = _vector_column(learner)
+        return PipelineModel([*encodings[column].stages, learner.fit(vectors[column]), output])
+
+    columns = set(map(_vector_column, learners.values()))
+    vectors = dict(zip(columns, map_concurrently(spark, encode, columns)))
+    return dict(zip(learners, map_concurrently(spark, fit, learners.values(), _fits_at_once(spark, n_rows))))
 
 
 def predict_with_each(models: Mapping[str, PipelineModel], rows: DataFrame, *columns: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.values import double_literal
+from flightlens.functions.values import value_for
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
@@ -16,8 +16,7 @@ def class_sizes(rows: DataFrame) -> dict[int, int]:
 def balanced_weight(sizes: Mapping[int, int]) -> Column:
     """The weight that gives every class the same total, and all rows together the number of rows."""
     class_total = sum(sizes.values()) / max(len(sizes), 1)
-    weights = [F.when(F.col("label") == label, class_total / size) for label, size in sizes.items()]
-    return F.coalesce(*weights, double_literal(None))
+    return value_for(F.col("label"), {label: class_total / size for label, size in sizes.items()}, "double")
 
 
 def positive_weight(sizes: Mapping[int, int]) -> float:

@@ -6,12 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from flightlens.columns import UNLABELED
 from flightlens.ml.features import fit_encoding
-from flightlens.ml.learners import classifiers, regressors
-from flightlens.ml.scoring import DelayCall
+from flightlens.ml.learners import MAX_LEAVES_PER_TREE, classifiers, regressors
+from flightlens.ml.paired_indicators import PAIRED_FEATURES
+from flightlens.ml.scoring import DelayCall, DelayEstimate
 from flightlens.ml.self_training import self_train
 from flightlens.ml.training import FeatureSet, fit_models
 from flightlens.operators.sampling import hide_labels, is_train, split_rows
@@ -117,10 +119,29 @@ def test_a_boosting_step_removes_the_learning_rates_share_of_the_residual(spark,
     first, second = F.col("id") % 2, F.floor(F.col("id") / 2)
     rows = spark.range(4).select(array_to_vector(F.array(first, second)), 100.0 * first + 10.0 * second)
     learner = regressors()[name].setParams(maxIter=2, maxDepth=1, subsamplingRate=1.0, featureSubsetStrategy="all")
-    rows = rows.toDF("features", "target")
+    rows = rows.toDF(learner.getFeaturesCol(), "target")
     assert learner.fit(rows).transform(rows).first().score == pytest.approx(5 - learning_rate * 5)
 
 
+def test_a_tree_fits_the_same_on_paired_and_on_plain_indicators(feature_rows):
+    learners = {
+        column: DecisionTreeRegressor(featuresCol=column, labelCol="target", predictionCol="score", maxDepth=7, seed=1)
+        for column in ("features", PAIRED_FEATURES)
+    }
+    fitted = fit_models(feature_rows, learners, DelayEstimate()).values()
+    plain, paired = (by_flight(model.transform(feature_rows).select("flight_id", "prediction")) for model in fitted)
+    assert plain["prediction"].nunique() > 20
+    np.testing.assert_allclose(paired["prediction"], plain["prediction"], atol=1e-9)
+
+
+@pytest.mark.full_size
+def test_a_forests_trees_stop_growing_with_the_data(spark):
+    forest = regressors()["random_forest"].setNumTrees(1)
+    rows = spark.range(1_500_000).select(array_to_vector(F.array(*map(F.rand, range(10, 50, 10)))).alias("x"))
+    rows = rows.select("x", sum(vector_to_array("x")[axis] for axis in range(4))).toDF(PAIRED_FEATURES, "target")
+    assert MAX_LEAVES_PER_TREE < forest.fit(rows).totalNumNodes < 2 * MAX_LEAVES_PER_TREE
+
+
 @pytest.mark.full_size
 @pytest.mark.parametrize(
     "job",

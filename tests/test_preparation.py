@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from flightlens.columns import HOLIDAY_FLAGS, NUMERIC_PREDICTORS, OTHER, STATES
 from flightlens.ml.features import feature_rows, fit_encoding, fit_preparation, modeling_rows, with_vector_parts
 from flightlens.ml.one_hot import CappedOneHot
+from flightlens.ml.paired_indicators import PAIRED_FEATURES, PairedIndicators
 from flightlens.ml.stages import MedianImputer, RareCodePooler, standardize
 from flightlens.ml.weights import with_weights
 from flightlens.operators.enrichment import airport_positions, enrich, with_holiday_flags, with_states
@@ -140,6 +141,14 @@ def test_vector_parts_describe_the_vector_that_models_get(spark, odd_dir):
         assert vectors[row.flight_id] == row.scaled + indicators
 
 
+def test_two_indicators_share_a_position_and_an_unseen_category_sets_none(spark):
+    rows = table(spark, "x double, code_slot int", [(1.0, 0), (2.0, 1), (3.0, 2), (4.0, None)])
+    paired = PairedIndicators(inputCols=["x"], widths={"code": 3}).transform(rows)
+    assert paired.columns == [*rows.columns, PAIRED_FEATURES]
+    vectors = [vector.toArray().tolist() for (vector,) in paired.orderBy("x").select(PAIRED_FEATURES).collect()]
+    assert vectors == [[1, 1, 0], [2, -1, 0], [3, 0, 1], [4, 0, 0]]
+
+
 def test_weights_balance_the_classes(spark):
     weighted = with_weights(table(spark, "label int", [(0,), (1,)]), {0: 8, 1: 2})
     assert tuples(weighted, "row_weight", "boost_weight") == [(0.625, 1.0), (2.5, 4.0)]
