@@ -34,6 +34,7 @@ FLIGHT_TYPES = {
     "diverted": "int",
 }
 
+DATE_PARTS = ("year", "month", "day")
 ROUTE = ("origin_airport", "destination_airport")
 STATES = ("origin_state", "destination_state")
 HOLIDAY_FLAGS = ("is_us_holiday", "is_day_before_us_holiday")

@@ -6,10 +6,9 @@ Only joins are used, so every function here also takes a streaming DataFrame of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.columns import HOLIDAY_FLAGS, ROUTE, STATES, UNKNOWN
-from flightlens.functions.times import flight_date
+from flightlens.columns import DATE_PARTS, HOLIDAY_FLAGS, ROUTE, STATES, UNKNOWN
 from flightlens.functions.values import flag, is_known
-from flightlens.operators.holidays import federal_holidays
+from flightlens.operators.holidays import holidays_and_eves
 from flightlens.runtime import broadcast_if_small
 
 
@@ -54,20 +53,17 @@ def with_states(flights: DataFrame, airports: DataFrame | None) -> DataFrame:
 def with_holiday_flags(flights: DataFrame) -> DataFrame:
     """Add ``is_us_holiday`` and ``is_day_before_us_holiday``; both are 0 for a flight without a real date.
 
-    The whole calendar has under 2,000 rows, so it is broadcast as it is, with no pass to find the years flown.
+    The whole calendar has under 4,000 such days, so it is broadcast as it is, with no pass to find the years flown.
     """
-    if not {"year", "month", "day"} <= set(flights.columns):
+    if not set(DATE_PARTS) <= set(flights.columns):
         return flights.withColumns({name: F.lit(0) for name in HOLIDAY_FLAGS})
-    # Knowing the dates to be distinct lets the optimizer drop these joins from a pass that reads neither flag.
-    holidays = F.broadcast(federal_holidays(flights.sparkSession).select("holiday_date").distinct().toDF("_holiday"))
-    flights = flights.withColumn("_date", flight_date())
-    for days_ahead, name in enumerate(HOLIDAY_FLAGS):
-        flights = (
-            flights.join(holidays, F.date_add("_date", days_ahead) == F.col("_holiday"), "left")
-            .withColumn(name, flag(F.col("_holiday").isNotNull()))
-            .drop("_holiday")
-        )
-    return flights.drop("_date")
+    days = holidays_and_eves(flights.sparkSession)
+    days = days.toDF(*[f"_{name}" for name in days.columns])
+    return (
+        flights.join(F.broadcast(days), [F.col(part) == F.col(f"_{part}") for part in DATE_PARTS], "left")
+        .withColumns({name: flag(F.col(f"_{name}")) for name in HOLIDAY_FLAGS})
+        .drop(*days.columns)
+    )
 
 
 def enrich(flights: DataFrame, airports: DataFrame | None) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.columns import HOLIDAY_FLAGS
+
 # The years for which the rules below are applied.
 FIRST_YEAR = 1986
 LAST_YEAR = 2100
@@ -56,6 +58,21 @@ def federal_holidays(spark: SparkSession, first_year: int = FIRST_YEAR, last_yea
     )
 
 
+def holidays_and_eves(spark: SparkSession) -> DataFrame:
+    """``year``, ``month`` and ``day`` of every holiday and of the day before it, with the two flags as booleans.
+
+    Flights join it on their date parts, so no date is built per flight and an impossible one simply finds nothing.
+    Because the days are grouped, the optimizer knows them to be distinct and drops a join whose flags nobody reads.
+    """
+    holiday, date = F.col("holiday_date"), F.col("date")
+    return (
+        federal_holidays(spark)
+        .select(F.posexplode(F.array(holiday, holiday - 1)).alias("days_ahead", "date"))
+        .groupBy(F.year(date).alias("year"), F.month(date).alias("month"), F.day(date).alias("day"))
+        .agg(*[F.bool_or(F.col("days_ahead") == ahead).alias(name) for ahead, name in enumerate(HOLIDAY_FLAGS)])
+    )
+
+
 def holidays_spanning(flights: DataFrame) -> DataFrame:
     """The holidays from the flights' first year to the year after their last, whose first day has an eve in it."""
     first, last = flights.agg(F.min("year"), F.max("year")).first()

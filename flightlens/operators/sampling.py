@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.columns import SEED, UNLABELED
-from flightlens.functions.values import long_literal
+from flightlens.functions.values import long_literal, value_for
 from flightlens.operators.selection import KeyOrder
 
 SAMPLE_SIZE = 25_000
@@ -49,6 +49,11 @@ def apportion(seats: int, sizes: Mapping[int, int]) -> dict[int, int]:
     return quotas
 
 
+def held_out_sizes(sizes: Mapping[int, int], test_share: float = TEST_SHARE) -> dict[int, int]:
+    """How many test rows each class gives: ``ceil(test_share * rows)`` in all, in proportion to the class sizes."""
+    return apportion(math.ceil(_exactly(test_share) * sum(sizes.values())), sizes)
+
+
 def sample_at_most(flights: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Exactly ``n`` flights drawn uniformly without replacement; a smaller table passes whole."""
     return flights.where(_shuffled(flights, "sample", seed).among_first(n))
@@ -64,9 +69,9 @@ def split_rows(
     """
     stratum = F.col(stratify_by) if stratify_by else F.lit(0)
     order = _shuffled(flights, "split", seed, stratum)
-    quotas = apportion(math.ceil(_exactly(test_share) * sum(order.sizes.values())), order.sizes)
+    quotas = held_out_sizes(order.sizes, test_share)
     part = order.deal({name: [quota] for name, quota in quotas.items()})
-    n_test = F.coalesce(*[F.when(stratum == name, quota) for name, quota in quotas.items()], long_literal(0))
+    n_test = value_for(stratum, quotas, "bigint")
     return flights.withColumns({"split": F.when(part == 0, "test").otherwise("train"), "n_test": n_test})
 
 

@@ -1,12 +1,15 @@
 """Jobs that show which flights are sampled, held out, assigned to which fold, or stripped of their label."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.functions.values import value_for
 from flightlens.ml.features import with_targets
 from flightlens.ml.weights import balanced_weight, positive_weight
 from flightlens.operators.populations import has_calendar
-from flightlens.operators.sampling import assign_folds, hide_labels, is_train, sample_at_most, split_rows
+from flightlens.operators.sampling import assign_folds, held_out_sizes, hide_labels, sample_at_most, split_rows
 from flightlens.plans.inputs import read_modeling
 from flightlens.runtime import checkpoint
 
@@ -45,8 +48,13 @@ def mask_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights that balance delayed and on-time flights in training."""
-    training = split_stratified(spark, data_dir).where(is_train())
-    counts = checkpoint(training.groupBy("label").agg(F.count("*").alias("n_train")))
-    sizes = dict(counts.collect())
-    return counts.withColumns({"row_weight": balanced_weight(sizes), "positive_weight": F.lit(positive_weight(sizes))})
+    """The weights that balance delayed and on-time flights in training. They follow from the class sizes alone."""
+    classes = checkpoint(_learnable(spark, data_dir).groupBy("label").count())
+    totals = Counter(dict(classes.collect()))
+    sizes = totals - Counter(held_out_sizes(totals))
+    return classes.select(
+        "label",
+        value_for(F.col("label"), sizes, "bigint").alias("n_train"),
+        balanced_weight(sizes).alias("row_weight"),
+        F.lit(positive_weight(sizes)).alias("positive_weight"),
+    ).dropna()

@@ -79,8 +79,7 @@ def test_lines_split_on_commas_outside_quotes(spark):
         '5" nail, x ': ['5" nail', " x "],
         f'"{long_text}",end': [long_text.replace('""', '"'), "end"],
     }
-    fields = F.transform(csv_text.split_fields(F.col(X)), csv_text.unquote)
-    assert evaluate(spark, "string", expected, fields) == list(expected.values())
+    assert evaluate(spark, "string", expected, csv_text.split_fields(F.col(X))) == list(expected.values())
 
 
 def test_only_finite_decimals_are_numbers(spark):
