@@ -1,5 +1,6 @@
 """Missing values, clamping and other small numeric expressions."""
 
+import json
 from collections.abc import Hashable, Iterable, Mapping
 from functools import reduce
 from operator import and_
@@ -48,6 +49,11 @@ def value_for(key: Column, values: Mapping[Hashable, float | None], data_type: s
     return F.coalesce(*[F.when(key == name, value) for name, value in values.items()], F.lit(None)).cast(data_type)
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A nested constant handed over in one piece. ``lit`` would build a column for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def long_literal(value: int | None) -> Column:
     """A constant that is a bigint whatever its size, so that a schema never depends on the data."""
     return F.lit(value).cast("bigint")

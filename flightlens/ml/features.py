@@ -1,12 +1,11 @@
 """From enriched flights to model input, in two fitted steps.
 
 *Preparation* fills gaps, derives time features and pools rare airports. It sees no labels and is learned from all
-modeling flights. *Encoding* scales and one-hot encodes the predictors into one sparse vector, and is learned from
+modeling flights. *Encoding* scales the numbers and gives each category its indicator slot, and is learned from
 training rows only.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +20,14 @@ from flightlens.columns import (
 )
 from flightlens.functions.delays import clipped_delay, delay_label
 from flightlens.functions.values import all_present
-from flightlens.ml.one_hot import CappedOneHot, indicator_names
-from flightlens.ml.paired_indicators import PairedIndicators
+from flightlens.ml.one_hot import CappedOneHot, slot_names
 from flightlens.ml.stages import DerivedColumns, MedianImputer, RareCodePooler, Standardizer, scaled_names
+from flightlens.ml.vectors import FEATURES, FeatureVector
 from flightlens.operators.populations import has_predictors, modeling_flights
 from flightlens.runtime import map_concurrently
 
+ENCODED = (*scaled_names(NUMERIC_PREDICTORS), *slot_names(CATEGORICAL_PREDICTORS))
+
 
 def modeling_rows(flights: DataFrame) -> DataFrame:
     """The modeling flights with all their columns, gaps filled and the time features added."""
@@ -59,19 +60,14 @@ def feature_rows(enriched: DataFrame, preparation: PipelineModel) -> DataFrame:
 
 
 def fit_encoding(training_rows: DataFrame) -> PipelineModel:
-    """Learn the scaling and the indicator slots that turn prepared rows into a ``features`` vector."""
-    numeric, categorical = list(NUMERIC_PREDICTORS), list(CATEGORICAL_PREDICTORS)
-    learners = [Standardizer(inputCols=numeric), CappedOneHot(inputCols=categorical)]
-    fitted = map_concurrently(training_rows.sparkSession, lambda learner: learner.fit(training_rows), learners)
-    parts = scaled_names(numeric) + indicator_names(categorical)
-    return PipelineModel([*fitted, VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")])
+    """Learn the scaling and the indicator slots that give prepared rows their :data:`ENCODED` columns."""
+    learners = [Standardizer(inputCols=list(NUMERIC_PREDICTORS)), CappedOneHot(inputCols=list(CATEGORICAL_PREDICTORS))]
+    return PipelineModel(map_concurrently(training_rows.sparkSession, lambda each: each.fit(training_rows), learners))
 
 
-def paired_encoding(encoding: PipelineModel) -> PipelineModel:
-    """The same scaling and indicators as ``encoding``, in the narrower vector that tree learners read."""
-    scaler, one_hot, _ = encoding.stages
-    pairing = PairedIndicators(inputCols=scaled_names(NUMERIC_PREDICTORS), widths=one_hot.widths)
-    return PipelineModel([scaler, one_hot, pairing])
+def vectorizer(column: str = FEATURES) -> FeatureVector:
+    """The stage that puts the encoded columns into the vector that a Spark ML learner reads."""
+    return FeatureVector(inputCols=list(ENCODED), outputCol=column)
 
 
 def with_vector_parts(prepared: DataFrame, encoding: PipelineModel) -> DataFrame:
@@ -79,12 +75,12 @@ def with_vector_parts(prepared: DataFrame, encoding: PipelineModel) -> DataFrame
 
     ``scaled`` holds its numeric part, ``hot_slots`` the positions whose indicator is 1 and ``width`` its length.
     """
-    scaler, one_hot, _ = encoding.stages
+    _, one_hot = encoding.stages
     positions, width = [], len(NUMERIC_PREDICTORS)
     for name, n_slots in one_hot.widths.items():
         positions.append(F.col(f"{name}_slot") + width)
         width += n_slots
-    return one_hot.with_slots(scaler.transform(prepared)).withColumns(
+    return encoding.transform(prepared).withColumns(
         {
             "scaled": F.array(*scaled_names(NUMERIC_PREDICTORS)),
             "hot_slots": F.array_compact(F.array(*positions)),

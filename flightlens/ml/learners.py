@@ -1,16 +1,18 @@
 """The models that the study compares, in the order that breaks ties.
 
-A learner is any ``pyspark.ml`` estimator that reads ``features`` or ``paired_features`` and writes ``score``.
-Classifiers learn ``label`` and may weigh rows by ``row_weight`` or ``boost_weight``; regressors learn ``target``.
+A learner is any ``pyspark.ml`` estimator that writes ``score``. It gets the vector that its ``featuresCol`` names or,
+without that param, the encoded columns. Classifiers learn ``label`` and may weigh rows by ``row_weight`` or
+``boost_weight``; regressors learn ``target``.
 """
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, ProbabilisticClassifier, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from flightlens.columns import SEED
-from flightlens.ml.logistic import RidgeLogistic, score_only
-from flightlens.ml.paired_indicators import PAIRED_FEATURES
+from flightlens.ml.features import ENCODED
+from flightlens.ml.logistic import RidgeLogistic
+from flightlens.ml.vectors import PAIRED_FEATURES
 
 # Spark's squared error and log loss have twice the usual gradient, so a learning rate is a step size of half of it.
 STEP_PER_LEARNING_RATE = 0.5
@@ -43,12 +45,17 @@ DEEP_BOOSTING = {
 }
 
 
+def score_only(classifier: ProbabilisticClassifier) -> ProbabilisticClassifier:
+    """Let a classifier write just its class probabilities, as ``score``. A later stage takes the decision."""
+    return classifier.setProbabilityCol("score").setRawPredictionCol("").setPredictionCol("")
+
+
 def classifiers(seed: int = SEED) -> dict[str, Estimator]:
     """Learners of whether a flight leaves over 15 minutes late, by name."""
     # This forest keeps the plain vector: the features that it tries per split are counted from its width.
     forest = RandomForestClassifier(featureSubsetStrategy="sqrt", weightCol="row_weight", seed=seed, **FOREST)
     return {
-        "logistic_regression": RidgeLogistic(maxIter=400),
+        "logistic_regression": RidgeLogistic(inputCols=list(ENCODED), maxIter=400),
         "random_forest": score_only(forest),
         "gradient_boosting": score_only(GBTClassifier(weightCol="row_weight", seed=seed, **SHALLOW_BOOSTING)),
         "deep_boosting": score_only(GBTClassifier(maxIter=300, weightCol="boost_weight", seed=seed, **DEEP_BOOSTING)),

@@ -1,78 +1,148 @@
 """Weighted logistic regression that minimizes summed log loss plus half the squared coefficients.
 
-Indicator blocks are collinear, which costs the L-BFGS solver of ``LogisticRegression`` over a hundred passes. The
-Newton steps of ``GeneralizedLinearRegression`` need about six, but it scales ``regParam`` by a sum that depends on
-the solution. The penalty is therefore supplied as data, one prior row per coefficient (Greenland, 2007).
+Indicator blocks are collinear, which costs the L-BFGS solver of Spark's ``LogisticRegression`` over a hundred passes
+over cached vectors, and it cannot start from an earlier model. Here Spark sums the loss, its slope and its curvature
+straight from the scaled columns and the indicator slots, and each such pass gives one Newton step. A fit takes about
+five passes, a refit in self-training two or three, and no vector is built or cached.
 """
 
-from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import LogisticRegression, ProbabilisticClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.param.shared import HasMaxIter
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params
+from pyspark.ml.param.shared import HasInputCols, HasMaxIter
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.ml.one_hot import slot_count
 from flightlens.ml.stages import SavedStage
-
-MAX_NEWTON_STEPS = 25
+from flightlens.runtime import for_sketching
 
 # Newton steps converge quadratically: after one this small, what is left is about its square.
 STEP_TOLERANCE = 1e-2
 
-# A prior row's one non-zero feature. The smaller it is, the closer the row's log loss comes to a parabola.
-PRIOR_SCALE = 0.01
+# With a single class the intercept never settles, so a step that gains this little loss also ends the fit.
+LOSS_TOLERANCE = 1e-9
 
+_SUMS_SCHEMA = "row bigint, sums array<double>"
 
-def score_only(classifier: ProbabilisticClassifier) -> ProbabilisticClassifier:
-    """Let a classifier write just its class probabilities, as ``score``. A later stage takes the decision."""
-    return classifier.setProbabilityCol("score").setRawPredictionCol("").setPredictionCol("")
+# Tasks then run this module's helpers without the package being installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _prior_rows(spark: SparkSession, width: int) -> DataFrame:
-    """For each feature but the constant that follows them, a row whose weighted log loss is half its square."""
-    design = F.transform(F.sequence(F.lit(0), F.lit(width)), lambda i: (i == F.col("id")).cast("int") * PRIOR_SCALE)
-    return spark.range(width, numPartitions=1).select(array_to_vector(design), F.lit(0.5), F.lit(4 / PRIOR_SCALE**2))
+def _sum_derivatives(
+    batches: Iterator[pa.RecordBatch], coefficients: np.ndarray, widths: Sequence[int]
+) -> Iterator[pa.RecordBatch]:
+    """One task's sums as the numbered rows of a matrix: the curvature, bordered by the slope, ending in the loss.
 
+    A batch holds the label, the weight, the numbers and the slots. ``coefficients`` start with the intercept.
+    """
+    size = len(coefficients)
+    starts = size - np.cumsum([0, *widths[::-1]])[::-1]
+    n_dense = starts[0]
+    # A row without a slot counts towards one extra position, whose coefficient is 0 and whose sums are dropped.
+    padded, sums, slope, loss = np.append(coefficients, 0.0), np.zeros((size + 1, size + 1)), np.zeros(size + 1), 0.0
+    for batch in batches:
+        label, weight, *inputs = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        dense = np.vstack([np.ones(len(batch)), *inputs[: n_dense - 1]])
+        hot = [np.nan_to_num(slot + start, nan=size).astype(int) for slot, start in zip(inputs[n_dense - 1 :], starts)]
 
-class RidgeLogistic(SavedStage, Estimator, HasMaxIter):
-    """Fits ``label`` on ``features`` with ``row_weight``; the intercept is not penalized.
+        sign = 2.0 * label - 1
+        lead = sign * (padded[:n_dense] @ dense + sum(padded.take(position) for position in hot))
+        losses = np.logaddexp(0, -lead)
+        miss = np.exp(-lead - losses)
+        pull, bend = -sign * miss * weight, miss * (1 - miss) * weight
 
-    Where Newton steps do not settle, as with a single class, L-BFGS takes over for at most ``maxIter`` iterations.
-    """
+        loss += weight @ losses
+        slope[:n_dense] += dense @ pull
+        bent = dense * bend
+        sums[:n_dense, :n_dense] += bent @ dense.T
+        for position in hot:
+            slope += np.bincount(position, pull, size + 1)
+            sums[:n_dense] += [np.bincount(position, values, size + 1) for values in bent]
+        for first, second in combinations(hot, 2):
+            np.add.at(sums.reshape(-1), first * (size + 1) + second, bend)
+
+    # An indicator times itself is the indicator times the intercept's 1.
+    np.fill_diagonal(sums[n_dense:, n_dense:], sums[0, n_dense:])
+    sums[:, size] = [*slope[:size], loss]
+    yield pa.record_batch({"row": np.arange(size + 1), "sums": list(np.triu(sums) + np.triu(sums, 1).T)})
+
+
+def _derivatives(rows: DataFrame, coefficients: np.ndarray, widths: Sequence[int]) -> tuple[np.ndarray, ...]:
+    """The penalized loss of all rows with its slope and curvature. The intercept is not penalized."""
+    summed = (
+        rows.mapInArrow(partial(_sum_derivatives, coefficients=coefficients, widths=widths), _SUMS_SCHEMA)
+        .groupBy("row")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+        .toArrow()
+    )
+    sums = np.stack(summed.sort_by("row")["sums"].to_numpy())
+    penalty = np.sign(np.arange(len(coefficients)))
+    loss = sums[-1, -1] + penalty @ coefficients**2 / 2
+    if not np.isfinite(sums).all():
+        raise ValueError("The logistic model cannot be fitted: a predictor is infinite or missing.")
+    return loss, sums[-1, :-1] + penalty * coefficients, sums[:-1, :-1] + np.diag(penalty)
+
+
+def _minimize(rows: DataFrame, start: np.ndarray, widths: Sequence[int], max_passes: int) -> np.ndarray:
+    """Take Newton steps from ``start``, halving any step that raises the loss."""
+    best, lowest_loss, step = start, np.inf, np.zeros(len(start))
+    for _ in range(max_passes):
+        loss, slope, curvature = _derivatives(rows, best - step, widths)
+        if loss > lowest_loss:
+            step, gain = step / 2, np.inf
+        else:
+            best, lowest_loss, step = best - step, loss, np.linalg.solve(curvature, slope)
+            gain = slope @ step / 2
+        if np.abs(step).max() < STEP_TOLERANCE or gain < LOSS_TOLERANCE:
+            break
+    return best - step
+
+
+class LogisticModel(SavedStage, Model):
+    """Adds ``score``, the chance of class 1, as a plain column expression."""
+
+    intercept = Param(Params._dummy(), "intercept", "the log-odds of a row whose inputs are all 0")
+    coefficients = Param(Params._dummy(), "coefficients", "the coefficient of each numeric column")
+    slotCoefficients = Param(Params._dummy(), "slotCoefficients", "the coefficient of each slot, by slot column")
+
+    def as_array(self) -> np.ndarray:
+        """The intercept and all coefficients, in feature-vector order."""
+        numeric, slots = self.getOrDefault(self.coefficients), self.getOrDefault(self.slotCoefficients)
+        return np.hstack([self.getOrDefault(self.intercept), *numeric.values(), *slots.values()])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        terms = [f"{self.getOrDefault(self.intercept)}D"]
+        terms += [f"{value}D * `{name}`" for name, value in self.getOrDefault(self.coefficients).items()]
+        for name, values in self.getOrDefault(self.slotCoefficients).items():
+            terms.append(f"coalesce(get(array({', '.join(f'{value}D' for value in values)}), `{name}`), 0)")
+        return dataset.withColumn("score", 1 / (1 + F.exp(-F.expr(" + ".join(terms)))))
+
+
+class RidgeLogistic(SavedStage, Estimator, HasInputCols, HasMaxIter):
+    """Fits ``label`` with ``row_weight`` on stored input columns: numbers, and the slots of a one-hot encoding."""
+
+    def _fit(self, dataset: DataFrame) -> LogisticModel:
+        return self.refit(dataset, None)
 
-    def _fit(self, dataset: DataFrame) -> Model:
-        with_constant = [
-            SQLTransformer(statement="SELECT *, 1 AS constant FROM __THIS__"),
-            VectorAssembler(inputCols=["features", "constant"], outputCol="design", handleInvalid="keep"),
-        ]
-        width = dataset.schema["features"].metadata["ml_attr"]["num_attrs"]
-        flights = PipelineModel(with_constant).transform(dataset).select("design", "label", "row_weight")
-        rows = flights.union(_prior_rows(dataset.sparkSession, width)).persist()
-        try:
-            model = GeneralizedLinearRegression(
-                family="binomial",
-                featuresCol="design",
-                weightCol="row_weight",
-                predictionCol="score",
-                fitIntercept=False,
-                maxIter=MAX_NEWTON_STEPS,
-                tol=STEP_TOLERANCE,
-            ).fit(rows)
-        finally:
-            rows.unpersist()
-        if model.summary.numIterations < MAX_NEWTON_STEPS:
-            return PipelineModel([*with_constant, model])
-        return self._fit_with_lbfgs(dataset)
-
-    def _fit_with_lbfgs(self, dataset: DataFrame) -> Model:
-        solver = LogisticRegression(
-            family="binomial",
-            weightCol="row_weight",
-            regParam=1 / dataset.agg(F.sum("row_weight")).first()[0],
-            standardization=False,
-            maxIter=self.getMaxIter(),
+    def refit(self, dataset: DataFrame, earlier: LogisticModel | None) -> LogisticModel:
+        """The same optimum as ``fit`` finds, in fewer passes if ``earlier`` was fitted on similar rows."""
+        widths = {name: width for name in self.getInputCols() if (width := slot_count(dataset, name))}
+        numbers = [name for name in self.getInputCols() if name not in widths]
+        ends = np.cumsum([1, len(numbers), *widths.values()])
+        rows = for_sketching(dataset.select("label", "row_weight", *numbers, *widths))
+        start = earlier.as_array() if earlier else np.zeros(ends[-1])
+        solution = _minimize(rows, start, list(widths.values()), self.getMaxIter())
+        (intercept,), numeric, *slots = (part.tolist() for part in np.split(solution, ends[:-1]))
+        return LogisticModel(
+            intercept=intercept, coefficients=dict(zip(numbers, numeric)), slotCoefficients=dict(zip(widths, slots))
         )
-        # Told of two classes but given only class 0, the solver would predict class 1 for every row.
-        return score_only(solver).fit(dataset.withMetadata("label", {}))

@@ -4,33 +4,41 @@ A column's most frequent categories get a slot each, in ascending order with nul
 categories share one further slot, and a category that training never saw sets no indicator.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import OneHotEncoder
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.ml.stages import SavedStage, StageWriter, code_frequencies, top_codes
+from flightlens.functions.values import constant, named
+from flightlens.ml.stages import SavedStage, StageWriter
+from flightlens.operators.frequencies import code_frequencies, top_codes
 from flightlens.runtime import broadcast_if_small, checkpoint
 
 MAX_SLOTS = 65
 
 
-def indicator_names(names: list[str]) -> list[str]:
-    """The vector columns in which :class:`CappedOneHotModel` puts its results."""
-    return [f"{name}_indicators" for name in names]
+def slot_names(names: Sequence[str]) -> list[str]:
+    """The columns in which :class:`CappedOneHotModel` puts its results."""
+    return [f"{name}_slot" for name in names]
+
+
+def slot_count(rows: DataFrame, name: str) -> int | None:
+    """How many indicators a slot column stands for; ``None`` for any other column."""
+    return rows.schema[name].metadata.get("n_slots")
 
 
 def _own_slot(code: Column, categories: list[str | None]) -> Column:
-    codes = F.lit([category for category in categories if category is not None]).cast("array<string>")
-    slot = F.nullif(F.array_position(codes, code), F.lit(0)) - 1
+    codes = constant([category for category in categories if category is not None], "array<string>")
+    slot = constant([None, *range(len(categories))], "array<int>")[F.array_position(codes, code)]
     return F.when(code.isNull(), categories.index(None)).otherwise(slot) if None in categories else slot
 
 
 class CappedOneHotModel(SavedStage, Model):
-    """Adds a sparse vector ``<column>_indicators`` for each learned column.
+    """Adds ``<column>_slot`` for each learned column: the position of the indicator that is 1, or null if none is.
 
     The frequent categories are few and live in the params. The rare ones have no bound, so they stay in a table,
     ``rare_codes``, that is joined when encoding and saved as Parquet.
@@ -46,28 +54,16 @@ class CappedOneHotModel(SavedStage, Model):
         pooled = self.getOrDefault(self.pooled)
         return {name: len(own) + (name in pooled) for name, own in self.getOrDefault(self.frequent).items()}
 
-    def with_slots(self, rows: DataFrame) -> DataFrame:
-        """Add ``<column>_slot``: the position of the indicator that is 1, or null if none is."""
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        joined, slots = dataset, []
         for name, categories in self.getOrDefault(self.frequent).items():
             slot = _own_slot(F.col(name), categories)
             if name in self.getOrDefault(self.pooled):
-                rare = self.rare_codes.where(F.col("column_name") == name).toDF("_rare_in", "_rare_code")
-                rows = rows.join(rare, F.col(name).eqNullSafe(F.col("_rare_code")), "left")
-                slot = F.when(F.col("_rare_in").isNotNull(), len(categories)).otherwise(slot)
-            rows = rows.withColumn(f"{name}_slot", slot.cast("int")).drop("_rare_in", "_rare_code")
-        return rows
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        # An unseen category takes one extra index, which the encoder drops. The metadata spares it a fitting pass.
-        indexes = {
-            f"{name}_index": (F.coalesce(f"{name}_slot", F.lit(width)), {"type": "nominal", "num_vals": width + 1})
-            for name, width in self.widths.items()
-        }
-        indexed = self.with_slots(dataset).select(
-            "*", *[index.alias(name, metadata={"ml_attr": nominal}) for name, (index, nominal) in indexes.items()]
-        )
-        encoder = OneHotEncoder(inputCols=list(indexes), outputCols=indicator_names(list(self.widths)), dropLast=True)
-        return encoder.fit(indexed).transform(indexed).drop(*indexes)
+                rare = self.rare_codes.where(F.col("column_name") == name).toDF(f"_rare_in_{name}", f"_rare_{name}")
+                joined = joined.join(rare, F.col(name).eqNullSafe(F.col(f"_rare_{name}")), "left")
+                slot = F.when(F.col(f"_rare_in_{name}").isNotNull(), len(categories)).otherwise(slot)
+            slots.append(slot.cast("int").alias(f"{name}_slot", metadata={"n_slots": self.widths[name]}))
+        return joined.select(*map(named, dataset.columns), *slots)
 
     def write(self) -> StageWriter:
         return _Writer(self)

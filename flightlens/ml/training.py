@@ -9,8 +9,7 @@ from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightlens.ml.features import feature_rows, fit_encoding, fit_preparation, paired_encoding
-from flightlens.ml.paired_indicators import PAIRED_FEATURES
+from flightlens.ml.features import ENCODED, feature_rows, fit_encoding, fit_preparation, vectorizer
 from flightlens.ml.scoring import DelayCall
 from flightlens.ml.weights import class_sizes, with_weights
 from flightlens.operators.enrichment import enrich
@@ -44,10 +43,8 @@ class FeatureSet:
         return PipelineModel([*self.preparation.stages, *model.stages])
 
 
-def partition_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
+def _partition_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
     """Partitions of a size that suits iterative fits, in an order that makes seeded fits repeatable."""
-    if n_rows == 0:
-        raise ValueError("There are no training flights to learn from.")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_partitions = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
     return rows.repartition(n_partitions, "flight_id").sortWithinPartitions("flight_id")
@@ -58,28 +55,32 @@ def _fits_at_once(spark: SparkSession, n_rows: int) -> int:
     return max(1, spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // (2 * max(n_rows, 1)))
 
 
-def _vector_column(learner: Estimator) -> str:
-    return learner.getOrDefault("featuresCol") if learner.hasParam("featuresCol") else "features"
+def _vector_column(learner: Estimator) -> str | None:
+    return learner.getOrDefault("featuresCol") if learner.hasParam("featuresCol") else None
 
 
 def fit_models(rows: DataFrame, learners: Mapping[str, Estimator], output: Transformer) -> dict[str, PipelineModel]:
-    """Fit scaling, encoding and class weights on ``rows`` once, and every learner on the vectors they give."""
+    """Fit scaling, encoding and class weights on ``rows`` once, and every learner on the input that they give."""
     spark = rows.sparkSession
     sizes, encoding = run_concurrently(spark, lambda: class_sizes(rows), lambda: fit_encoding(rows))
     n_rows = sum(sizes.values())
-    partitioned = partition_for_training(rows, n_rows)
-    encodings = {"features": encoding, PAIRED_FEATURES: paired_encoding(encoding)}
+    if n_rows == 0:
+        raise ValueError("There are no training flights to learn from.")
+
+    def stored_input(vector: str | None) -> DataFrame:
+        if vector is None:
+            return store(encoding.transform(rows).select(*ENCODED, "label", "target"))
+        encoded = vectorizer(vector).transform(encoding.transform(_partition_for_training(rows, n_rows)))
+        return checkpoint(encoded.select(vector, F.col("label").alias("label", metadata=_TWO_CLASSES), "target"))
 
-    def encode(column: str) -> DataFrame:
-        label = F.col("label").alias("label", metadata=_TWO_CLASSES)
-        return checkpoint(with_weights(encodings[column].transform(partitioned).select(column, label, "target"), sizes))
+    vectors = set(map(_vector_column, learners.values()))
+    inputs = dict(zip(vectors, map_concurrently(spark, stored_input, vectors)))
 
     def fit(learner: Estimator) -> PipelineModel:
-        column = _vector_column(learner)
-        return PipelineModel([*encodings[column].stages, learner.fit(vectors[column]), output])
+        vector = _vector_column(learner)
+        model = learner.fit(with_weights(inputs[vector], sizes))
+        return PipelineModel([*encoding.stages, *([vectorizer(vector)] if vector else []), model, output])
 
-    columns = set(map(_vector_column, learners.values()))
-    vectors = dict(zip(columns, map_concurrently(spark, encode, columns)))
     return dict(zip(learners, map_concurrently(spark, fit, learners.values(), _fits_at_once(spark, n_rows))))
 
 

@@ -60,7 +60,7 @@ def standardize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator slot of each planned flight's airline and airports, learned from past flights' raw codes."""
     encoder = CappedOneHot(inputCols=["airline", *ROUTE]).fit(read_modeling(spark, data_dir))
-    return encoder.with_slots(distinct_plans(read_table(spark, data_dir, "flight_schedule"))).select(
+    return encoder.transform(distinct_plans(read_table(spark, data_dir, "flight_schedule"))).select(
         "schedule_id",
         "airline_slot",
         F.col("origin_airport_slot").alias("origin_slot"),

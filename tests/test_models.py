@@ -10,12 +10,14 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from flightlens.columns import UNLABELED
-from flightlens.ml.features import fit_encoding
+from flightlens.ml.features import ENCODED, fit_encoding, vectorizer
 from flightlens.ml.learners import MAX_LEAVES_PER_TREE, classifiers, regressors
-from flightlens.ml.paired_indicators import PAIRED_FEATURES
+from flightlens.ml.logistic import RidgeLogistic
 from flightlens.ml.scoring import DelayCall, DelayEstimate
 from flightlens.ml.self_training import self_train
 from flightlens.ml.training import FeatureSet, fit_models
+from flightlens.ml.vectors import FEATURES, PAIRED_FEATURES
+from flightlens.ml.weights import class_sizes, with_weights
 from flightlens.operators.sampling import hide_labels, is_train, split_rows
 from flightlens.plans import features, models, splits
 from flightlens.sources.tables import read_master, read_table
@@ -33,7 +35,7 @@ def by_flight(rows) -> pd.DataFrame:
 
 
 def design_matrix(rows, fitted_on) -> np.ndarray:
-    encoded = fit_encoding(fitted_on).transform(rows)
+    encoded = vectorizer().transform(fit_encoding(fitted_on).transform(rows))
     return np.stack(by_flight(encoded.select("flight_id", vector_to_array("features").alias("x")))["x"])
 
 
@@ -48,6 +50,19 @@ def test_the_logistic_model_is_the_balanced_ridge_optimum(spark, data_dir, outpu
     assert output.has(models.MODEL_NAME)
 
 
+def test_a_refit_from_a_bad_start_reaches_the_optimum_also_with_unseen_categories(feature_rows):
+    seen = feature_rows.where("day < 3")
+    rows = with_weights(fit_encoding(seen).transform(feature_rows), class_sizes(feature_rows))
+    assert not rows.where("origin_state_slot IS NULL").isEmpty()
+    learner = RidgeLogistic(inputCols=list(ENCODED), maxIter=100)
+    bad_start = learner.fit(rows.withColumn("label", 1 - F.col("label")))
+    bad_start.set(bad_start.intercept, 4.0)
+    scored = by_flight(learner.refit(rows, bad_start).transform(rows).select("flight_id", "label", "score"))
+    design = design_matrix(feature_rows, seen)
+    optimum = brute_force.balanced_logistic(design, scored["label"].to_numpy())
+    np.testing.assert_allclose(scored["score"], optimum(design), atol=1e-4)
+
+
 def test_cross_validation_refits_everything_on_the_other_folds(spark, small_dir, feature_rows):
     found = models.cross_validate_auc(spark, small_dir).orderBy("fold").toPandas()
     rows = feature_rows.join(splits.stratified_folds(spark, small_dir).select("flight_id", "fold"), "flight_id")
@@ -126,7 +141,7 @@ def test_a_boosting_step_removes_the_learning_rates_share_of_the_residual(spark,
 def test_a_tree_fits_the_same_on_paired_and_on_plain_indicators(feature_rows):
     learners = {
         column: DecisionTreeRegressor(featuresCol=column, labelCol="target", predictionCol="score", maxDepth=7, seed=1)
-        for column in ("features", PAIRED_FEATURES)
+        for column in (FEATURES, PAIRED_FEATURES)
     }
     fitted = fit_models(feature_rows, learners, DelayEstimate()).values()
     plain, paired = (by_flight(model.transform(feature_rows).select("flight_id", "prediction")) for model in fitted)

@@ -7,10 +7,17 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 
 from flightlens.columns import HOLIDAY_FLAGS, NUMERIC_PREDICTORS, OTHER, STATES
-from flightlens.ml.features import feature_rows, fit_encoding, fit_preparation, modeling_rows, with_vector_parts
+from flightlens.ml.features import (
+    feature_rows,
+    fit_encoding,
+    fit_preparation,
+    modeling_rows,
+    vectorizer,
+    with_vector_parts,
+)
 from flightlens.ml.one_hot import CappedOneHot
-from flightlens.ml.paired_indicators import PAIRED_FEATURES, PairedIndicators
 from flightlens.ml.stages import MedianImputer, RareCodePooler, standardize
+from flightlens.ml.vectors import PAIRED_FEATURES, FeatureVector
 from flightlens.ml.weights import with_weights
 from flightlens.operators.enrichment import airport_positions, enrich, with_holiday_flags, with_states
 from flightlens.operators.holidays import federal_holidays, holidays_spanning
@@ -126,7 +133,8 @@ def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
 )
 def test_capped_indicators_survive_saving(spark, output, n_null, expected):
     seen = table(spark, "code string", [(code,) for code in [*"bbbcca", *[None] * n_null]])
-    output.write_model("encoder", PipelineModel([CappedOneHot(inputCols=["code"], maxSlots=3).fit(seen)]))
+    indicators = FeatureVector(inputCols=["code_slot"], outputCol="code_indicators")
+    output.write_model("encoder", PipelineModel([CappedOneHot(inputCols=["code"], maxSlots=3).fit(seen), indicators]))
     encoded = output.read_model("encoder").transform(table(spark, "code string", [(code,) for code in expected]))
     assert {row.code: row.code_indicators.toArray().tolist() for row in encoded.collect()} == expected
 
@@ -135,7 +143,8 @@ def test_vector_parts_describe_the_vector_that_models_get(spark, odd_dir):
     enriched = read_enriched(spark, odd_dir)
     rows = feature_rows(enriched, fit_preparation(enriched))
     encoding = fit_encoding(rows.where("day > 5"))
-    vectors = dict(encoding.transform(rows).select("flight_id", vector_to_array("features")).collect())
+    encoded = vectorizer().transform(encoding.transform(rows))
+    vectors = dict(encoded.select("flight_id", vector_to_array("features")).collect())
     for row in with_vector_parts(rows, encoding).collect():
         indicators = [float(slot in row.hot_slots) for slot in range(len(NUMERIC_PREDICTORS), row.width)]
         assert vectors[row.flight_id] == row.scaled + indicators
@@ -143,7 +152,8 @@ def test_vector_parts_describe_the_vector_that_models_get(spark, odd_dir):
 
 def test_two_indicators_share_a_position_and_an_unseen_category_sets_none(spark):
     rows = table(spark, "x double, code_slot int", [(1.0, 0), (2.0, 1), (3.0, 2), (4.0, None)])
-    paired = PairedIndicators(inputCols=["x"], widths={"code": 3}).transform(rows)
+    rows = rows.withMetadata("code_slot", {"n_slots": 3})
+    paired = FeatureVector(inputCols=rows.columns, outputCol=PAIRED_FEATURES).transform(rows)
     assert paired.columns == [*rows.columns, PAIRED_FEATURES]
     vectors = [vector.toArray().tolist() for (vector,) in paired.orderBy("x").select(PAIRED_FEATURES).collect()]
     assert vectors == [[1, 1, 0], [2, -1, 0], [3, 0, 1], [4, 0, 0]]
