@@ -7,7 +7,7 @@ from flightlens.columns import ROUTE
 from flightlens.functions.values import all_present, long_literal
 from flightlens.operators.delay_profiles import TOP_ROUTES, busiest_routes
 from flightlens.operators.ranking import top_n
-from flightlens.runtime import checkpoint, for_sketching
+from flightlens.runtime import checkpoint, sketch_in_groups
 
 # A sketch that tracks this many routes has 65,536 cells, and a count is off by at most 3.5 / 65,536 of all flights.
 TRACKED_ROUTES = 49_000
@@ -16,9 +16,12 @@ TRACKED_ROUTES = 49_000
 def estimate_busiest_routes(flights: DataFrame, n: int = TOP_ROUTES) -> DataFrame:
     """The ``n`` routes with most numbered flights. ``n_estimate`` is within 0.01% of ``n_total`` of the true count."""
     counted = flights.where(all_present([*ROUTE, "flight_number"]))
-    top = F.call_function("approx_top_k", F.to_json(F.array(*ROUTE)), F.lit(n), F.lit(TRACKED_ROUTES))
-    sketch = checkpoint(for_sketching(counted).agg(top.alias("top"), F.count("*").alias("n_total")))
-    found, n_total = sketch.first()
+    routes_seen = F.call_function("approx_top_k_accumulate", F.to_json(F.array(*ROUTE)), F.lit(TRACKED_ROUTES))
+    parts = sketch_in_groups(counted.select(*ROUTE), routes_seen.alias("routes"), F.count("*").alias("n"))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(routes, {TRACKED_ROUTES}), {n})")
+    # Grouping by a constant gives no row for no flights, where merging no sketches at all would fail.
+    sketch = checkpoint(parts.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("n").alias("n_total")))
+    found, n_total = sketch.select("top", "n_total").first() or ([], 0)
 
     if len(found) == n or sum(route["count"] for route in found) == n_total:
         ends = F.from_json("item", "array<string>")

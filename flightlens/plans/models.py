@@ -1,9 +1,10 @@
 """Jobs that train, compare, save and apply the delay models."""
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.functions.values import long_literal
+from flightlens.ml.factors import logistic_factors
 from flightlens.ml.learners import classifiers, regressors
 from flightlens.ml.scoring import DelayCall, DelayEstimate, score_plans
 from flightlens.ml.self_training import self_train
@@ -21,25 +22,24 @@ def _features(spark: SparkSession, data_dir: str) -> FeatureSet:
     return FeatureSet.of(read_table(spark, data_dir, "flights"), read_master(spark, data_dir))
 
 
-def _fit_and_predict(
-    features: FeatureSet, rows: DataFrame, learner: Estimator, output: Transformer, folder: OutputFolder
-) -> DataFrame:
-    """Fit on the training part of ``rows``, save the model with its preparation, and predict for all of them."""
-    model = fit_models(rows.where(is_train()), {MODEL_NAME: learner}, output)[MODEL_NAME]
-    folder.write_model(MODEL_NAME, features.deployable(model))
-    return model.transform(rows)
+def _fit(rows: DataFrame, learner: Estimator, output: Transformer) -> PipelineModel:
+    return fit_models(rows, {MODEL_NAME: learner}, output)[MODEL_NAME]
 
 
 def _classify(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    features, folder = _features(spark, data_dir), OutputFolder.at(spark, output_dir)
-    scored = _fit_and_predict(features, split_rows(features.rows, "label"), classifiers()[name], DelayCall(), folder)
-    return scored.select("flight_id", "label", "split", "probability", "prediction")
+    features = _features(spark, data_dir)
+    rows = split_rows(features.rows, "label")
+    model = _fit(rows.where(is_train()), classifiers()[name], DelayCall())
+    OutputFolder.at(spark, output_dir).write_model(MODEL_NAME, features.deployable(model))
+    return model.transform(rows).select("flight_id", "label", "split", "probability", "prediction")
 
 
 def _regress(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    features, folder = _features(spark, data_dir), OutputFolder.at(spark, output_dir)
-    scored = _fit_and_predict(features, split_rows(features.rows), regressors()[name], DelayEstimate(), folder)
-    return scored.select("flight_id", "target", "split", "prediction")
+    features = _features(spark, data_dir)
+    rows = split_rows(features.rows)
+    model = _fit(rows.where(is_train()), regressors()[name], DelayEstimate())
+    OutputFolder.at(spark, output_dir).write_model(MODEL_NAME, features.deployable(model))
+    return model.transform(rows).select("flight_id", "target", "split", "prediction")
 
 
 def classify_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,17 +111,35 @@ def semi_supervised_suite(spark: SparkSession, data_dir: str, output_dir: str |
     return supervised.self_train_classifier(_features(spark, data_dir), OutputFolder.at(spark, output_dir))
 
 
+def delay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each predictor, airline, airport and state multiplies the odds of a delay, the others held equal."""
+    return logistic_factors(spark, _fit(_features(spark, data_dir).rows, classifiers()[LOGISTIC], DelayCall()))
+
+
+def _save_final_model(features: FeatureSet, learner: Estimator, output: Transformer, folder: OutputFolder) -> str:
+    folder.write_model(MODEL_NAME, features.deployable(_fit(features.rows, learner, output)))
+    return folder.path_of(MODEL_NAME)
+
+
+def _apply_saved_model(data_dir: str, folder: OutputFolder) -> DataFrame:
+    schedule, airports = read_table(folder.spark, data_dir, "flight_schedule"), read_master(folder.spark, data_dir)
+    return folder.write_table("scored_schedule", score_plans(schedule, airports, folder.read_model(MODEL_NAME)))
+
+
 def save_schedule_model(spark: SparkSession, data_dir: str, folder: OutputFolder) -> str:
     """Fit the logistic classifier on all past flights, save it with its preparation, and return its path."""
-    features = _features(spark, data_dir)
-    model = fit_models(features.rows, {MODEL_NAME: classifiers()[LOGISTIC]}, DelayCall())[MODEL_NAME]
-    folder.write_model(MODEL_NAME, features.deployable(model))
-    return folder.path_of(MODEL_NAME)
+    return _save_final_model(_features(spark, data_dir), classifiers()[LOGISTIC], DelayCall(), folder)
 
 
 def score_schedule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a classifier, reload it, and save each planned flight's chance of leaving late."""
     folder = OutputFolder.at(spark, output_dir)
     save_schedule_model(spark, data_dir, folder)
-    schedule, airports = read_table(spark, data_dir, "flight_schedule"), read_master(spark, data_dir)
-    return folder.write_table("scored_schedule", score_plans(schedule, airports, folder.read_model(MODEL_NAME)))
+    return _apply_saved_model(data_dir, folder)
+
+
+def estimate_schedule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and save the shallow boosted regressor, reload it, and save each planned flight's expected delay."""
+    folder = OutputFolder.at(spark, output_dir)
+    _save_final_model(_features(spark, data_dir), regressors()["gradient_boosting"], DelayEstimate(), folder)
+    return _apply_saved_model(data_dir, folder)

@@ -1,6 +1,7 @@
 """How jobs use the cluster: shared storage, lineage cuts, size-checked broadcasts and side-by-side actions."""
 
 import atexit
+import math
 import posixpath
 import shutil
 import tempfile
@@ -12,7 +13,7 @@ from typing import TypeVar
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.sources.files import locate
@@ -98,10 +99,23 @@ def spread(rows: DataFrame) -> DataFrame:
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Merge input splits, without a shuffle, into about one per core.
 
-    Every task hands in a sketch and one task merges them, so their number must follow the cluster and not the data.
+    Every task hands in a sizeable summary, so their number must follow the cluster and not the data.
     """
-    spark = rows.sparkSession
-    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+    return rows.coalesce(_sketching_tasks(rows.sparkSession))
+
+
+def sketch_in_groups(rows: DataFrame, *sketches: Column) -> DataFrame:
+    """One row of aggregates per group of tasks, for the caller to merge.
+
+    There are about as many groups as a group has tasks, so neither merge sees more than the root of all sketches.
+    """
+    n_groups = math.isqrt(_sketching_tasks(rows.sparkSession))
+    grouped = for_sketching(rows).withColumn("_group", F.spark_partition_id() % n_groups).groupBy("_group")
+    return grouped.agg(*sketches).drop("_group")
+
+
+def _sketching_tasks(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlens.columns import ROUTE
+from flightlens.operators.column_profile import describe_approximately
 from flightlens.operators.heavy_hitters import estimate_busiest_routes
 from flightlens.operators.ranking_metrics import estimate_ranking_scores, ranking_scores
 from flightlens.plans import delays, evaluation, profiling
@@ -41,6 +42,14 @@ def test_column_sketches(spark, data_dir):
                 assert_rank_within(estimate, values, share, 0.001)
 
 
+@pytest.mark.parametrize("n_rows", [0, 1_000_000])
+def test_merged_sketches_keep_their_bounds_on_more_values_than_they_hold_and_on_none(spark, n_rows):
+    found = describe_approximately(spark.range(n_rows, numPartitions=20)).first()
+    assert (found.column_name, found.n, found.n_distinct) == ("id", n_rows, pytest.approx(n_rows, rel=0.03))
+    quartiles = [share * n_rows if n_rows else None for share in (0.25, 0.5, 0.75)]
+    assert [found.p25, found.p50, found.p75] == pytest.approx(quartiles, abs=0.001 * n_rows)
+
+
 def test_airport_medians(spark, data_dir):
     by_airport = read_modeling(spark, data_dir).toArrow().to_pandas().groupby("origin_airport")["departure_delay"]
     profiles = delays.approx_airport_profile(spark, data_dir).collect()

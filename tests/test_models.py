@@ -4,12 +4,13 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from flightlens.columns import UNLABELED
+from flightlens.columns import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS, UNLABELED
 from flightlens.ml.features import ENCODED, fit_encoding, vectorizer
 from flightlens.ml.learners import MAX_LEAVES_PER_TREE, classifiers, regressors
 from flightlens.ml.logistic import RidgeLogistic
@@ -22,7 +23,7 @@ from flightlens.operators.sampling import hide_labels, is_train, split_rows
 from flightlens.plans import features, models, splits
 from flightlens.sources.tables import read_master, read_table
 from tests import brute_force
-from tests.rows import flights
+from tests.rows import flight_table, flights
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +93,28 @@ def test_the_reloaded_model_scores_each_planned_flight_once(spark, odd_dir):
         assert scored["probability"][plan.schedule_id] == pytest.approx(optimum(vector), abs=1e-3)
 
 
+def test_the_factors_add_up_to_the_optimums_log_odds(spark, odd_dir):
+    factors = {row[:3]: row.coefficient for row in models.delay_factors(spark, odd_dir).collect()}
+    rows = FeatureSet.of(read_table(spark, odd_dir, "flights"), read_master(spark, odd_dir)).rows
+    known, design = by_flight(rows), design_matrix(rows, rows)
+    log_odds = design[:, : len(NUMERIC_PREDICTORS)] @ [factors[name, "number", None] for name in NUMERIC_PREDICTORS]
+    for name in CATEGORICAL_PREDICTORS:
+        shared = factors.get((name, "rare_categories", None))
+        log_odds += [factors.get((name, "category", code), shared) for code in known[name]]
+    optimum = brute_force.balanced_logistic(design, known["label"].to_numpy())(design)
+    assert np.ptp(log_odds - np.log(optimum / (1 - optimum))) < 1e-3
+
+
+def test_planned_flights_get_the_delay_that_past_flights_had_at_their_hour(spark, tmp_path):
+    morning, evening = {"scheduled_departure": 700}, {"scheduled_departure": 1900, "departure_delay": 999.0}
+    pq.write_table(flight_table(*[morning, evening, evening | {"cancelled": 1}] * 5), tmp_path / "flights.parquet")
+    planned = flight_table(morning, evening | {"airline": None, "distance": math.nan}, {"month": None})
+    planned = planned.rename_columns({"flight_id": "schedule_id"}).drop_columns("departure_delay")
+    pq.write_table(planned.take([0, 1, 1, 2]), tmp_path / "flight_schedule.parquet")
+    estimates = sorted(models.estimate_schedule(spark, str(tmp_path)).collect())
+    assert estimates == [(1, True, pytest.approx(0)), (2, True, pytest.approx(180)), (3, False, None)]
+
+
 def test_self_training_adopts_what_a_single_machine_run_adopts(spark, small_dir, feature_rows):
     found = by_flight(models.self_training_labels(spark, small_dir))
     design = design_matrix(feature_rows, split_rows(feature_rows, "label").where(is_train()))
