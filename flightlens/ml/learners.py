@@ -1,8 +1,8 @@
 """The models that the study compares, in the order that breaks ties.
 
-A learner is any ``pyspark.ml`` estimator that writes ``score``. It gets the vector that its ``featuresCol`` names or,
-without that param, the encoded columns. Classifiers learn ``label`` and may weigh rows by ``row_weight`` or
-``boost_weight``; regressors learn ``target``.
+A learner is any ``pyspark.ml`` estimator that writes ``score``. Its ``featuresCol`` names the form of input that it
+gets: ``features``, ``paired_features`` or ``packed_features``. Classifiers learn ``label`` and may weigh rows by
+``row_weight`` or ``boost_weight``; regressors learn ``target``.
 """
 
 from pyspark.ml import Estimator
@@ -10,7 +10,6 @@ from pyspark.ml.classification import GBTClassifier, ProbabilisticClassifier, Ra
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from flightlens.columns import SEED
-from flightlens.ml.features import ENCODED
 from flightlens.ml.logistic import RidgeLogistic
 from flightlens.ml.vectors import PAIRED_FEATURES
 
@@ -55,7 +54,7 @@ def classifiers(seed: int = SEED) -> dict[str, Estimator]:
     # This forest keeps the plain vector: the features that it tries per split are counted from its width.
     forest = RandomForestClassifier(featureSubsetStrategy="sqrt", weightCol="row_weight", seed=seed, **FOREST)
     return {
-        "logistic_regression": RidgeLogistic(inputCols=list(ENCODED), maxIter=400),
+        "logistic_regression": RidgeLogistic(maxIter=400),
         "random_forest": score_only(forest),
         "gradient_boosting": score_only(GBTClassifier(weightCol="row_weight", seed=seed, **SHALLOW_BOOSTING)),
         "deep_boosting": score_only(GBTClassifier(maxIter=300, weightCol="boost_weight", seed=seed, **DEEP_BOOSTING)),

@@ -17,9 +17,9 @@ from pyspark import cloudpickle
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
-from pyspark.ml.param.shared import HasInputCols, HasMaxIter
+from pyspark.ml.param.shared import HasFeaturesCol, HasMaxIter
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.ml.one_hot import slot_count
@@ -32,18 +32,43 @@ STEP_TOLERANCE = 1e-2
 # With a single class the intercept never settles, so a step that gains this little loss also ends the fit.
 LOSS_TOLERANCE = 1e-9
 
+PACKED_FEATURES = "packed_features"
+
 _SUMS_SCHEMA = "row bigint, sums array<double>"
 
 # Tasks then run this module's helpers without the package being installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _pack(*columns: pa.Array) -> pa.Array:
+    matrix = np.stack([column.to_numpy(zero_copy_only=False) for column in columns], axis=1, dtype=np.float64)
+    rows = pa.Array.from_buffers(pa.binary(matrix.itemsize * len(columns)), len(matrix), [None, pa.py_buffer(matrix)])
+    return rows.cast(pa.binary())
+
+
+def _unpack(packed: pa.Array, n_columns: int) -> np.ndarray:
+    rows = packed.cast(pa.binary(8 * n_columns))
+    values = np.frombuffer(rows.buffers()[1], count=len(rows) * n_columns, offset=rows.offset * rows.type.byte_width)
+    return values.reshape(-1, n_columns).T
+
+
+def packed_features(rows: DataFrame, names: Sequence[str]) -> Column:
+    """The named numbers and slots as one binary column, which :class:`RidgeLogistic` reads once it is stored.
+
+    Handing a row to Python costs per column, and with two dozen columns that would be three quarters of every pass.
+    """
+    widths = {name: width for name in names if (width := slot_count(rows, name))}
+    numbers = [name for name in names if name not in widths]
+    layout = {"numbers": numbers, "slots": list(widths), "widths": list(widths.values())}
+    return F.arrow_udf(_pack, "binary")(*numbers, *widths).alias(PACKED_FEATURES, metadata=layout)
+
+
 def _sum_derivatives(
     batches: Iterator[pa.RecordBatch], coefficients: np.ndarray, widths: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
     """One task's sums as the numbered rows of a matrix: the curvature, bordered by the slope, ending in the loss.
 
-    A batch holds the label, the weight, the numbers and the slots. ``coefficients`` start with the intercept.
+    A batch holds the label, the weight and the packed features. ``coefficients`` start with the intercept.
     """
     size = len(coefficients)
     starts = size - np.cumsum([0, *widths[::-1]])[::-1]
@@ -51,7 +76,7 @@ def _sum_derivatives(
     # A row without a slot counts towards one extra position, whose coefficient is 0 and whose sums are dropped.
     padded, sums, slope, loss = np.append(coefficients, 0.0), np.zeros((size + 1, size + 1)), np.zeros(size + 1), 0.0
     for batch in batches:
-        label, weight, *inputs = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        label, weight, inputs = batch[0].to_numpy(), batch[1].to_numpy(), _unpack(batch[2], n_dense - 1 + len(widths))
         dense = np.vstack([np.ones(len(batch)), *inputs[: n_dense - 1]])
         hot = [np.nan_to_num(slot + start, nan=size).astype(int) for slot, start in zip(inputs[n_dense - 1 :], starts)]
 
@@ -128,21 +153,26 @@ class LogisticModel(SavedStage, Model):
         return dataset.withColumn("score", 1 / (1 + F.exp(-F.expr(" + ".join(terms)))))
 
 
-class RidgeLogistic(SavedStage, Estimator, HasInputCols, HasMaxIter):
-    """Fits ``label`` with ``row_weight`` on stored input columns: numbers, and the slots of a one-hot encoding."""
+class RidgeLogistic(SavedStage, Estimator, HasFeaturesCol, HasMaxIter):
+    """Fits ``label`` with ``row_weight`` on :func:`packed_features`. Its model reads the columns that were packed."""
+
+    def __init__(self, **params):
+        super().__init__(**params)
+        self._setDefault(featuresCol=PACKED_FEATURES)
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
         return self.refit(dataset, None)
 
     def refit(self, dataset: DataFrame, earlier: LogisticModel | None) -> LogisticModel:
         """The same optimum as ``fit`` finds, in fewer passes if ``earlier`` was fitted on similar rows."""
-        widths = {name: width for name in self.getInputCols() if (width := slot_count(dataset, name))}
-        numbers = [name for name in self.getInputCols() if name not in widths]
-        ends = np.cumsum([1, len(numbers), *widths.values()])
-        rows = for_sketching(dataset.select("label", "row_weight", *numbers, *widths))
+        layout = dataset.schema[self.getFeaturesCol()].metadata
+        ends = np.cumsum([1, len(layout["numbers"]), *layout["widths"]])
+        rows = for_sketching(dataset.select("label", "row_weight", self.getFeaturesCol()))
         start = earlier.as_array() if earlier else np.zeros(ends[-1])
-        solution = _minimize(rows, start, list(widths.values()), self.getMaxIter())
-        (intercept,), numeric, *slots = (part.tolist() for part in np.split(solution, ends[:-1]))
+        solution = _minimize(rows, start, layout["widths"], self.getMaxIter())
+        (intercept,), numbers, *slots = (part.tolist() for part in np.split(solution, ends[:-1]))
         return LogisticModel(
-            intercept=intercept, coefficients=dict(zip(numbers, numeric)), slotCoefficients=dict(zip(widths, slots))
+            intercept=intercept,
+            coefficients=dict(zip(layout["numbers"], numbers)),
+            slotCoefficients=dict(zip(layout["slots"], slots)),
         )

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.ml.features import ENCODED, feature_rows, fit_encoding, fit_preparation, vectorizer
+from flightlens.ml.logistic import PACKED_FEATURES, packed_features
 from flightlens.ml.scoring import DelayCall
+from flightlens.ml.vectors import FEATURES
 from flightlens.ml.weights import class_sizes, with_weights
 from flightlens.operators.enrichment import enrich
 from flightlens.operators.ranking_metrics import ranking_scores
@@ -55,8 +57,8 @@ def _fits_at_once(spark: SparkSession, n_rows: int) -> int:
     return max(1, spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // (2 * max(n_rows, 1)))
 
 
-def _vector_column(learner: Estimator) -> str | None:
-    return learner.getOrDefault("featuresCol") if learner.hasParam("featuresCol") else None
+def _vector_column(learner: Estimator) -> str:
+    return learner.getOrDefault("featuresCol") if learner.hasParam("featuresCol") else FEATURES
 
 
 def fit_models(rows: DataFrame, learners: Mapping[str, Estimator], output: Transformer) -> dict[str, PipelineModel]:
@@ -67,9 +69,10 @@ def fit_models(rows: DataFrame, learners: Mapping[str, Estimator], output: Trans
     if n_rows == 0:
         raise ValueError("There are no training flights to learn from.")
 
-    def stored_input(vector: str | None) -> DataFrame:
-        if vector is None:
-            return store(encoding.transform(rows).select(*ENCODED, "label", "target"))
+    def stored_input(vector: str) -> DataFrame:
+        if vector == PACKED_FEATURES:
+            encoded = encoding.transform(rows)
+            return store(encoded.select(packed_features(encoded, ENCODED), "label"))
         encoded = vectorizer(vector).transform(encoding.transform(_partition_for_training(rows, n_rows)))
         return checkpoint(encoded.select(vector, F.col("label").alias("label", metadata=_TWO_CLASSES), "target"))
 
@@ -79,7 +82,8 @@ def fit_models(rows: DataFrame, learners: Mapping[str, Estimator], output: Trans
     def fit(learner: Estimator) -> PipelineModel:
         vector = _vector_column(learner)
         model = learner.fit(with_weights(inputs[vector], sizes))
-        return PipelineModel([*encoding.stages, *([vectorizer(vector)] if vector else []), model, output])
+        assembly = [] if vector == PACKED_FEATURES else [vectorizer(vector)]
+        return PipelineModel([*encoding.stages, *assembly, model, output])
 
     return dict(zip(learners, map_concurrently(spark, fit, learners.values(), _fits_at_once(spark, n_rows))))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flightlens.columns import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS, UNLABELED
 from flightlens.ml.features import ENCODED, fit_encoding, vectorizer
 from flightlens.ml.learners import MAX_LEAVES_PER_TREE, classifiers, regressors
-from flightlens.ml.logistic import RidgeLogistic
+from flightlens.ml.logistic import RidgeLogistic, packed_features
 from flightlens.ml.scoring import DelayCall, DelayEstimate
 from flightlens.ml.self_training import self_train
 from flightlens.ml.training import FeatureSet, fit_models
@@ -21,6 +21,7 @@ from flightlens.ml.vectors import FEATURES, PAIRED_FEATURES
 from flightlens.ml.weights import class_sizes, with_weights
 from flightlens.operators.sampling import hide_labels, is_train, split_rows
 from flightlens.plans import features, models, splits
+from flightlens.runtime import store
 from flightlens.sources.tables import read_master, read_table
 from tests import brute_force
 from tests.rows import flight_table, flights
@@ -55,7 +56,7 @@ def test_a_refit_from_a_bad_start_reaches_the_optimum_also_with_unseen_categorie
     seen = feature_rows.where("day < 3")
     rows = with_weights(fit_encoding(seen).transform(feature_rows), class_sizes(feature_rows))
     assert not rows.where("origin_state_slot IS NULL").isEmpty()
-    learner = RidgeLogistic(inputCols=list(ENCODED), maxIter=100)
+    rows, learner = store(rows.select("*", packed_features(rows, ENCODED))), RidgeLogistic(maxIter=100)
     bad_start = learner.fit(rows.withColumn("label", 1 - F.col("label")))
     bad_start.set(bad_start.intercept, 4.0)
     scored = by_flight(learner.refit(rows, bad_start).transform(rows).select("flight_id", "label", "score"))
