@@ -2,8 +2,8 @@
 
 Spark's trees keep and visit every position of every row, set or not, and nine in ten positions are indicators. Two
 indicators of one column are never both 1, so in ``paired_features`` they share a position: 1 for the first, -1 for
-the second, else 0. Its two thresholds are exactly the splits that the two indicators offer, at half the memory and
-work per row. Spark takes thresholds from about 10,000 rows, so a category much rarer than that gets no split.
+the second, else 0. Its two thresholds are exactly the splits that the two indicators offer, at about half the
+memory. Spark takes thresholds from about 10,000 rows, so a category much rarer than that gets no split.
 """
 
 import math
