@@ -9,7 +9,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import ContextVar, copy_context
+from typing import Self, TypeVar
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,7 @@ from flightlens.sources.files import locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_CONCURRENT_ACTIONS = 10
+MAX_SPLITS_PER_SKETCH = 32
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -51,6 +53,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    filesystem, path = locate(spark, folder)
+    filesystem.delete(path, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder on shared storage that is removed when the block ends."""
@@ -58,25 +65,66 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        filesystem, path = locate(spark, folder)
-        filesystem.delete(path, True)
+        _remove_own(spark, folder)
+
+
+_innermost_scratch: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
+
+
+class Scratch:
+    """A ``with`` block whose intermediate tables are removed when it ends.
+
+    These are the tables for which :func:`checkpoint` and :func:`store` choose the folder, however deep in the
+    calls that happens. A table written to a path that the caller named is never removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        self._outer = _innermost_scratch.get()
+        _innermost_scratch.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _innermost_scratch.set(self._outer)
+        self.release(*self._folders)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let one of the block's tables outlive it. An enclosing block takes it over."""
+        return _hand_to(self._outer, table, self._folders.pop(table))
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove some of the block's tables early, once nothing will read them again."""
+        for table in tables:
+            _remove_own(self._spark, self._folders.pop(table))
+
+
+def _hand_to(scratch: Scratch | None, table: DataFrame, folder: str) -> DataFrame:
+    if scratch is not None:
+        scratch._folders[table] = folder
+    return table
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them, partition by partition, where a lost executor cannot take them along."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    table = rows.checkpoint()
+    folder = table._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    return _hand_to(_innermost_scratch.get(), table, folder)
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and read it back.
 
-    This is the lineage cut for flight-sized tables: it is compressed, and later passes read only their columns.
+    This is the lineage cut for large tables: it is compressed, and later passes read only their columns.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = path or new_folder(spark, "table")
+    rows.write.parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    return table if path else _hand_to(_innermost_scratch.get(), table, folder)
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -97,11 +145,11 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """Merge input splits, without a shuffle, into about one per core.
+    """Merge input splits, without a shuffle, because every task hands in a sizeable summary.
 
-    Every task hands in a sizeable summary, so their number must follow the cluster and not the data.
+    There is about one task per core, but none takes more than a few dozen splits, so a lost one is soon repeated.
     """
-    return rows.coalesce(_sketching_tasks(rows.sparkSession))
+    return rows.coalesce(_sketching_tasks(rows))
 
 
 def sketch_in_groups(rows: DataFrame, *sketches: Column) -> DataFrame:
@@ -109,13 +157,15 @@ def sketch_in_groups(rows: DataFrame, *sketches: Column) -> DataFrame:
 
     There are about as many groups as a group has tasks, so neither merge sees more than the root of all sketches.
     """
-    n_groups = math.isqrt(_sketching_tasks(rows.sparkSession))
-    grouped = for_sketching(rows).withColumn("_group", F.spark_partition_id() % n_groups).groupBy("_group")
-    return grouped.agg(*sketches).drop("_group")
+    n_tasks = _sketching_tasks(rows)
+    grouped = rows.coalesce(n_tasks).withColumn("_group", F.spark_partition_id() % math.isqrt(n_tasks))
+    return grouped.groupBy("_group").agg(*sketches).drop("_group")
 
 
-def _sketching_tasks(spark: SparkSession) -> int:
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+def _sketching_tasks(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    for_size = math.ceil(rows.rdd.getNumPartitions() / MAX_SPLITS_PER_SKETCH)
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark), for_size)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -130,7 +180,7 @@ def map_concurrently(
     shared_folder(spark)
     pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -46,16 +46,27 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file, replacing any earlier one."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme, so that it means the same on every machine."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, replacing any earlier one."""
     filesystem, location = locate(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file, replacing any earlier one."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file; empty if there is none."""
     filesystem, location = locate(spark, path)

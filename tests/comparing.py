@@ -8,7 +8,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from flightlens.runtime import shared_folder
+
+
+def shared_tables(spark: SparkSession) -> set[Path]:
+    """The folders that the session now holds on shared storage."""
+    return set(Path(shared_folder(spark).removeprefix("file:")).iterdir())
 
 
 def plan_text(rows: DataFrame) -> str:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlens import runtime
-from tests.comparing import plan_text
+from tests.comparing import plan_text, shared_tables
 
 
 def cluster_session(settings, folder_in_use=None):
@@ -42,6 +42,24 @@ def test_a_scratch_folder_is_removed_even_after_an_error(spark):
     assert not Path(folder.removeprefix("file:")).exists()
 
 
+def test_a_scratch_block_removes_its_tables_but_not_kept_or_named_ones(spark, tmp_path):
+    before = shared_tables(spark)
+    with runtime.Scratch(spark) as outer:
+        with runtime.Scratch(spark) as inner:
+            runtime.map_concurrently(spark, lambda n: runtime.broadcast_if_small(spark.range(n)), [0, 5])
+            named = runtime.store(spark.range(2), str(tmp_path / "named"))
+            passing, lasting = (inner.keep(cut(spark.range(3))) for cut in (runtime.checkpoint, runtime.store))
+        assert len(shared_tables(spark) - before) == 2 and passing.count() == 3
+        outer.keep(lasting)
+    assert len(shared_tables(spark) - before) == 1
+    assert (lasting.count(), named.count()) == (3, 2)
+
+
+def test_no_sketching_task_takes_an_unbounded_share_of_the_splits(spark):
+    merged = runtime.for_sketching(spark.range(0, 10, numPartitions=100 * runtime.MAX_SPLITS_PER_SKETCH))
+    assert merged.rdd.getNumPartitions() >= 100
+
+
 def test_a_small_lookup_is_broadcast_and_a_large_one_has_its_hot_key_split(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
