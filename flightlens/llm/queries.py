@@ -1,21 +1,87 @@
 """Ready-made jobs that apply one operator to a whole table of a data folder and report what it did."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.llm import warc
+from flightlens.llm.bpe import decode_ids, encode_texts, tokenizer_file
 from flightlens.llm.exact_dedup import DigestIndex
+from flightlens.llm.html_extraction import extract_main_text
 from flightlens.llm.line_dedup import drop_repeated_lines
+from flightlens.llm.merge_transducer import TOKEN_TYPE
 from flightlens.llm.minhash import MinHash
 from flightlens.llm.near_dedup import near_duplicate_groups
+from flightlens.llm.packing import cut_pieces, place_pieces
+from flightlens.llm.pii.detection import default_detector, find_personal_data
+from flightlens.llm.pii.patterns import BASE_KINDS
+from flightlens.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from flightlens.llm.quality_rules import BASE_RULES, apply_rules
-from flightlens.runtime import new_folder, shuffle_partitions, spread
+from flightlens.runtime import Scratch, broadcast_if_small, new_folder, shuffle_partitions, spread
 from flightlens.sources.tables import read_table
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT_ID = 2
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the spans sure by their form."""
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return find_personal_data(_documents(spark, data_dir), default_detector(spark)).select(
+        "doc_id",
+        *[F.size(spans_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(_listed(spans_of(*BASE_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def is_held_out() -> Column:
+    """True for the third of all documents whose labels are kept for evaluation."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def learn_quality(docs: DataFrame, data_dir: str) -> QualityModel:
+    """Fit the classifier on those ``docs`` that the folder's ``labels`` cover and that are not held out."""
+    spark = docs.sparkSession
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", "quality").distinct()
+    with Scratch(spark):
+        return fit_quality_model(docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good by its text, and whether it was held out from learning."""
+    docs = _documents(spark, data_dir)
+    scored = score_quality(docs, learn_quality(docs, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the site's template, menus, adverts and comments."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of word-level tokens, with digests of their ids and of the text that they decode to."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    return decode_ids(encode_texts(_documents(spark, data_dir), tokenizer), tokenizer).select(
+        "doc_id",
+        (F.length("token_ids") / TOKEN_TYPE.itemsize).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """For each document, the one that stays among those with the same text apart from white space.
 
@@ -33,6 +99,13 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_rules(_documents(spark, data_dir)).select("doc_id", *counts, base_failed, "kept", reasons)
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive all pages as indexed WARC files, in ``archive_dir`` or a new folder, and list what is read back."""
+    folder = archive_dir or new_folder(spark, "archives")
+    warc.archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return warc.describe_pages(warc.read_records(spark, folder))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents are linked if they share 85% of their five-word shingles."""
     return near_duplicate_groups(_documents(spark, data_dir), MinHash(min_percent=85))
@@ -42,3 +115,14 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to the last document that has them too, and a digest of what is left."""
     cleaned = drop_repeated_lines(_documents(spark, data_dir), keep="last")
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The byte-level tokens of ``docs``, cut into pieces that fit a sequence, each with the checksum ``ids_crc32``."""
+    encoded = encode_texts(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    return cut_pieces(encoded, END_OF_DOCUMENT_ID).withColumn("ids_crc32", F.crc32("token_ids"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies when all are packed into sequences of 1,024 tokens."""
+    return place_pieces(token_pieces(_documents(spark, data_dir), tokenizer_dir).drop("token_ids"))
