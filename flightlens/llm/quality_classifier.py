@@ -34,6 +34,7 @@ MAX_EPOCHS = 30
 GRADIENT_TOLERANCE = 0.1
 
 _COUNT_SLICES = 64
+_EPOCHS_PER_FULL_PASS = 5
 
 # A byte's shape is its class for letters and digits, and the byte itself for marks.
 _SHAPE_OF_BYTE = np.arange(256, dtype=np.uint64)
@@ -138,7 +139,7 @@ def dual_coordinate_descent(
     def margin(row: int) -> float:
         return scales[row] * (ratios.take(documents[row]) @ weights.take(documents[row])) + bias
 
-    for _ in range(MAX_EPOCHS):
+    for epoch in range(1, MAX_EPOCHS + 1):
         worst = 0.0
         for row in shuffler.permutation(active):
             dual = min(max(duals[row] - (signs[row] * margin(row) - 1) / curvatures[row], 0.0), cost)
@@ -147,8 +148,8 @@ def dual_coordinate_descent(
                 duals[row], bias, worst = dual, bias + step, max(worst, abs(step) * curvatures[row])
         if worst < GRADIENT_TOLERANCE and len(active) == len(documents):
             break
-        # Passes are shrunk to the support vectors until those settle; then all documents are checked again.
-        active = np.flatnonzero((duals > 0) | (worst < GRADIENT_TOLERANCE))
+        # Passes shrink to the support vectors. All documents are checked again now and then, and when those settle.
+        active = np.flatnonzero((duals > 0) | (worst < GRADIENT_TOLERANCE or epoch % _EPOCHS_PER_FULL_PASS == 0))
     return weights, bias, np.array([margin(row) for row in range(len(documents))])
 
 

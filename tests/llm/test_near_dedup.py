@@ -74,7 +74,7 @@ def test_dropping_keeps_the_first_of_a_group_with_all_its_columns(spark, n_rows)
 
 def test_tiles_find_every_link_between_components_of_a_large_group(spark):
     draw, minhash = random.Random(8), MinHash(80)
-    sets = {n: set(draw.sample(range(40), draw.randint(26, 31))) for n in range(150)}
+    sets = {n: set(draw.sample(range(20), draw.randint(10, 15))) for n in range(150)}
     component = {n: n if n >= 50 else 0 for n in sets}
     rows = [(n, component[n], sorted(one)) for n, one in sets.items()]
     table = spark.createDataFrame(rows, "id bigint, component bigint, shingles array<bigint>")

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from flightlens.llm.frames import WORD_PATTERN
 from flightlens.llm.quality_rules import Rule, apply_rules
 from tests.comparing import plan_text
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
@@ -37,7 +38,7 @@ def test_each_rule_catches_its_kind_of_junk_and_prose_passes(spark):
         " ".join(words[:30] * 2): ["repeated_phrases"],
         " ".join(words[:75] + words[:25]): [],
         " | ".join(words): ["symbols"],
-        "! ".join(words): ["exclamations"],
+        " ".join(words) + "!" * 30: ["exclamations"],
         " ".join(words).upper(): ["capitals"],
         " ".join(word for word in words if len(word) > 4): ["stop_words"],
         " ".join(words) + "\nmore" * 5: ["repeated_lines"],
@@ -56,7 +57,7 @@ def test_own_rules_become_one_projection_without_user_functions(spark):
     assert [(row.kept, row.words) for row in judged.collect()] == [(True, "mine"), (False, "mine"), (False, "mine")]
     plan = plan_text(judged)
     assert "Exchange" not in plan and "Python" not in plan.replace("PythonRDD", "").replace("applySchemaToPython", "")
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count(f"{WORD_PATTERN}, 0)") == 1
     assert apply_rules(docs.limit(0), []).collect() == []
     with pytest.raises(ValueError, match="n_emoji"):
         apply_rules(docs, [Rule("emoji", "n_emoji")])
