@@ -6,11 +6,11 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from flightlens.runtime import shared_folder
 from flightlens.sources import results
 from flightlens.sources.airports import MASTER_TYPES, read_airport_master, read_map_positions
 from flightlens.sources.flight_csv import QUARANTINE_TABLE, load_delivery, read_flights
 from flightlens.sources.lines import number_lines, scan_lines
+from tests.comparing import shared_tables
 from tests.rows import table, tuples
 
 
@@ -58,10 +58,16 @@ def test_integers_truncate_and_are_null_out_of_range(tmp_path, output):
 
 
 def test_loading_again_replaces_the_tables_and_leaves_no_scratch_files(spark, tmp_path, output):
+    before = shared_tables(spark)
     load_delivery(write(tmp_path / "old.csv", "YEAR\n1,2\n2020\n"), output)
     assert tuples(load_delivery(write(tmp_path / "new.csv", "YEAR\n2021\n"), output), "year") == [(2021,)]
     assert output.read_table(QUARANTINE_TABLE).isEmpty()
-    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*"))
+    assert shared_tables(spark) == before
+
+
+def test_unknown_columns_are_limited_only_on_request(tmp_path, output):
+    with pytest.raises(ValueError, match="3 unknown columns"):
+        load_delivery(write(tmp_path / "no_header.csv", "2020,1,AA\n"), output, max_extra_columns=2)
 
 
 def test_extra_columns_become_numbers_only_if_all_their_values_are(spark, tmp_path, output):
@@ -78,9 +84,32 @@ def test_quoted_fields_may_span_lines_but_stray_quotes_join_nothing(tmp_path, ou
         (3, None, None),
         (4, '6" nail', None),
         (5, "c\nd", "e\nf"),
-        (6, '"never closed', None),
         (7, None, None),
     ]
+    assert tuples(output.read_table(QUARANTINE_TABLE), "line_text", "reason") == [('6,"never closed', "unclosed_quote")]
+
+
+def test_a_damaged_line_costs_no_good_flight_and_makes_no_false_one(tmp_path, output):
+    header, good = "AIRLINE,NOTE,DEPARTURE_DELAY\n", "GO,fine,1\n" * 5_000
+    deliveries = {
+        "a_cut_off": f'XX,"cut he\n{good}XX,"and he\nGO,fine,1\n',
+        "b_cut_at_the_quote": f'XX,"\n{good}XX,"\nGO,fine,1\n',
+        "c_inches": 'AA,5" nail,30\nBB,"two\nlines",40\nCC,"two\nmore",50\n',
+        "d_ends_like_a_start": 'DD,"one\n",60\nEE,",\n",70\nFF,"\n",80\n',
+    }
+    for name, text in deliveries.items():
+        write(tmp_path / "landing" / f"{name}.csv", header + text)
+    loaded = load_delivery(str(tmp_path / "landing"), output, multi_line=True)
+    assert tuples(loaded, "airline", "note", "departure_delay") == [("GO", "fine", 1)] * 10_002 + [
+        ("AA", '5" nail', 30),
+        ("BB", "two\nlines", 40),
+        ("CC", "two\nmore", 50),
+        ("DD", "one\n", 60),
+        ("EE", ",\n", 70),
+        ("FF", "\n", 80),
+    ]
+    quarantined = [row.line_text for row in output.read_table(QUARANTINE_TABLE).collect()]
+    assert sorted(quarantined) == ['XX,"', 'XX,"', 'XX,"and he', 'XX,"cut he']
 
 
 def test_a_csv_export_of_the_flights_reads_back_unchanged(spark, medium_dir, tmp_path, output):
