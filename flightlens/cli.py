@@ -40,7 +40,8 @@ def _results(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     output = OutputFolder(spark, options.output)
-    start_loading(options.landing, output, options.files_per_batch, options.interval).awaitTermination()
+    loading = start_loading(options.landing, output, options.files_per_batch, options.interval, options.multi_line)
+    loading.awaitTermination()
     _show(read_ledger(output))
 
 
@@ -90,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("landing", help="folder in which the files arrive")
     load.add_argument("output", help="folder for the flights, quarantine and ledger tables")
     load.add_argument("--files-per-batch", type=int, help="most files to load at a time")
+    load.add_argument("--multi-line", action="store_true", help="let quoted fields hold line breaks")
     load.add_argument("--interval", help="keep watching, with this pause between batches, such as '1 minute'")
 
     score = command("score", _score, "score planned flights with a saved model")

@@ -1,11 +1,32 @@
 """How the streaming jobs read a growing table, keep their progress and are started."""
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from flightlens.sources import files
 from flightlens.sources.reports import OutputFolder
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Jobs started in this block keep their state in RocksDB, off the heap, unless the session names a store."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
+
 
 def file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes at most ``files_per_batch`` new files at a time, or all that are waiting."""
@@ -23,6 +44,20 @@ def progress_folder(output: OutputFolder, name: str) -> OutputFolder:
     return output / "progress" / name
 
 
+def batch_files(progress: OutputFolder, batch_id: int) -> DataFrame:
+    """The ``path`` of each file in a batch of a file stream, from the stream's log. Empty files have no rows to tell."""
+    spark = progress.spark
+
+    def last_log_entry(batch: int) -> int:
+        offsets = files.read_text(spark, progress.path_of(f"offsets/{batch}"))
+        return json.loads(offsets.splitlines()[-1])["logOffset"] if offsets else -1
+
+    first, last = last_log_entry(batch_id - 1) + 1, last_log_entry(batch_id)
+    logs = [progress.path_of(f"sources/0/{{{entry},{entry}.compact}}") for entry in range(first, last + 1)]
+    listed = spark.read.schema("path string, batchId bigint").json(logs)
+    return listed.where(F.col("batchId").between(first, last)).select("path")
+
+
 def start(writer: DataStreamWriter, output: OutputFolder, name: str, interval: str | None) -> StreamingQuery:
     """Start the job from where it last stopped.
 

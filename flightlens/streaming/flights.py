@@ -1,7 +1,8 @@
 """Jobs over a stream of flights, flown or planned.
 
 Flights can be filed months late and must still count, so no watermark is set. The state has one entry per key of
-the result: per reporting group, per airport and day, or per planned flight.
+the result: per reporting group, per airport and day, or per planned flight. The last two grow with time, so
+they are kept on disk and not on the heap.
 """
 
 from functools import partial
@@ -18,7 +19,8 @@ from flightlens.operators.delay_rates import report_dimensions, tally_delays
 from flightlens.operators.enrichment import enrich
 from flightlens.operators.populations import departed_flights, is_modeling, modeling_flights
 from flightlens.sources.reports import OutputFolder
-from flightlens.streaming.control import start, start_appending
+from flightlens.streaming.control import start, start_appending, state_on_disk
+from flightlens.streaming.snapshots import publish_snapshot, read_snapshot
 from flightlens.streaming.upsert import upsert
 
 ENRICHED_TABLE = "enriched_flights"
@@ -26,6 +28,7 @@ DELAY_RATES_TABLE = "delay_rates"
 AIRPORT_DAYS_TABLE = "airport_days"
 SCORES_TABLE = "schedule_scores"
 
+_DELAY_RATES_SCHEMA = "dimension string, group_key string, n bigint, n_delayed bigint, delay_rate double"
 _AIRPORT_DAY = ["airport", "flight_date"]
 _AIRPORT_DAYS_SCHEMA = (
     "airport string, flight_date date, n_rows bigint, n_flights bigint, mean_dep_delay double, pct_gt15 double"
@@ -49,11 +52,13 @@ def start_enriching(
 def start_delay_rates(flights: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamingQuery:
     """Publish the running delay rates by weekday, month, hour, airline and airport after every batch."""
     totals = tally_delays(departed_flights(flights), report_dimensions(flights)).drop("mean_delay")
+    publish = partial(publish_snapshot, table=output / DELAY_RATES_TABLE)
+    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), output, DELAY_RATES_TABLE, interval)
 
-    def publish(current: DataFrame, _batch_id: int) -> None:
-        output.write_table(DELAY_RATES_TABLE, current)
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), output, DELAY_RATES_TABLE, interval)
+def read_delay_rates(output: OutputFolder) -> DataFrame:
+    """The running delay rates as last published."""
+    return read_snapshot(output / DELAY_RATES_TABLE, _DELAY_RATES_SCHEMA)
 
 
 def start_airport_days(flights: DataFrame, output: OutputFolder, interval: str | None = None) -> StreamingQuery:
@@ -62,7 +67,8 @@ def start_airport_days(flights: DataFrame, output: OutputFolder, interval: str |
     year_month = F.year("flight_date") * 100 + F.month("flight_date")
     days = delay_totals(dated, _AIRPORT_DAY).withColumn("year_month", year_month)
     publish = partial(upsert, output=output, name=AIRPORT_DAYS_TABLE, keys=_AIRPORT_DAY, partition="year_month")
-    return start(days.writeStream.outputMode("update").foreachBatch(publish), output, AIRPORT_DAYS_TABLE, interval)
+    with state_on_disk(flights.sparkSession):
+        return start(days.writeStream.outputMode("update").foreachBatch(publish), output, AIRPORT_DAYS_TABLE, interval)
 
 
 def read_airport_days(output: OutputFolder) -> DataFrame:
@@ -75,4 +81,5 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score each planned flight once, however often it is sent, with the classifier saved at ``model_path``."""
     scores = score_plans(schedule, airports, PipelineModel.load(model_path))
-    return start_appending(scores, output, SCORES_TABLE, interval)
+    with state_on_disk(schedule.sparkSession):
+        return start_appending(scores, output, SCORES_TABLE, interval)

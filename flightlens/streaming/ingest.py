@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.operators.populations import is_modeling
-from flightlens.runtime import run_concurrently, scratch_folder
+from flightlens.runtime import Scratch, run_concurrently
 from flightlens.sources import files
 from flightlens.sources.flight_csv import FLIGHTS_TABLE, QUARANTINE_TABLE, Delivery
-from flightlens.sources.lines import number_lines, scan_lines
+from flightlens.sources.lines import file_name_of, join_wrapped_lines, number_lines, scan_lines
 from flightlens.sources.reports import OutputFolder
-from flightlens.streaming.control import file_reader, start
+from flightlens.streaming.control import batch_files, file_reader, progress_folder, start
 
 LEDGER_TABLE = "ledger"
 
@@ -22,11 +22,10 @@ IDS_PER_BATCH = 2**40
 _LEDGER_SCHEMA = "file_name string, n_loaded bigint, n_rejected bigint, n_modeling bigint, mean_delay double"
 
 
-def _ledger(lines: DataFrame, flights: DataFrame, rejected: DataFrame) -> DataFrame:
+def _ledger(delivered: DataFrame, flights: DataFrame, rejected: DataFrame) -> DataFrame:
     modeled_delay = F.when(is_modeling(flights), F.col("departure_delay")).alias("delay")
     events = (
-        lines.where(F.col("line_no") == 1)
-        .select("file_name")
+        delivered.select(file_name_of(F.col("path")).alias("file_name"))
         .unionByName(flights.select("file_name", "flight_id", modeled_delay), allowMissingColumns=True)
         .unionByName(rejected.select("file_name", "reason"), allowMissingColumns=True)
     )
@@ -38,27 +37,36 @@ def _ledger(lines: DataFrame, flights: DataFrame, rejected: DataFrame) -> DataFr
     )
 
 
-def load_batch(scanned: DataFrame, batch_id: int, output: OutputFolder) -> None:
+def load_batch(scanned: DataFrame, batch_id: int, output: OutputFolder, multi_line: bool = False) -> None:
     """Load one batch of whole files. It owns one partition of each table, so a replay rewrites the same rows."""
     spark, partition = scanned.sparkSession, f"batch={batch_id}"
-    with scratch_folder(spark) as staging:
-        lines = number_lines(scanned, staging).withColumn("line_id", F.col("line_id") + batch_id * IDS_PER_BATCH)
-        delivery = Delivery(lines)
+    with Scratch(spark):
+        lines = number_lines(scanned).withColumn("line_id", F.col("line_id") + batch_id * IDS_PER_BATCH)
+        delivery = Delivery(join_wrapped_lines(lines) if multi_line else lines)
         flights, rejected = run_concurrently(
             spark,
             lambda: (output / FLIGHTS_TABLE).write_table(partition, delivery.flights()),
             lambda: (output / QUARANTINE_TABLE).write_table(partition, delivery.rejected()),
         )
-        (output / LEDGER_TABLE).write_table(partition, _ledger(lines, flights, rejected))
+        delivered = batch_files(progress_folder(output, FLIGHTS_TABLE), batch_id)
+        (output / LEDGER_TABLE).write_table(partition, _ledger(delivered, flights, rejected))
 
 
 def start_loading(
-    landing_dir: str, output: OutputFolder, files_per_batch: int | None = None, interval: str | None = None
+    landing_dir: str,
+    output: OutputFolder,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+    multi_line: bool = False,
 ) -> StreamingQuery:
-    """Load each file in ``landing_dir`` exactly once into the ``flights``, ``quarantine`` and ``ledger`` tables."""
+    """Load each file in ``landing_dir`` exactly once into the ``flights``, ``quarantine`` and ``ledger`` tables.
+
+    Every line is a record, unless ``multi_line`` lets quoted fields run on.
+    """
     files.require(output.spark, landing_dir, "landing folder")
     scanned = scan_lines(file_reader(output.spark, files_per_batch), landing_dir)
-    return start(scanned.writeStream.foreachBatch(partial(load_batch, output=output)), output, FLIGHTS_TABLE, interval)
+    load = partial(load_batch, output=output, multi_line=multi_line)
+    return start(scanned.writeStream.foreachBatch(load), output, FLIGHTS_TABLE, interval)
 
 
 def read_loaded_flights(output: OutputFolder) -> DataFrame:

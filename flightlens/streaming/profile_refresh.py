@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flightlens.operators.delay_profiles import by_airport, delay_frequencies, profile_frequencies
 from flightlens.operators.populations import modeling_flights
+from flightlens.runtime import Scratch
 from flightlens.sources import files
 from flightlens.sources.reports import OutputFolder, empty_table
 
@@ -44,7 +45,8 @@ def apply_load(flights: DataFrame, load_id: int, output: OutputFolder) -> None:
             .agg(F.sum("n").alias("n"), F.sum("n_flights").alias("n_flights"))
         )
     state = states.write_table(f"{_PREFIX}{load_id}", frequencies)
-    (output / PROFILE_TABLE).write_table(f"{_PREFIX}{load_id}", profile_frequencies(state, ["airport"]))
+    with Scratch(output.spark):
+        (output / PROFILE_TABLE).write_table(f"{_PREFIX}{load_id}", profile_frequencies(state, ["airport"]))
 
 
 def read_profile_history(output: OutputFolder) -> DataFrame:

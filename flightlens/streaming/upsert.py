@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.runtime import scratch_folder, store
+from flightlens.runtime import Scratch, store
 from flightlens.sources import files
 from flightlens.sources.reports import OutputFolder
 from flightlens.streaming.control import progress_folder
@@ -32,9 +32,9 @@ def upsert(
     spark, table_path = changes.sparkSession, output.path_of(name)
     pending = progress_folder(output, name) / "pending"
     saved_batch_id = int(files.read_text(spark, pending.path_of("batch_id")) or -1)
-    with scratch_folder(spark) as scratch:
+    with Scratch(spark):
         # A stateful query commits its state only if the batch is read, so this happens on a replay too.
-        changes = store(changes, scratch)
+        changes = store(changes)
         if batch_id < saved_batch_id:
             return
         if batch_id > saved_batch_id:

@@ -15,9 +15,10 @@ from flightlens.plans.inputs import read_departed, read_enriched, read_modeling
 from flightlens.sources.flight_csv import FLIGHTS_TABLE, QUARANTINE_TABLE
 from flightlens.sources.tables import read_master, read_table
 from flightlens.streaming import flights, ingest, profile_refresh
-from flightlens.streaming.control import progress_folder, watch_table
+from flightlens.streaming.control import STATE_STORE_SETTING, batch_files, progress_folder, start, watch_table
+from flightlens.streaming.snapshots import N_SNAPSHOTS, publish_snapshot, read_snapshot
 from flightlens.streaming.upsert import upsert
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, shared_tables
 from tests.rows import flight_table, table, tuples
 
 
@@ -63,7 +64,19 @@ def test_running_delay_rates_count_every_flight_once(spark, odd_dir, landing, ou
     run_with_a_crash(spark, f"{odd_dir}/flights.parquet", landing, output, flights.DELAY_RATES_TABLE, start)
     departed = read_departed(spark, odd_dir)
     expected = tally_delays(departed, report_dimensions(departed)).drop("mean_delay")
-    assert_same_rows(output.read_table(flights.DELAY_RATES_TABLE), expected)
+    assert_same_rows(flights.read_delay_rates(output), expected)
+
+
+def test_a_snapshot_stays_readable_while_later_ones_are_written_or_fail(spark, output):
+    assert read_snapshot(output, "id bigint").isEmpty()
+    for batch_id in range(N_SNAPSHOTS + 1):
+        opened = read_snapshot(output, "id bigint")
+        publish_snapshot(spark.range(batch_id + 1, numPartitions=1), batch_id, output)
+        assert opened.count() == batch_id
+    with pytest.raises(Exception, match="stopped midway"):
+        publish_snapshot(spark.range(1).selectExpr("bigint(raise_error('stopped midway')) AS id"), 99, output)
+    assert read_snapshot(output, "id bigint").count() == N_SNAPSHOTS + 1
+    assert len(list(Path(output.path).iterdir())) == N_SNAPSHOTS
 
 
 def test_late_flights_update_their_own_airport_day(spark, odd_dir, landing, output):
@@ -90,6 +103,8 @@ def test_resent_plans_are_scored_once_and_as_in_batch(spark, odd_dir, landing, o
     run_with_a_crash(spark, f"{odd_dir}/flight_schedule.parquet", landing, output, flights.SCORES_TABLE, start)
     in_batch = score_plans(read_table(spark, odd_dir, "flight_schedule"), airports, output.read_model("model"))
     assert_same_rows(output.read_table(flights.SCORES_TABLE), in_batch)
+    assert "RocksDB" in Path(progress_folder(output, flights.SCORES_TABLE).path_of("offsets/1")).read_text()
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
 def test_an_upsert_survives_replays_and_a_half_finished_swap(spark, output):
@@ -125,6 +140,31 @@ def test_each_delivered_file_is_loaded_once(landing, output):
     assert output.read_table(QUARANTINE_TABLE).count() == 2
 
 
+def test_the_loader_lists_empty_files_joins_wrapped_lines_and_leaves_nothing_behind(spark, landing, output):
+    (landing / "empty +1.csv").touch()
+    (landing / "wrapped.csv").write_text('NOTE,CANCELLED,DEPARTURE_DELAY\n"two\nlines",0,7\n')
+    before = shared_tables(spark)
+    ingest.start_loading(str(landing), output, files_per_batch=1, multi_line=True).awaitTermination()
+    ledger = sorted((Path(name).stem, *figures) for name, *figures in ingest.read_ledger(output).collect())
+    assert ledger == [("empty +1", 0, 0, 0, None), ("wrapped", 1, 0, 1, 7)]
+    assert tuples(ingest.read_loaded_flights(output), "note") == [("two\nlines",)]
+    assert shared_tables(spark) == before
+
+
+def test_each_file_is_listed_for_one_batch_also_when_the_log_is_compacted(spark, landing, output):
+    session, listed = spark.newSession(), []
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    for name in "abc":
+        pq.write_table(flight_table({}), landing / name)
+
+    def note_files(_, batch_id):
+        listed.append([Path(row.path).name for row in batch_files(progress_folder(output, "job"), batch_id).collect()])
+
+    writer = watch_table(session, str(landing), files_per_batch=1).writeStream.foreachBatch(note_files)
+    start(writer, output, "job", None).awaitTermination()
+    assert sorted(listed) == [["a"], ["b"], ["c"]]
+
+
 def test_the_refreshed_profile_equals_one_made_from_all_flights(spark, odd_dir, output):
     assert profile_refresh.read_profile_history(output).isEmpty()
     first, second = read_table(spark, odd_dir, "flights").randomSplit([1.0, 1.0], seed=1)
