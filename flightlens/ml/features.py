@@ -22,7 +22,7 @@ from flightlens.functions.delays import clipped_delay, delay_label
 from flightlens.functions.values import all_present
 from flightlens.ml.one_hot import CappedOneHot, slot_names
 from flightlens.ml.stages import DerivedColumns, MedianImputer, RareCodePooler, Standardizer, scaled_names
-from flightlens.ml.vectors import FEATURES, FeatureVector
+from flightlens.ml.vectors import FeatureVector
 from flightlens.operators.populations import has_predictors, modeling_flights
 from flightlens.runtime import map_concurrently
 
@@ -65,9 +65,9 @@ def fit_encoding(training_rows: DataFrame) -> PipelineModel:
     return PipelineModel(map_concurrently(training_rows.sparkSession, lambda each: each.fit(training_rows), learners))
 
 
-def vectorizer(column: str = FEATURES) -> FeatureVector:
+def vectorizer() -> FeatureVector:
     """The stage that puts the encoded columns into the vector that a Spark ML learner reads."""
-    return FeatureVector(inputCols=list(ENCODED), outputCol=column)
+    return FeatureVector(inputCols=list(ENCODED))
 
 
 def with_vector_parts(prepared: DataFrame, encoding: PipelineModel) -> DataFrame:

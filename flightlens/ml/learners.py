@@ -1,8 +1,8 @@
 """The models that the study compares, in the order that breaks ties.
 
 A learner is any ``pyspark.ml`` estimator that writes ``score``. Its ``featuresCol`` names the form of input that it
-gets: ``features``, ``paired_features`` or ``packed_features``. Classifiers learn ``label`` and may weigh rows by
-``row_weight`` or ``boost_weight``; regressors learn ``target``.
+gets: ``features`` or ``packed_features``. Classifiers learn ``label`` and may weigh rows by ``row_weight`` or
+``boost_weight``; regressors learn ``target``. No setting depends on the size of the table.
 """
 
 from pyspark.ml import Estimator
@@ -11,37 +11,32 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from flightlens.columns import SEED
 from flightlens.ml.logistic import RidgeLogistic
-from flightlens.ml.vectors import PAIRED_FEATURES
 
 # Spark's squared error and log loss have twice the usual gradient, so a learning rate is a step size of half of it.
+# It applies from the second tree on: Spark gives the first tree weight 1 instead of starting from a constant.
 STEP_PER_LEARNING_RATE = 0.5
 
-# A forest is shipped whole to every task, so its size must not follow the data. This limit has no effect up to
-# 250,000 training rows; beyond that, all rows are still used and leaves grow from 50 rows instead of multiplying.
-MAX_LEAVES_PER_TREE = 10_000
-
 FOREST = {
     "numTrees": 200,
     "maxDepth": 20,
     "minInstancesPerNode": 50,
-    "minWeightFractionPerNode": 1 / MAX_LEAVES_PER_TREE,
     # Caching each row's node spares every pass a walk down 200 deep trees, which would be most of its work.
     "cacheNodeIds": True,
 }
 SHALLOW_BOOSTING = {
-    "featuresCol": PAIRED_FEATURES,
     "maxIter": 100,
     "maxDepth": 3,
     "stepSize": 0.1 * STEP_PER_LEARNING_RATE,
 }
 DEEP_BOOSTING = {
-    "featuresCol": PAIRED_FEATURES,
     "maxDepth": 8,
     "stepSize": 0.05 * STEP_PER_LEARNING_RATE,
     "subsamplingRate": 0.8,
     "featureSubsetStrategy": "0.8",
     "checkpointInterval": 5,
 }
+DEEP_CLASSIFIER = DEEP_BOOSTING | {"maxIter": 300}
+DEEP_REGRESSOR = DEEP_BOOSTING | {"maxIter": 400}
 
 
 def score_only(classifier: ProbabilisticClassifier) -> ProbabilisticClassifier:
@@ -51,22 +46,21 @@ def score_only(classifier: ProbabilisticClassifier) -> ProbabilisticClassifier:
 
 def classifiers(seed: int = SEED) -> dict[str, Estimator]:
     """Learners of whether a flight leaves over 15 minutes late, by name."""
-    # This forest keeps the plain vector: the features that it tries per split are counted from its width.
     forest = RandomForestClassifier(featureSubsetStrategy="sqrt", weightCol="row_weight", seed=seed, **FOREST)
     return {
         "logistic_regression": RidgeLogistic(maxIter=400),
         "random_forest": score_only(forest),
         "gradient_boosting": score_only(GBTClassifier(weightCol="row_weight", seed=seed, **SHALLOW_BOOSTING)),
-        "deep_boosting": score_only(GBTClassifier(maxIter=300, weightCol="boost_weight", seed=seed, **DEEP_BOOSTING)),
+        "deep_boosting": score_only(GBTClassifier(weightCol="boost_weight", seed=seed, **DEEP_CLASSIFIER)),
     }
 
 
 def regressors(seed: int = SEED) -> dict[str, Estimator]:
     """Learners of the clipped delay in minutes, by name."""
     common = {"seed": seed, "labelCol": "target", "predictionCol": "score"}
-    forest = RandomForestRegressor(featuresCol=PAIRED_FEATURES, featureSubsetStrategy="all", **FOREST, **common)
+    forest = RandomForestRegressor(featureSubsetStrategy="all", **FOREST, **common)
     return {
         "random_forest": forest,
         "gradient_boosting": GBTRegressor(**SHALLOW_BOOSTING, **common),
-        "deep_boosting": GBTRegressor(maxIter=400, **DEEP_BOOSTING, **common),
+        "deep_boosting": GBTRegressor(**DEEP_REGRESSOR, **common),
     }

@@ -5,11 +5,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.ml.features import ENCODED, feature_rows, fit_encoding, fit_preparation, vectorizer
+from flightlens.ml.fit_queue import FitQueue
+from flightlens.ml.forests import groves, is_forest, join_groves
 from flightlens.ml.logistic import PACKED_FEATURES, packed_features
 from flightlens.ml.scoring import DelayCall
 from flightlens.ml.vectors import FEATURES
@@ -17,13 +19,19 @@ from flightlens.ml.weights import class_sizes, with_weights
 from flightlens.operators.enrichment import enrich
 from flightlens.operators.ranking_metrics import ranking_scores
 from flightlens.operators.sampling import N_FOLDS
-from flightlens.runtime import checkpoint, map_concurrently, run_concurrently, spread, store
+from flightlens.runtime import Scratch, checkpoint, map_concurrently, run_concurrently, spread, store, without_leftovers
 
 # A tree learner holds up to a kilobyte per row, and starts a job for every level of every tree. Partitions are
 # kept small enough for the first and, on small tables, large enough to be worth the second.
 MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 250_000
+SMALL_TABLE_PARTITIONS = 8
+# Between two levels a fit leaves its cores idle, so this many tasks may be in progress for each core.
+TASKS_PER_CORE = 2
 
+# Neighbours in this order tend to fall into the same node of a tree, whose histogram is then still in the cache.
+_TRAINING_ORDER = ("dep_hour", "airline", "month", "origin_airport", "flight_id")
+_FITS = FitQueue()
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -45,16 +53,20 @@ class FeatureSet:
         return PipelineModel([*self.preparation.stages, *model.stages])
 
 
-def _partition_for_training(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Partitions of a size that suits iterative fits, in an order that makes seeded fits repeatable."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(math.ceil(n_rows / MAX_ROWS_PER_TASK), min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
-    return rows.repartition(n_partitions, "flight_id").sortWithinPartitions("flight_id")
+def _n_partitions(learner: Estimator, n_rows: int) -> int:
+    """Spark seeds its draws per partition, so their number must follow from the rows alone, never from the cores."""
+    fewest = math.ceil(n_rows / MAX_ROWS_PER_TASK)
+    return fewest if is_forest(learner) else max(fewest, min(SMALL_TABLE_PARTITIONS, n_rows // MIN_ROWS_PER_TASK))
 
 
-def _fits_at_once(spark: SparkSession, n_rows: int) -> int:
-    """Small fits wait mostly on scheduling and overlap well. Large ones would only compete for cache memory."""
-    return max(1, spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // (2 * max(n_rows, 1)))
+def _share_of_cluster(spark: SparkSession, n_tasks: float) -> float:
+    return n_tasks / (TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def _n_levels(learner: Estimator) -> int:
+    """The tree levels that a fit grows, as a measure of its length."""
+    sizes = (learner.getOrDefault(name) for name in ("numTrees", "maxIter", "maxDepth") if learner.hasParam(name))
+    return math.prod(sizes)
 
 
 def _vector_column(learner: Estimator) -> str:
@@ -62,30 +74,47 @@ def _vector_column(learner: Estimator) -> str:
 
 
 def fit_models(rows: DataFrame, learners: Mapping[str, Estimator], output: Transformer) -> dict[str, PipelineModel]:
-    """Fit scaling, encoding and class weights on ``rows`` once, and every learner on the input that they give."""
+    """Fit scaling, encoding and class weights on ``rows`` once, and every learner on the input that they give.
+
+    The same rows and seeds give the same models on any number of cores. The encoded input is removed afterwards.
+    """
     spark = rows.sparkSession
     sizes, encoding = run_concurrently(spark, lambda: class_sizes(rows), lambda: fit_encoding(rows))
     n_rows = sum(sizes.values())
     if n_rows == 0:
         raise ValueError("There are no training flights to learn from.")
 
-    def stored_input(vector: str) -> DataFrame:
+    def input_form(learner: Estimator) -> tuple[str, int]:
+        return _vector_column(learner), _n_partitions(learner, n_rows)
+
+    def stored_input(form: tuple[str, int]) -> DataFrame:
+        vector, n_partitions = form
         if vector == PACKED_FEATURES:
             encoded = encoding.transform(rows)
             return store(encoded.select(packed_features(encoded, ENCODED), "label"))
-        encoded = vectorizer(vector).transform(encoding.transform(_partition_for_training(rows, n_rows)))
-        return checkpoint(encoded.select(vector, F.col("label").alias("label", metadata=_TWO_CLASSES), "target"))
-
-    vectors = set(map(_vector_column, learners.values()))
-    inputs = dict(zip(vectors, map_concurrently(spark, stored_input, vectors)))
-
-    def fit(learner: Estimator) -> PipelineModel:
-        vector = _vector_column(learner)
-        model = learner.fit(with_weights(inputs[vector], sizes))
-        assembly = [] if vector == PACKED_FEATURES else [vectorizer(vector)]
+        ordered = rows.repartition(n_partitions, "flight_id").sortWithinPartitions(*_TRAINING_ORDER)
+        encoded = vectorizer().transform(encoding.transform(ordered))
+        return checkpoint(encoded.select(FEATURES, F.col("label").alias("label", metadata=_TWO_CLASSES), "target"))
+
+    def fit_in_turn(learner: Estimator) -> Model:
+        with _FITS.turn(_share_of_cluster(spark, _n_partitions(learner, n_rows)), _n_levels(learner) * n_rows):
+            return learner.fit(with_weights(inputs[input_form(learner)], sizes))
+
+    def fit(name: str) -> PipelineModel:
+        learner = learners[name]
+        if is_forest(learner):
+            model = join_groves(spark, learner, map_concurrently(spark, fit_in_turn, groves(learner)))
+        else:
+            model = fit_in_turn(learner)
+        assembly = [] if _vector_column(learner) == PACKED_FEATURES else [vectorizer()]
         return PipelineModel([*encoding.stages, *assembly, model, output])
 
-    return dict(zip(learners, map_concurrently(spark, fit, learners.values(), _fits_at_once(spark, n_rows))))
+    forms = set(map(input_form, learners.values()))
+    longest_first = sorted(learners, key=lambda name: -_n_levels(learners[name]))
+    with Scratch(spark):
+        inputs = dict(zip(forms, map_concurrently(spark, stored_input, forms)))
+        models = dict(zip(longest_first, map_concurrently(spark, fit, longest_first)))
+    return {name: models[name] for name in learners}
 
 
 def predict_with_each(models: Mapping[str, PipelineModel], rows: DataFrame, *columns: str) -> DataFrame:
@@ -108,10 +137,14 @@ def cross_validate(rows: DataFrame, learners: Mapping[str, Estimator], n_folds:
         predictions = predict_with_each(models, rows.where(F.col("fold") == fold), "label", "probability")
         return predictions.withColumn("fold", F.lit(fold))
 
-    at_once = _fits_at_once(rows.sparkSession, rows.count())
-    held_out = reduce(DataFrame.union, map_concurrently(rows.sparkSession, predict_fold, range(n_folds), at_once))
-    folds_of_model = Window.partitionBy("model")
-    return ranking_scores(held_out, ["model", "fold"]).select(
+    def score_folds() -> DataFrame:
+        # Each fold in progress holds an encoded copy of its rows, so folds that fill the cluster go one by one.
+        at_once = n_folds if _share_of_cluster(spark, rows.count() / MAX_ROWS_PER_TASK) < 1 else 1
+        held_out = reduce(DataFrame.union, map_concurrently(spark, predict_fold, range(n_folds), at_once))
+        return ranking_scores(held_out, ["model", "fold"])
+
+    spark, folds_of_model = rows.sparkSession, Window.partitionBy("model")
+    return without_leftovers(spark, score_folds).select(
         "model",
         "fold",
         (F.col("n_positive") + F.col("n_negative")).alias("n_held"),

@@ -1,16 +1,12 @@
 """Encoded columns as the vector that Spark ML learners read: first the numbers, then each slot column's indicators.
 
-Spark's trees keep and visit every position of every row, set or not, and nine in ten positions are indicators. Two
-indicators of one column are never both 1, so in ``paired_features`` they share a position: 1 for the first, -1 for
-the second, else 0. Its two thresholds are exactly the splits that the two indicators offer, at about half the
-memory. Spark takes thresholds from about 10,000 rows, so a category much rarer than that gets no split.
+The indicators are marked as categorical. Trees therefore try every one of them, however rare, whereas the thresholds
+of numbers come from a sample.
 """
 
-import math
-
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
-from pyspark.ml.param.shared import HasInputCols, HasOutputCol
+from pyspark.ml import Transformer
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +15,6 @@ from flightlens.ml.one_hot import slot_count
 from flightlens.ml.stages import SavedStage
 
 FEATURES = "features"
-PAIRED_FEATURES = "paired_features"
 
 
 def _nominal(index: Column, name: str, n_values: int) -> Column:
@@ -27,7 +22,7 @@ def _nominal(index: Column, name: str, n_values: int) -> Column:
     return index.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_values}})
 
 
-def _with_plain_blocks(rows: DataFrame, widths: dict[str, int]) -> DataFrame:
+def _with_blocks(rows: DataFrame, widths: dict[str, int]) -> DataFrame:
     # A row without a slot takes one extra index, which the encoder drops.
     indexes = [_nominal(F.coalesce(name, F.lit(width)), f"{name}_index", width + 1) for name, width in widths.items()]
     inputs, outputs = ([f"{name}_{suffix}" for name in widths] for suffix in ("index", "block"))
@@ -35,22 +30,12 @@ def _with_plain_blocks(rows: DataFrame, widths: dict[str, int]) -> DataFrame:
     return OneHotEncoder(inputCols=inputs, outputCols=outputs, dropLast=True).fit(indexed).transform(indexed)
 
 
-def _with_paired_blocks(rows: DataFrame, widths: dict[str, int]) -> DataFrame:
-    factors, products = [], []
-    for name, width in widths.items():
-        pair, sign = (F.coalesce(part, F.lit(0)) for part in (F.shiftright(name, 1), 1 - F.col(name) % 2 * 2))
-        factors += [_nominal(pair, f"{name}_pair", max(math.ceil(width / 2), 2)), sign.alias(f"{name}_sign")]
-        products.append(Interaction(inputCols=[f"{name}_pair", f"{name}_sign"], outputCol=f"{name}_block"))
-    return PipelineModel(products).transform(rows.select("*", *factors))
-
-
-class FeatureVector(SavedStage, Transformer, HasInputCols, HasOutputCol):
-    """Adds the output column, which is ``paired_features`` for the narrow form and anything else for the plain one."""
+class FeatureVector(SavedStage, Transformer, HasInputCols):
+    """Adds the vector ``features``."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        inputs, output = self.getInputCols(), self.getOutputCol()
+        inputs = self.getInputCols()
         widths = {name: width for name in inputs if (width := slot_count(dataset, name))}
-        with_blocks = _with_paired_blocks if output == PAIRED_FEATURES else _with_plain_blocks
         parts = [f"{name}_block" if name in widths else name for name in inputs]
-        assembler = VectorAssembler(inputCols=parts, outputCol=output, handleInvalid="keep")
-        return assembler.transform(with_blocks(dataset, widths)).select(*map(named, dataset.columns), output)
+        assembler = VectorAssembler(inputCols=parts, outputCol=FEATURES, handleInvalid="keep")
+        return assembler.transform(_with_blocks(dataset, widths)).select(*map(named, dataset.columns), FEATURES)

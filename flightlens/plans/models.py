@@ -1,5 +1,7 @@
 """Jobs that train, compare, save and apply the delay models."""
 
+from collections.abc import Callable
+
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,7 @@ from flightlens.ml.scoring import DelayCall, DelayEstimate, score_plans
 from flightlens.ml.self_training import self_train
 from flightlens.ml.training import FeatureSet, cross_validate, fit_models
 from flightlens.operators.sampling import assign_folds, hide_labels, is_train, split_rows
+from flightlens.runtime import Scratch, without_leftovers
 from flightlens.sources.reports import OutputFolder
 from flightlens.sources.tables import read_master, read_table
 from flightlens.study import supervised
@@ -42,6 +45,10 @@ def _regress(spark: SparkSession, data_dir: str, output_dir: str | None, name: s
     return model.transform(rows).select("flight_id", "target", "split", "prediction")
 
 
+def _suite(spark: SparkSession, data_dir: str, output_dir: str | None, stage: Callable[..., DataFrame]) -> DataFrame:
+    return without_leftovers(spark, lambda: stage(_features(spark, data_dir), OutputFolder.at(spark, output_dir)))
+
+
 def classify_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every flight's chance of a delay according to a class-balanced logistic regression."""
     return _classify(spark, data_dir, output_dir, LOGISTIC)
@@ -98,17 +105,17 @@ def self_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate, train, score and save the four classifiers, and mark the best."""
-    return supervised.compare_classifiers(_features(spark, data_dir), OutputFolder.at(spark, output_dir))
+    return _suite(spark, data_dir, output_dir, supervised.compare_classifiers)
 
 
 def regression_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, score and save the three regressors, and mark the best."""
-    return supervised.compare_regressors(_features(spark, data_dir), OutputFolder.at(spark, output_dir))
+    return _suite(spark, data_dir, output_dir, supervised.compare_regressors)
 
 
 def semi_supervised_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hide most training labels, self-train a logistic classifier and score it on held-out flights."""
-    return supervised.self_train_classifier(_features(spark, data_dir), OutputFolder.at(spark, output_dir))
+    return _suite(spark, data_dir, output_dir, supervised.self_train_classifier)
 
 
 def delay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +123,10 @@ def delay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic_factors(spark, _fit(_features(spark, data_dir).rows, classifiers()[LOGISTIC], DelayCall()))
 
 
-def _save_final_model(features: FeatureSet, learner: Estimator, output: Transformer, folder: OutputFolder) -> str:
-    folder.write_model(MODEL_NAME, features.deployable(_fit(features.rows, learner, output)))
+def _save_final_model(data_dir: str, learner: Estimator, output: Transformer, folder: OutputFolder) -> str:
+    with Scratch(folder.spark):
+        features = _features(folder.spark, data_dir)
+        folder.write_model(MODEL_NAME, features.deployable(_fit(features.rows, learner, output)))
     return folder.path_of(MODEL_NAME)
 
 
@@ -128,7 +137,7 @@ def _apply_saved_model(data_dir: str, folder: OutputFolder) -> DataFrame:
 
 def save_schedule_model(spark: SparkSession, data_dir: str, folder: OutputFolder) -> str:
     """Fit the logistic classifier on all past flights, save it with its preparation, and return its path."""
-    return _save_final_model(_features(spark, data_dir), classifiers()[LOGISTIC], DelayCall(), folder)
+    return _save_final_model(data_dir, classifiers()[LOGISTIC], DelayCall(), folder)
 
 
 def score_schedule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -141,5 +150,5 @@ def score_schedule(spark: SparkSession, data_dir: str, output_dir: str | None =
 def estimate_schedule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the shallow boosted regressor, reload it, and save each planned flight's expected delay."""
     folder = OutputFolder.at(spark, output_dir)
-    _save_final_model(_features(spark, data_dir), regressors()["gradient_boosting"], DelayEstimate(), folder)
+    _save_final_model(data_dir, regressors()["gradient_boosting"], DelayEstimate(), folder)
     return _apply_saved_model(data_dir, folder)

@@ -127,6 +127,12 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return table if path else _hand_to(_innermost_scratch.get(), table, folder)
 
 
+def without_leftovers(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``compute`` as a checkpoint, with every other table that it made removed."""
+    with Scratch(spark) as scratch:
+        return scratch.keep(checkpoint(compute()))
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure the lookup side of a join and mark it for broadcast only if it fits in ``max_bytes``.
 

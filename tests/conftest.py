@@ -5,6 +5,7 @@ import os
 import pytest
 from hypothesis import settings
 
+from flightlens.ml import learners
 from flightlens.session import session_builder
 from flightlens.sources.reports import OutputFolder
 from tests.odd_tables import write_odd_tables
@@ -32,16 +33,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_dir(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """About 3,000 flights."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """About 30,000 flights: enough for models to find the signal."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +64,15 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Let every model job grow a handful of trees. Tests marked ``full_size`` run them at their real sizes."""
+    monkeypatch.setitem(learners.FOREST, "numTrees", 10)
+    monkeypatch.setitem(learners.SHALLOW_BOOSTING, "maxIter", 3)
+    monkeypatch.setitem(learners.DEEP_CLASSIFIER, "maxIter", 2)
+    monkeypatch.setitem(learners.DEEP_REGRESSOR, "maxIter", 2)
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return OutputFolder(spark, str(tmp_path / "output"))

@@ -1,29 +1,34 @@
 """The delay models: exact where there is an optimum to compare with, and by held-out accuracy where there is not."""
 
 import math
+import threading
+import time
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from flightlens.columns import CATEGORICAL_PREDICTORS, NUMERIC_PREDICTORS, UNLABELED
 from flightlens.ml.features import ENCODED, fit_encoding, vectorizer
-from flightlens.ml.learners import MAX_LEAVES_PER_TREE, classifiers, regressors
+from flightlens.ml.fit_queue import FitQueue
+from flightlens.ml.forests import TREES_PER_GROVE
+from flightlens.ml.learners import classifiers, regressors
 from flightlens.ml.logistic import RidgeLogistic, packed_features
 from flightlens.ml.scoring import DelayCall, DelayEstimate
 from flightlens.ml.self_training import self_train
-from flightlens.ml.training import FeatureSet, fit_models
-from flightlens.ml.vectors import FEATURES, PAIRED_FEATURES
+from flightlens.ml.training import FeatureSet, cross_validate, fit_models
 from flightlens.ml.weights import class_sizes, with_weights
-from flightlens.operators.sampling import hide_labels, is_train, split_rows
+from flightlens.operators.sampling import assign_folds, hide_labels, is_train, split_rows
 from flightlens.plans import features, models, splits
 from flightlens.runtime import store
 from flightlens.sources.tables import read_master, read_table
 from tests import brute_force
+from tests.comparing import shared_tables
 from tests.rows import flight_table, flights
 
 
@@ -162,23 +167,111 @@ def test_a_boosting_step_removes_the_learning_rates_share_of_the_residual(spark,
     assert learner.fit(rows).transform(rows).first().score == pytest.approx(5 - learning_rate * 5)
 
 
-def test_a_tree_fits_the_same_on_paired_and_on_plain_indicators(feature_rows):
-    learners = {
-        column: DecisionTreeRegressor(featuresCol=column, labelCol="target", predictionCol="score", maxDepth=7, seed=1)
-        for column in (FEATURES, PAIRED_FEATURES)
-    }
-    fitted = fit_models(feature_rows, learners, DelayEstimate()).values()
-    plain, paired = (by_flight(model.transform(feature_rows).select("flight_id", "prediction")) for model in fitted)
-    assert plain["prediction"].nunique() > 20
-    np.testing.assert_allclose(paired["prediction"], plain["prediction"], atol=1e-9)
+FOREST = {"numTrees": 200, "maxDepth": 20, "minInstancesPerNode": 50, "bootstrap": True, "subsamplingRate": 1.0}
+SHALLOW = {"maxIter": 100, "maxDepth": 3, "subsamplingRate": 1.0, "featureSubsetStrategy": "all"}
+DEEP = {"maxDepth": 8, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}
 
 
-@pytest.mark.full_size
-def test_a_forests_trees_stop_growing_with_the_data(spark):
-    forest = regressors()["random_forest"].setNumTrees(1)
-    rows = spark.range(1_500_000).select(array_to_vector(F.array(*map(F.rand, range(10, 50, 10)))).alias("x"))
-    rows = rows.select("x", sum(vector_to_array("x")[axis] for axis in range(4))).toDF(PAIRED_FEATURES, "target")
-    assert MAX_LEAVES_PER_TREE < forest.fit(rows).totalNumNodes < 2 * MAX_LEAVES_PER_TREE
+@pytest.mark.parametrize(
+    ("learners", "name", "settings"),
+    [
+        (classifiers, "random_forest", FOREST | {"featureSubsetStrategy": "sqrt", "weightCol": "row_weight"}),
+        (classifiers, "gradient_boosting", SHALLOW | {"weightCol": "row_weight"}),
+        (classifiers, "deep_boosting", DEEP | {"maxIter": 300, "weightCol": "boost_weight"}),
+        (regressors, "random_forest", FOREST | {"featureSubsetStrategy": "all"}),
+        (regressors, "gradient_boosting", SHALLOW | {"lossType": "squared"}),
+        (regressors, "deep_boosting", DEEP | {"maxIter": 400, "lossType": "squared"}),
+    ],
+)
+def test_each_tree_learner_has_its_stated_size_and_no_other_stopping_rule(spark, learners, name, settings):
+    unlimited = {"minInstancesPerNode": 1, "minWeightFractionPerNode": 0.0, "minInfoGain": 0.0}
+    expected = {"featuresCol": "features", "seed": 42} | unlimited | settings
+    assert {setting: learners()[name].getOrDefault(setting) for setting in expected} == expected
+
+
+def test_a_tree_learns_categories_of_five_rows_among_two_hundred_thousand(spark, feature_rows):
+    rarity = F.when(F.col("id") < 30, F.col("id") % 6 + 1).otherwise(0)
+    varied = {"flight_id": F.col("id"), "airline": rarity.cast("string"), "target": 30.0 * rarity}
+    typical = {name: F.lit(value) for name, value in feature_rows.first().asDict().items()}
+    rows = spark.range(200_000).withColumns(typical | varied)
+    tree = regressors()["gradient_boosting"].setParams(maxIter=1, maxDepth=6)
+    model = fit_models(rows, {"tree": tree}, DelayEstimate())["tree"]
+    estimates = model.transform(rows.where("id < 31")).select("target", "prediction").distinct().collect()
+    assert sorted(estimates) == [(target, pytest.approx(target)) for target in range(0, 181, 30)]
+
+
+def test_a_seeded_fit_is_the_same_on_any_number_of_cores(spark, medium_dir, monkeypatch):
+    rows = FeatureSet.of(read_table(spark, medium_dir, "flights"), read_master(spark, medium_dir)).rows
+
+    def predictions(cores: int) -> pd.Series:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        learners = {"deep": regressors()["deep_boosting"].setParams(maxIter=2, maxDepth=4)}
+        model = fit_models(rows.repartition(cores), learners, DelayEstimate())["deep"]
+        return by_flight(model.transform(rows).select("flight_id", "prediction"))["prediction"]
+
+    np.testing.assert_allclose(predictions(2), predictions(16), atol=1e-9)
+
+
+def test_a_forest_grown_in_groves_is_the_mean_of_as_many_different_trees(feature_rows, output):
+    learners = {"forest": regressors()["random_forest"].setParams(numTrees=TREES_PER_GROVE + 3, maxDepth=2)}
+    model = fit_models(feature_rows, learners, DelayEstimate())["forest"]
+    output.write_model("forest", PipelineModel([model.stages[-2]]))
+    (forest,), flight = output.read_model("forest").stages, model.transform(feature_rows).first()
+    estimates = {tree.predict(flight.features) for tree in forest.trees}
+    assert len(estimates) == forest.getNumTrees == TREES_PER_GROVE + 3
+    assert flight.prediction == pytest.approx(sum(estimates) / len(estimates))
+
+
+def test_fits_wait_for_room_and_the_longest_goes_first():
+    queue, started = FitQueue(), []
+
+    def fit(length: int) -> None:
+        with queue.turn(0.6, length):
+            started.append(length)
+
+    threads = [threading.Thread(target=fit, args=[length]) for length in (1, 3, 2)]
+    with queue.turn(5, 0):
+        for thread in threads:
+            thread.start()
+        time.sleep(1)
+        assert not started
+    for thread in threads:
+        thread.join()
+    assert started == [3, 2, 1]
+
+
+def test_stored_tables_grow_with_neither_iterations_nor_folds(spark, feature_rows, monkeypatch):
+    training = store(assign_folds(hide_labels(split_rows(feature_rows, "label"))).where(is_train()))
+    before, held, refit = shared_tables(spark), [], RidgeLogistic.refit
+
+    def noting_bytes(*arguments):
+        held.append(sum(file.stat().st_size for table in shared_tables(spark) - before for file in table.iterdir()))
+        return refit(*arguments)
+
+    monkeypatch.setattr(RidgeLogistic, "refit", noting_bytes)
+    self_train(training, max_iterations=7)
+    assert len(held) == 8 and max(held) < 2.5 * held[0] and len(shared_tables(spark) - before) == 1
+    cross_validate(training, {models.LOGISTIC: classifiers()[models.LOGISTIC]})
+    assert len(shared_tables(spark) - before) == 2
+
+
+@pytest.mark.usefixtures("few_trees")
+@pytest.mark.parametrize("job", [models.classify_random_forest, models.classify_boosted, models.classify_boosted_deep])
+def test_each_tree_classifier_scores_every_flight_and_is_saved(spark, small_dir, feature_rows, output, job):
+    scored = by_flight(job(spark, small_dir, output.path))
+    assert list(scored) == ["flight_id", "label", "split", "probability", "prediction"]
+    assert len(scored) == feature_rows.count() and output.has(models.MODEL_NAME)
+    assert brute_force.roc_auc(scored["label"], scored["probability"]) > 0.65
+    assert scored["prediction"].tolist() == (scored["probability"] >= 0.5).tolist()
+
+
+@pytest.mark.usefixtures("few_trees")
+@pytest.mark.parametrize("job", [models.regress_random_forest, models.regress_boosted, models.regress_boosted_deep])
+def test_each_regressor_estimates_every_flight_and_is_saved(spark, small_dir, feature_rows, output, job):
+    scored = by_flight(job(spark, small_dir, output.path))
+    assert list(scored) == ["flight_id", "target", "split", "prediction"]
+    assert len(scored) == feature_rows.count() and output.has(models.MODEL_NAME)
+    assert scored["target"].corr(scored["prediction"]) > 0.2
 
 
 @pytest.mark.full_size
