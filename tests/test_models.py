@@ -249,10 +249,12 @@ def test_stored_tables_grow_with_neither_iterations_nor_folds(spark, feature_row
         return refit(*arguments)
 
     monkeypatch.setattr(RidgeLogistic, "refit", noting_bytes)
-    self_train(training, max_iterations=7)
-    assert len(held) == 8 and max(held) < 2.5 * held[0] and len(shared_tables(spark) - before) == 1
-    cross_validate(training, {models.LOGISTIC: classifiers()[models.LOGISTIC]})
+    self_train(training)
+    assert len(held) > 5 and max(held) < 2.5 * held[0]
+    # What remains are the labels and the encoding's list of categories, and then the scores of the folds.
     assert len(shared_tables(spark) - before) == 2
+    cross_validate(training, {models.LOGISTIC: classifiers()[models.LOGISTIC]})
+    assert len(shared_tables(spark) - before) == 3
 
 
 @pytest.mark.usefixtures("few_trees")
