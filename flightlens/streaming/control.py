@@ -45,7 +45,7 @@ def progress_folder(output: OutputFolder, name: str) -> OutputFolder:
 
 
 def batch_files(progress: OutputFolder, batch_id: int) -> DataFrame:
-    """The ``path`` of each file in a batch of a file stream, from the stream's log. Empty files have no rows to tell."""
+    """The ``path`` of each file in a batch of a file stream, from its log, since empty files have no rows."""
     spark = progress.spark
 
     def last_log_entry(batch: int) -> int:

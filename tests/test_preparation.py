@@ -17,7 +17,7 @@ from flightlens.ml.features import (
 )
 from flightlens.ml.one_hot import CappedOneHot
 from flightlens.ml.stages import MedianImputer, RareCodePooler, standardize
-from flightlens.ml.vectors import PAIRED_FEATURES, FeatureVector
+from flightlens.ml.vectors import FEATURES, FeatureVector
 from flightlens.ml.weights import with_weights
 from flightlens.operators.enrichment import airport_positions, enrich, with_holiday_flags, with_states
 from flightlens.operators.holidays import federal_holidays, holidays_spanning
@@ -133,10 +133,10 @@ def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
 )
 def test_capped_indicators_survive_saving(spark, output, n_null, expected):
     seen = table(spark, "code string", [(code,) for code in [*"bbbcca", *[None] * n_null]])
-    indicators = FeatureVector(inputCols=["code_slot"], outputCol="code_indicators")
+    indicators = FeatureVector(inputCols=["code_slot"])
     output.write_model("encoder", PipelineModel([CappedOneHot(inputCols=["code"], maxSlots=3).fit(seen), indicators]))
     encoded = output.read_model("encoder").transform(table(spark, "code string", [(code,) for code in expected]))
-    assert {row.code: row.code_indicators.toArray().tolist() for row in encoded.collect()} == expected
+    assert {row.code: row.features.toArray().tolist() for row in encoded.collect()} == expected
 
 
 def test_vector_parts_describe_the_vector_that_models_get(spark, odd_dir):
@@ -150,13 +150,13 @@ def test_vector_parts_describe_the_vector_that_models_get(spark, odd_dir):
         assert vectors[row.flight_id] == row.scaled + indicators
 
 
-def test_two_indicators_share_a_position_and_an_unseen_category_sets_none(spark):
+def test_each_category_has_its_own_position_and_an_unseen_one_sets_none(spark):
     rows = table(spark, "x double, code_slot int", [(1.0, 0), (2.0, 1), (3.0, 2), (4.0, None)])
     rows = rows.withMetadata("code_slot", {"n_slots": 3})
-    paired = FeatureVector(inputCols=rows.columns, outputCol=PAIRED_FEATURES).transform(rows)
-    assert paired.columns == [*rows.columns, PAIRED_FEATURES]
-    vectors = [vector.toArray().tolist() for (vector,) in paired.orderBy("x").select(PAIRED_FEATURES).collect()]
-    assert vectors == [[1, 1, 0], [2, -1, 0], [3, 0, 1], [4, 0, 0]]
+    assembled = FeatureVector(inputCols=rows.columns).transform(rows)
+    assert assembled.columns == [*rows.columns, FEATURES]
+    vectors = [vector.toArray().tolist() for (vector,) in assembled.orderBy("x").select(FEATURES).collect()]
+    assert vectors == [[1, 1, 0, 0], [2, 0, 1, 0], [3, 0, 0, 1], [4, 0, 0, 0]]
 
 
 def test_weights_balance_the_classes(spark):
