@@ -73,4 +73,5 @@ def drop_repeated_lines(
         "n_dropped": F.size(dropped).cast("bigint"),
     }
     # A generator's output is never inlined, so the text is split once and not again for every line that is picked.
-    return rows.withColumn(lines, F.explode(F.array(F.split(text_of(text), "\n")))).withColumns(results).drop(loss, lines)
+    rows = rows.withColumn(lines, F.explode(F.array(F.split(text_of(text), "\n"))))
+    return rows.withColumns(results).drop(loss, lines)

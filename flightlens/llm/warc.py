@@ -34,6 +34,8 @@ INDEX_SCHEMA = "archive string, offset bigint, length bigint, record_type string
 SUMMARY_SCHEMA = "source string, archive string, n_records bigint, error string"
 RECORD_SCHEMA = "archive string, offset bigint, headers map<string,string>, http_head string, payload binary"
 
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+
 
 def _header(name: str, value: Column) -> Column:
     """A header line, or null if there is no value."""
@@ -50,9 +52,7 @@ def _records(pages: DataFrame, date: str) -> DataFrame:
     """Each page as the text of a record; it is a revisit if its ``original`` is another page."""
     page, original = F.col("page"), F.col("original")
     is_revisit = original.isNotNull() & ~original["id"].eqNullSafe(page["id"])
-    http_head = F.format_string(
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n", F.octet_length("html")
-    )
+    http_head = F.format_string(_HTTP_HEAD, F.octet_length("html"))
     body = F.when(is_revisit, "").otherwise(F.col("html"))
     revisit_headers = {
         "WARC-Profile": F.lit(IDENTICAL_PAYLOAD_PROFILE),
@@ -153,7 +153,7 @@ def normalise_archives(spark: SparkSession, source_folder: str, folder: str) ->
 
 
 def archive_pages(pages: DataFrame, folder: str, **options) -> None:
-    """Write ``pages`` to ``folder`` as seekable, indexed archives. Options are those of :func:`write_stream_archives`."""
+    """Write ``pages`` to ``folder`` as indexed archives; for the options see :func:`write_stream_archives`."""
     spark = pages.sparkSession
     with Scratch(spark), scratch_folder(spark) as streams:
         write_stream_archives(pages, streams, **options)

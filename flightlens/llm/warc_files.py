@@ -68,8 +68,8 @@ def as_members(uri: str) -> Iterator[tuple[dict[str, str], bytes]]:
             headers = _parse_headers(head)
             if not headers.get("content-length", "").isdecimal():
                 raise BrokenRecord("a record has no Content-Length")
-            deflater, remaining = zlib.compressobj(COMPRESSION_LEVEL, wbits=_GZIP_FORMAT), int(headers["content-length"])
-            member = [deflater.compress(head)]
+            deflater = zlib.compressobj(COMPRESSION_LEVEL, wbits=_GZIP_FORMAT)
+            member, remaining = [deflater.compress(head)], int(headers["content-length"])
             while remaining:
                 if not (block := stream.read(min(remaining, BUFFER_BYTES))):
                     raise BrokenRecord("the last record is cut off")

@@ -32,7 +32,8 @@ def unpacked(values):
 def awkward_texts():
     draw = random.Random(4)
     parts = [*"  \n\t\r.,'!<>|sStaéÉßΣ1٣  \u0085\x1ć̸", "the", "'ll", "<|endoftext|>", "<|startoftext|>"]
-    texts = [text or "" for text in ODD_TEXTS] + [prose(1, 3_000), "<|ENDOFTEXT|>", " " * 3_000, "ab" * 2_000 + "!" * 999]
+    texts = [text or "" for text in ODD_TEXTS]
+    texts += [prose(1, 3_000), "<|ENDOFTEXT|>", " " * 3_000, "ab" * 2_000 + "!" * 999]
     texts += ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(3_000)]
     texts += ["".join(draw.choices("etaoinshr", k=draw.randint(300, 1_500))) for _ in range(30)]
     codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
@@ -101,7 +102,8 @@ def test_a_tokenizer_that_would_give_other_ids_is_refused():
 
 
 def test_byte_level_tokens_round_trip_through_spark(spark):
-    rows, path = [*enumerate([*ODD_TEXTS, prose(9, 100_000)]), (None, "one"), (None, "one")], tokenizer_file(BYTE_TOKENIZER)
+    rows = [*enumerate([*ODD_TEXTS, prose(9, 100_000)]), (None, "one"), (None, "one")]
+    path = tokenizer_file(BYTE_TOKENIZER)
     docs = with_clashing_columns(documents(spark, rows), "token_ids")
     decoded = decode_ids(encode_texts(docs, path), path, into="again")
     assert [(row.doc_id, row.again, row.id) for row in decoded.collect()] == [(n, t or "", "mine") for n, t in rows]

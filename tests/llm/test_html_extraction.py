@@ -64,7 +64,8 @@ def test_a_line_that_many_articles_share_stays_in_them():
     [
         ("<p> a &amp;\n\tb&nbsp;&#233;&#x1F642; &lt;i&gt; &amp;amp; 1 < 2</p>", "a & b é🙂 <i> &amp; 1 < 2"),
         ("<P title='a > b'>un<B>bro</B>ken<BR>next<p><b>open<p>last", "unbroken\nnext\nopen\nlast"),
-        ("<p>a<svg><title>icon</title></svg> b<button>Share</button><!-- <p>c --><span hidden><span>d</span>e</span>", "a b"),
+        ("<p>a<svg><title>icon</title></svg> b<button>Share</button>", "a b"),
+        ("<p>a<!-- <p>c --><span hidden><span>d</span>e</span> b", "a b"),
         ("<article><p>See<p><a href=x>this link</a><ul><li>one<li>two</ul></article>", "See\nthis link\none\ntwo"),
         ("<article><pre>x <span class=comment># why</span></pre></article>", "x # why"),
         ("just text", "just text"),

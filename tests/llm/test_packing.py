@@ -40,7 +40,8 @@ def test_plans_hold_every_piece_and_are_as_tight_as_best_fit_decreasing(seed):
     histogram, expected = Counter(lengths), best_fit_one_by_one(lengths, capacity)
     assert sum((Counter({run.free: run.count}) for run in best_fit([], histogram, capacity)), Counter()) == expected
     assert n_sequences(plan_packing(histogram, capacity), histogram, capacity) <= expected.total() + 1
-    assert n_sequences(plan_packing(histogram, capacity, n_groups=10), histogram, capacity) <= 1.2 * expected.total() + 1
+    coarse = plan_packing(histogram, capacity, n_groups=10)
+    assert n_sequences(coarse, histogram, capacity) <= 1.2 * expected.total() + 1
 
 
 def test_the_plan_is_optimal_at_any_scale_where_best_fit_wastes_a_fifth():

@@ -38,7 +38,8 @@ def test_pages_come_back_whole_with_revisits_for_large_equal_payloads(spark, tmp
     assert found == sorted((described(page_id, html) for page_id, _, html in rows), key=repr)
     by_id = {row.headers["warc-record-id"]: row for row in records.collect()}
     revisits = [row for row in by_id.values() if row.headers["warc-type"] == "revisit"]
-    assert [(row.payload, by_id[row.headers["warc-refers-to"]].payload) for row in revisits] == [(b"", large.encode())] * 3
+    payloads = [(row.payload, by_id[row.headers["warc-refers-to"]].payload) for row in revisits]
+    assert payloads == [(b"", large.encode())] * 3
 
 
 def test_every_record_of_a_whole_file_stream_becomes_a_member_that_its_index_finds(spark, tmp_path):
