@@ -19,6 +19,7 @@ from flightlens.llm.pii.examples import labelled_examples
 from flightlens.llm.pii.features import describe
 from flightlens.llm.pii.patterns import CLUE_PATTERN, GENERATORS, KINDS, Span, base_spans, candidates
 from flightlens.llm.tasks import map_values, prepare_tasks
+from flightlens.runtime import Scratch, checkpoint
 
 MAX_TRAINING_CANDIDATES = 50_000
 # A missed span counts as this much worse than a needless redaction.
@@ -116,7 +117,9 @@ def fit_detector(
 
 def default_detector(spark: SparkSession) -> Detector:
     """A detector fitted on :mod:`flightlens.llm.pii.examples`. Fit on annotated text of your own if you have any."""
-    return fit_detector(labelled_examples(spark))
+    with Scratch(spark):
+        # Making and describing the examples in one stage would double every executor's Python workers for good.
+        return fit_detector(checkpoint(labelled_examples(spark)))
 
 
 def _with_clues(texts: pa.Array) -> list[str]:

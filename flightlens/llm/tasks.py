@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 from threading import Lock
 
@@ -45,6 +45,12 @@ def _zipped_package() -> bytes:
     return content.getvalue()
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. A worker lives on after its task, and would sit on it while idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_values(
     spark: SparkSession,
     function: Callable[[pa.Array], pa.Array],
@@ -54,8 +60,10 @@ def map_values(
 ) -> Column:
     """Apply ``function`` to a string or binary column without nulls, a chunk of whole values at a time."""
 
-    def in_chunks(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(batch, chunk_bytes)])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.concat_arrays([function(chunk) for chunk in chunks(batch, chunk_bytes)])
+        release_memory()
 
     prepare_tasks(spark)
     return F.arrow_udf(in_chunks, result_type)(values)
