@@ -36,6 +36,7 @@ FORMS = (
     ("account", Personal.NEVER, "~ ~ ~ ~|~ ~ ~|#.################|0.###########"),
     ("telephone", Personal.UNLESS_EXPLAINED, "(###) ###-####|###-###-####|###.###.####|1-###-###-####|(###)###-####"),
     ("telephone", Personal.UNLESS_EXPLAINED, "0# ## ## ## ##|0## #### ####|0###/#######|00## ### ### ####"),
+    ("telephone", Personal.UNLESS_EXPLAINED, "+1 (###) ###-####|+1-###-###-####|+## ###/#######"),
     ("telephone", Personal.IF_ANNOUNCED, "##########|###-####|### ### ###|0##########|### ### ####"),
     ("telephone", Personal.NEVER, "~-~|#.###.###|##.#######|## ## ## ## ## ##|###.###.###.###|# # # # # # #|~ (###"),
     ("ssn", Personal.UNLESS_EXPLAINED, "###-##-####"),
@@ -53,6 +54,7 @@ _ALPHABETS = {
     "^": string.ascii_uppercase,
     "?": string.ascii_letters + string.digits,
 }
+_SHARE_OF_LISTS = 0.15
 _LINKS = (" ", ": ", " is ", " number ", " no. ", " = ", ' = "', "=", " me on ", " #")
 _ENDINGS = (" ", " ", ". ", ", ", '" ', "!! ", ") ", "\n")
 
@@ -76,10 +78,10 @@ def _value(form: str, draw: random.Random) -> str:
 
 
 def example(seed: int) -> dict:
-    """A ``text`` with one value in it, and its ``spans``: none if the value is harmless where it stands."""
+    """A ``text`` with a value or two in it, and its ``spans``: none if the value is harmless where it stands."""
     draw = random.Random(seed)
     kind, personal, forms = draw.choice(FORMS)
-    value = _value(draw.choice(forms.split("|")), draw)
+    form = draw.choice(forms.split("|"))
     lead = draw.choice([CUE_WORDS[kind], HARMLESS_WORDS, None, None])
     before = "".join(f"{_word(draw)} " for _ in range(draw.randint(0, 6)))
     if lead:
@@ -89,8 +91,13 @@ def example(seed: int) -> dict:
         Personal.IF_ANNOUNCED: lead is CUE_WORDS[kind],
         Personal.NEVER: False,
     }[personal]
-    span = {"kind": kind, "start": len(before), "end": len(before) + len(value)}
-    return {"text": before + value + draw.choice(_ENDINGS) + _word(draw), "spans": [span] * is_personal}
+    text, spans = before, []
+    for _ in range(2 if draw.random() < _SHARE_OF_LISTS else 1):
+        text += " " * bool(spans)
+        value = _value(form, draw)
+        spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+        text += value
+    return {"text": text + draw.choice(_ENDINGS) + _word(draw), "spans": spans * is_personal}
 
 
 def labelled_examples(spark: SparkSession, n_examples: int = N_EXAMPLES, first_seed: int = 0) -> DataFrame:

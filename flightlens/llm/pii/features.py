@@ -5,7 +5,8 @@ import re
 from flightlens.llm.pii.patterns import GENERATORS, Span, digits_of, iban_remainder, passes_luhn
 
 N_LEVELS = 48
-CONTEXT_CHARS = 48
+CONTEXT_CHARS = 96
+CONTEXT_WORDS = 8
 
 # Words that announce each kind of personal data, in English and then in French, German and Spanish.
 CUE_WORDS = {
@@ -42,7 +43,7 @@ def describe(text: str, span: Span) -> bytes:
     value, after = text[span.start : span.end], text[span.end : span.end + 2]
     before = text[max(span.start - CONTEXT_CHARS, 0) : span.start]
     digits, groups = digits_of(value), _DIGIT_GROUP.findall(value) or [""]
-    words_backwards = _WORD.findall(before.lower())[::-1]
+    words_backwards = _WORD.findall(before.lower())[::-1][:CONTEXT_WORDS]
     to_cue, to_harmless = (_distance_to(cues, words_backwards) for cues in (CUE_WORDS[span.kind], HARMLESS_WORDS))
     format_features = (
         *(span.kind == kind for kind in GENERATORS),

@@ -24,6 +24,15 @@ _NOT_A_DIGIT = re.compile(r"[^0-9]+")
 
 _AT, _DOT = r"(?: ?[\[({]at[\])}] ?| ?@ ?)", r"(?: ?[\[({]dot[\])}] ?| dot )"
 _NAME, _LABEL = r"[\w.%+-]{1,64}+", r"[\w-]{1,63}+"
+# North American, French, British and German numbers, which end even if other digits follow, and then any other.
+_TELEPHONE_FORMS = (
+    r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    r"0\d(?: \d\d){4}",
+    r"0\d\d \d{4} \d{4}",
+    r"(?:\+\d\d |0)\d{2,4}/\d{5,8}",
+    r"\d{7,15}|\d{3}-\d{4}(?!-)",
+    r"\+?\(?\d(?:[ .()/-]{0,2}\d){6,14}",
+)
 
 # Each generator favours recall, and they overlap freely: one run of digits may be proposed as three kinds.
 GENERATORS = {
@@ -38,7 +47,7 @@ GENERATORS = {
         re.ASCII,
     ),
     "account": re.compile(r"\b(?:\d{8,19}|\d{4}(?:[ -]\d{4,6}){2,3})\b", re.ASCII),
-    "telephone": re.compile(r"(?<![\w+])\+?\(?\d(?:[ .()/-]{0,2}\d){6,14}\b", re.ASCII),
+    "telephone": re.compile(rf"(?<![\w+])(?:{'|'.join(_TELEPHONE_FORMS)})\b", re.ASCII),
     "ssn": re.compile(r"\b\d{3}([ -]?)\d{2}\1\d{4}\b", re.ASCII),
     "iban": re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?\b", re.ASCII),
     "birthdate": re.compile(

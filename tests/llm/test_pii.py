@@ -50,7 +50,7 @@ def test_held_out_examples_are_found_with_high_precision_and_recall(detector):
         found, truth = detector.find(one["text"]), one["spans"]
         if not list(base_spans(one["text"])):
             n_true, n_found = n_true + len(truth), n_found + len(found)
-            n_right += any(span[1:] == (true["start"], true["end"]) for span in found for true in truth)
+            n_right += sum(span[1:] == (true["start"], true["end"]) for span in found for true in truth)
     assert n_right / n_true > 0.97 and n_right / n_found > 0.97
 
 
@@ -74,6 +74,12 @@ def test_format_and_context_decide_in_sentences_unlike_the_training_ones(detecto
     assert [text[span.start : span.end] for span in detector.find(text)] == [value] * bool(value)
 
 
+def test_numbers_that_run_into_each_other_are_told_apart(detector):
+    for values in (["4111111111111111", "5500005555555559"], ["+1 (415) 555-0134", "192.168.100.201"]):
+        text = f"and so {' '.join(values)} were lost"
+        assert sorted(text[span.start : span.end] for span in detector.find(text)) == values
+
+
 def test_spans_count_code_points_and_redaction_leaves_all_else_alone(spark, detector):
     long = prose(1, 80_000) + " " + "a" * 100_000 + " " + "7" * 100_000
     changes = {
