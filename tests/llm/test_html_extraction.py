@@ -75,7 +75,7 @@ def test_a_line_that_many_articles_share_stays_in_them():
         ("<p>&#" + "9" * 5_000 + ";", "�"),
         ("<article>" + "".join(f"<p class={'a' * n}>x" for n in range(1, 500)), "\n".join("x" * 499)),
     ],
-    ids=range(11),
+    ids=lambda value: ascii(value[:16]),
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert extracted(html, html) == [text, text]
