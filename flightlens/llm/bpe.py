@@ -26,7 +26,7 @@ from flightlens.llm.words import is_space
 from flightlens.sources import files
 
 # A word is encoded once per chunk however often it occurs, so larger chunks save work and cost memory.
-ENCODING_CHUNK_BYTES = 4_500_000
+ENCODING_CHUNK_BYTES = 2_300_000
 DECODING_BLOCK_TOKENS = 8_192
 
 # The two published ways to cut text into pieces. In neither does a piece have white space after another character.

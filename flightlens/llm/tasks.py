@@ -16,7 +16,7 @@ from flightlens.runtime import new_folder
 from flightlens.sources.files import write_bytes
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 # Arrays made from this much text stay in the processor's cache.
 CHUNK_BYTES = 256 * 1024
 
