@@ -97,7 +97,7 @@ def near_duplicate_groups(
 
     Every link is confirmed on the full sets, and no bucket is capped. A null or wordless text is linked with
     nothing. Rows that share an id are one document, with the links of all its texts. A row without an id is linked
-    with nothing and is kept. Other columns are ignored.
+    with nothing and is kept. Ids must be integers, and other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(named(key).cast("bigint").alias("id"), text_of(text).alias("text"))

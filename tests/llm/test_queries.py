@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from flightlens.llm import queries, queries_sql
 from flightlens.llm.bpe import decode_ids, tokenizer_file
-from flightlens.runtime import store
+from flightlens.runtime import MAX_BROADCAST_BYTES, broadcast_if_small, store
 from tests.comparing import assert_no_slow_steps, assert_same_rows, run_sql, shared_tables
 from tests.llm.texts import ODD_TEXTS, prose, with_clashing_columns
 
@@ -79,8 +79,11 @@ def planted_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, planted_dir):
-    before = shared_tables(spark)
+@pytest.mark.parametrize("broadcast_bytes", [MAX_BROADCAST_BYTES, -1], ids=["broadcast", "shuffled"])
+def test_every_stage_of_the_pipeline_takes_effect(spark, planted_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(broadcast_if_small, "__defaults__", (broadcast_bytes,))
+    spark, before = spark.newSession(), shared_tables(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     pieces = corpus_pipeline.run(spark, planted_dir)
     assert len([path for path in shared_tables(spark) - before if path.is_dir()]) == 1
 
