@@ -65,34 +65,41 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _after_first(values: Column) -> Column:
-    return F.slice(values, 2, F.size(values))
+def _with_equal_neighbour(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """Those of ``entries`` whose ``key`` another has too. Sorting them must bring equal keys together."""
 
+    def repeated(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, at: key(one).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]))
 
-def _sorted_phrases(words: Column) -> Column:
-    """Every window of words followed by its position, sorted so that equal windows are neighbours."""
+    return _let(F.sort_array(entries), repeated)
 
-    def phrase(_: Column, start: Column) -> Column:
-        return F.concat_ws(" ", *[words[start + step] for step in range(PHRASE_WORDS)], start.cast("string"))
 
-    return F.sort_array(F.transform(F.slice(words, PHRASE_WORDS, F.size(words)), phrase))
+def _starts_of_repeats(words: Column) -> Column:
+    """The ascending positions of the windows that occur more than once.
 
+    Sorting numbers is far cheaper than sorting texts, so only windows with equal hashes are spelled out and compared.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(PHRASE_WORDS)]
 
-def _starts_of_repeats(phrases: Column) -> Column:
-    """The ascending positions of the windows that equal a neighbour in ``phrases``."""
+    def hash_above_start(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("bigint"), 32).bitwiseOR(start)
 
-    def positions_if_equal(phrase: Column, following: Column) -> Column:
-        window, next_window = (F.substring_index(one, " ", PHRASE_WORDS) for one in (phrase, following))
-        positions = [F.substring_index(one, " ", -1).cast("int") for one in (phrase, following)]
-        return F.when(window == next_window, F.array(*positions))
+    def spelled_out(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-    pairs = F.zip_with(phrases, _after_first(phrases), positions_if_equal)
-    return F.sort_array(F.flatten(F.filter(pairs, lambda pair: pair.isNotNull())))
+    hashed = F.transform(F.slice(words, PHRASE_WORDS, F.size(words)), hash_above_start)
+    suspects = _with_equal_neighbour(hashed, lambda entry: F.shiftright(entry, 32))
+    repeats = _with_equal_neighbour(F.transform(suspects, spelled_out), lambda entry: entry["phrase"])
+    return F.sort_array(repeats["start"])
 
 
 def _words_covered(starts: Column) -> Column:
     """Each window counts its words up to where the next one starts."""
-    own_words = F.zip_with(starts, _after_first(starts), lambda start, end: F.least(end - start, F.lit(PHRASE_WORDS)))
+    following = F.slice(starts, 2, F.size(starts))
+    own_words = F.zip_with(starts, following, lambda start, end: F.least(end - start, F.lit(PHRASE_WORDS)))
     return F.aggregate(own_words, F.lit(0), lambda total, count: total + count)
 
 
@@ -105,7 +112,7 @@ def _measures(text: Column, words: Column, lines: Column, stop_words: Collection
         "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
-        "n_repeat_words": _let(_let(_sorted_phrases(words), _starts_of_repeats), _words_covered),
+        "n_repeat_words": _let(_starts_of_repeats(words), _words_covered),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: F.ltrim(line).substr(1, 1).isin(*"-*•‣◦"))),
