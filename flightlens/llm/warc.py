@@ -6,7 +6,6 @@ record can be fetched alone, and any number of tasks can share one archive.
 """
 
 import json
-import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -105,8 +104,17 @@ def write_stream_archives(
         writer.option("zlib.compress.level", "BEST_SPEED").text(folder, compression="gzip", lineSep="\r\n\r\n")
 
 
-def _normalise(source: str, folder: str) -> dict:
-    name = re.sub(r"(\.warc|\.txt)?\.gz$", ".warc.gz", source.rpartition("/")[2], count=1)
+def _sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The path of each archive in ``folder`` as ``source``, and the ``name`` that it gets when rewritten."""
+    name = F.regexp_replace(F.substring_index("path", "/", -1), r"(\.warc|\.txt)?\.gz$", ".warc.gz")
+    listed = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.gz")
+    sources = listed.select(F.col("path").alias("source"), name.alias("name"))
+    if clash := sources.groupBy("name").count().where(F.col("count") > 1).first():
+        raise ValueError(f"Several archives in {folder} would be rewritten as {clash.name}.")
+    return sources
+
+
+def _normalise(folder: str, source: str, name: str) -> dict:
     summary = {"source": source, "archive": name, "n_records": 0, "error": None}
     with (
         warc_files.publishing(f"{folder}/{name}{INDEX_SUFFIX}") as index,
@@ -135,7 +143,8 @@ def normalise_archives(spark: SparkSession, source_folder: str, folder: str) ->
 
     Records keep their bytes. A task holds one compressed record at a time, and files appear under their names only
     when complete, so lost tasks and whole runs can be repeated. A damaged archive keeps the records before the
-    damage. Returns ``source``, ``archive``, ``n_records`` and ``error`` (null if none) for each file.
+    damage, and archives that would replace each other are refused before any is written. Returns ``source``,
+    ``archive``, ``n_records`` and ``error`` (null if none) for each file.
     """
     folder, schema = files.qualified(spark, folder), to_arrow_schema(StructType.fromDDL(SUMMARY_SCHEMA))
     if folder == files.qualified(spark, source_folder):
@@ -143,18 +152,20 @@ def normalise_archives(spark: SparkSession, source_folder: str, folder: str) ->
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([_normalise(path, folder) for path in batch["path"].to_pylist()], schema)
+            yield pa.RecordBatch.from_pylist([_normalise(folder, **archive) for archive in batch.to_pylist()], schema)
 
+    sources = _sources(spark, source_folder)
     prepare_tasks(spark)
     filesystem, location = files.locate(spark, folder)
     filesystem.mkdirs(location)
-    sources = spark.read.format("binaryFile").load(source_folder, pathGlobFilter="*.gz").select("path")
     return store(sources.mapInArrow(normalise, SUMMARY_SCHEMA))
 
 
 def archive_pages(pages: DataFrame, folder: str, **options) -> None:
-    """Write ``pages`` to ``folder`` as indexed archives; for the options see :func:`write_stream_archives`."""
+    """Write ``pages`` to an empty ``folder`` as indexed archives; for the options see :func:`write_stream_archives`."""
     spark = pages.sparkSession
+    if files.child_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty, so its pages could end up archived twice.")
     with Scratch(spark), scratch_folder(spark) as streams:
         write_stream_archives(pages, streams, **options)
         if damaged := normalise_archives(spark, streams, folder).where(F.col("error").isNotNull()).first():

@@ -78,6 +78,22 @@ def test_damaged_archives_keep_their_good_records_and_say_what_is_wrong(spark, t
         warc.normalise_archives(spark, str(tmp_path), str(tmp_path))
 
 
+def test_archives_that_would_replace_each_other_are_refused(spark, tmp_path):
+    for day in (1, 2):
+        (source := tmp_path / "in" / f"day={day}").mkdir(parents=True)
+        (source / "crawl.warc.gz").write_bytes(gzip.compress(record(b"%d" % day)))
+    with pytest.raises(ValueError, match="rewritten as crawl.warc.gz"):
+        warc.normalise_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_pages_are_not_added_to_the_archives_of_an_earlier_run(spark, tmp_path):
+    (earlier := tmp_path / "earlier.warc.gz").write_bytes(gzip.compress(record(b"page")))
+    with pytest.raises(FileExistsError, match="not empty"):
+        warc.archive_pages(spark.createDataFrame([(1, "http://a/1", "page")], PAGE_SCHEMA), str(tmp_path))
+    assert list(tmp_path.iterdir()) == [earlier]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.archive_pages(spark.createDataFrame([], PAGE_SCHEMA), str(tmp_path / "out"))
     assert warc.describe_pages(warc.read_records(spark, str(tmp_path / "out"))).collect() == []
