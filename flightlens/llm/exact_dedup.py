@@ -51,6 +51,16 @@ class DigestIndex:
     def _merged(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.repartition(self.n_buckets, "digest").join(self.entries().hint("merge"), "digest", how)
 
+    def compacted(self, path: str, n_buckets: int | None = None) -> "DigestIndex":
+        """A copy at the new ``path`` with one sorted file per bucket, in ``n_buckets`` if it has outgrown its own.
+
+        Every delivery adds a file to each bucket, so switch to such a copy now and then. This index is left as it is,
+        and a copy that was stopped midway is completed by calling again.
+        """
+        copy = DigestIndex(self.spark, path, n_buckets or self.n_buckets)
+        copy.unseen(self.entries()).write.insertInto(copy.table_name)
+        return copy
+
     def add(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Deduplicate a delivery within itself and against all earlier ones, and append its new digests.
 

@@ -2,8 +2,10 @@
 
 import hashlib
 
+import pyarrow.parquet as pq
+
 from flightlens.llm.exact_dedup import DigestIndex
-from tests.comparing import plan_text
+from tests.comparing import assert_same_rows, plan_text
 from tests.llm.texts import documents, with_clashing_columns
 
 
@@ -47,6 +49,17 @@ def test_later_deliveries_meet_earlier_ones_and_can_be_repeated(spark, tmp_path)
     assert (reopened.n_buckets, reopened.entries().count()) == (4, 3)
 
 
+def test_a_compacted_copy_has_every_entry_once_in_one_sorted_file_per_bucket(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "index"), 2)
+    for first in (0, 20):
+        index.add(documents(spark, [(n, f"text {n}") for n in range(first, first + 30)]))
+    for _ in range(2):
+        copy = index.compacted(str(tmp_path / "copy"), 3)
+    assert_same_rows(copy.entries(), index.entries())
+    buckets = [pq.read_table(file)["digest"].to_pylist() for file in (tmp_path / "copy").glob("*.parquet")]
+    assert len(buckets) == 3 and all(digests == sorted(digests) for digests in buckets)
+
+
 def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path / "index"), 4)
     plan = plan_text(index.unseen(spark.range(9).selectExpr("unhex(hex(id)) AS digest")))
