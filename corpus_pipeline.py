@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, data_dir)``, and all but the last return the c
 text counts as empty, rows that share an id are treated as one document, and no rows in give no rows out.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from flightlens.llm.pii.detection import default_detector, redact
 from flightlens.llm.quality_classifier import score_quality
 from flightlens.llm.queries import learn_quality, token_pieces
 from flightlens.runtime import Scratch, spread, store
+from flightlens.sources import files
 from flightlens.sources.tables import read_table
 
 
@@ -75,3 +78,23 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             outputs.release(*written)
             written = [docs]
         return outputs.keep(docs)
+
+
+def _finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    attempts = (f"{folder}/{name}" for name in sorted(files.child_names(spark, folder)))
+    return next((attempt for attempt in attempts if files.is_complete(spark, attempt)), None)
+
+
+def run_resumably(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """:func:`run`, but every stage's output stays under ``work_dir``, and a later call skips the finished stages.
+
+    Each attempt at a stage writes a folder of its own, so nothing is replaced. Take a new ``work_dir`` for new input.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        if finished := _finished_attempt(spark, f"{work_dir}/{name}"):
+            docs = spark.read.parquet(finished)
+        else:
+            with Scratch(spark):
+                docs = store(stage(spark, docs, data_dir), f"{work_dir}/{name}/attempt-{uuid.uuid4().hex}")
+    return docs
