@@ -94,6 +94,27 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, planted_dir, monkeypatc
     assert {row.doc_id: row.text[:-1] for row in decoded} == expected
 
 
+def test_a_stopped_pipeline_resumes_at_the_stage_that_failed(spark, planted_dir, tmp_path, monkeypatch):
+    started = []
+
+    def keeping(condition):
+        def stage(spark, docs, data_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    even, failing, early = "doc_id % 2 = 0", "assert_true(doc_id < 0, 'stopped') IS NULL", "doc_id < 5"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping(even)), ("second", keeping(failing))])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, planted_dir, str(tmp_path))
+    corpus_pipeline.STAGES[1] = "second", keeping(early)
+    for _ in range(2):
+        docs = corpus_pipeline.run_resumably(spark, planted_dir, str(tmp_path))
+        assert sorted(row.doc_id for row in docs.collect()) == [0, 2, 4]
+    assert started == [even, failing, early]
+
+
 @pytest.mark.parametrize("n_rows", [0, 99])
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, planted_dir, n_rows):
     rows = [*enumerate(ODD_TEXTS, 1_000), (None, "mail a@b.co"), (1, prose(1, 30_000)), (1, prose(1, 30_000))][:n_rows]
