@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from flightlens.llm.arrays import as_binary
 from flightlens.llm.frames import unused_name
 from flightlens.llm.tasks import prepare_tasks
-from flightlens.runtime import broadcast_if_small, shuffle_partitions
+from flightlens.runtime import MAX_BROADCAST_BYTES, shuffle_partitions, store
 
 BITS_PER_KEY = 16
 MAX_WORDS_PER_SLICE = 1 << 22
+MAX_BROADCAST_WORDS = MAX_BROADCAST_BYTES // 8
 KEYS_PER_PARTIAL_FILTER = 500_000
 
 # Each of a key's bits lies in its own quarter of the word, and a nibble of the hash places it there.
@@ -85,15 +86,35 @@ def _twice_filter(keys: DataFrame, words_per_slice: int) -> DataFrame:
     return partial.groupBy("slice").applyInArrow(merge, "word bigint, bits bigint")
 
 
-def suspected_repeats(rows: DataFrame, key: Column, bits_per_key: float = BITS_PER_KEY) -> DataFrame:
+def _folded_bits(twice: DataFrame, word: Column, n_words: int) -> Column:
+    """The bits at ``word`` in a broadcast copy of ``twice`` that is folded onto ``n_words``. Folding only adds bits."""
+    folded = twice.groupBy((F.col("word") % n_words).alias("place")).agg(F.bit_or("bits").alias("bits")).toArrow()
+    bits = np.zeros(n_words, np.int64)
+    bits[folded["place"].to_numpy()] = folded["bits"].to_numpy()
+    shared = twice.sparkSession.sparkContext.broadcast(bits)
+
+    def bits_at(places: pa.Array) -> pa.Array:
+        return pa.array(shared.value[places.to_numpy()])
+
+    return F.arrow_udf(bits_at, "bigint")(word % n_words)
+
+
+def suspected_repeats(
+    rows: DataFrame, key: Column, bits_per_key: float = BITS_PER_KEY, max_broadcast_words: int = MAX_BROADCAST_WORDS
+) -> DataFrame:
     """Every row whose ``key`` occurs more than once, and about one in two hundred of the others.
 
     ``rows`` is read three times, so it should be a stored table. Fewer ``bits_per_key`` let more single rows through
-    but never lose a repeated one. A twice filter too large to broadcast is probed by a join on its words.
+    but never lose a repeated one. Rows are screened where they lie, by a copy of the twice filter of at most
+    ``max_broadcast_words``. If it had to be folded to fit, the rows that pass are then joined to the whole filter.
     """
     n_words = max(1, math.ceil(rows.count() * bits_per_key / 64))
     words_per_slice = min(MAX_WORDS_PER_SLICE, math.ceil(n_words / shuffle_partitions(rows.sparkSession)))
     word, mask = _word(F.xxhash64(key), n_words), _mask(F.xxhash64(key))
-    twice, name = _twice_filter(rows.select(word.alias("word"), mask.alias("mask")), words_per_slice), unused_name(rows)
+    twice = store(_twice_filter(rows.select(word.alias("word"), mask.alias("mask")), words_per_slice))
+    screened = rows.where(_folded_bits(twice, word, min(n_words, max_broadcast_words)).bitwiseAND(mask) == mask)
+    if n_words <= max_broadcast_words:
+        return screened
+    name = unused_name(rows)
     has_all_bits = (F.col(name)["word"] == word) & (F.col(name)["bits"].bitwiseAND(mask) == mask)
-    return rows.join(broadcast_if_small(twice).select(F.struct("*").alias(name)), has_all_bits, "left_semi")
+    return screened.join(twice.select(F.struct("*").alias(name)), has_all_bits, "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightlens.llm.bloom import suspected_repeats
 from flightlens.llm.line_dedup import drop_repeated_lines
+from tests.comparing import assert_same_rows, plan_text
 from tests.llm.texts import ODD_TEXTS, ascii_lower, documents, prose, with_clashing_columns
 
 
@@ -54,3 +55,11 @@ def test_the_filters_suspect_every_repeat_and_few_single_keys(spark):
     suspects = suspected_repeats(keys, F.col("id"))
     n_repeats, n_single = suspects.agg(F.count_if(F.col("id") < 1_000), F.count_if(F.col("id") >= 1_000)).first()
     assert n_repeats == 4_000 and n_single < 1_000
+    assert "Exchange" not in plan_text(suspects)
+
+
+@pytest.mark.parametrize("max_broadcast_words", [1, 333])
+def test_a_filter_too_large_to_broadcast_whole_gives_the_same_suspects(spark, max_broadcast_words):
+    keys = spark.range(0, 21_000, numPartitions=3).select((F.col("id") % 20_000).alias("id"))
+    folded = suspected_repeats(keys, F.col("id"), max_broadcast_words=max_broadcast_words)
+    assert_same_rows(folded, suspected_repeats(keys, F.col("id")))
