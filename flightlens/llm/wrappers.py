@@ -5,11 +5,13 @@ page to page is template. The others vary and are content, unless they are menus
 adverts, comments or the like. The article is the part of the wrapper where the content gathers.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import pairwise
 
-from flightlens.llm.html_tree import FURNITURE, HEADER, PROSE_TAGS, STORY
+from flightlens.llm.html_tree import FURNITURE, FURNITURE_TAGS, HEADER, HEADINGS, PROSE_TAGS, STORY
 
 # Text is constant if this many different pages agree on it, and they are these shares of the slot's and of all pages.
 MIN_AGREEING_PAGES = 3
@@ -26,6 +28,11 @@ _MAX_EQUAL_CONTAINERS = 8
 _STRETCH = 100
 _TEXT = "#text"
 _LAYOUT_TAGS = ("table", "tbody", "tr", "td")
+# Headings that open the readers' comments, in English, French, German and Spanish.
+_DISCUSSION_HEADING = re.compile(
+    r"(\d+ )?(reader |user )?(comments?|commentaires?|kommentare?|comentarios?)( \(\d+\))?:?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 Shape = tuple[str, tuple["Shape", ...]]
 Placement = tuple["Slot", list["Placement"]]
@@ -34,14 +41,15 @@ Placement = tuple["Slot", list["Placement"]]
 class Node:
     """A block of a page. Its ``shape`` is its structure with repetitions folded; ``places`` map children into it."""
 
-    def __init__(self, block: list):
+    def __init__(self, block: list, doubt_names: bool = False):
         self.slot, self.places, self.text, self.link_chars = None, [], "", 0
         if len(block) == 2:
             label, self.role, self.children, (self.text, self.link_chars) = _TEXT, None, [], block
         else:
-            label, self.role, self.children = block[0], block[1], [Node(child) for child in block[2]]
+            label, self.role, self.children = block[0], block[1], [Node(child, doubt_names) for child in block[2]]
         self.tag, _, self.name = label.partition(" ")
         self.is_prose = self.tag in PROSE_TAGS or self.tag == _TEXT
+        self._mark_discussion()
 
         shapes, seen, self.holds = {}, {}, {self.tag, self.role} & {"h1", "p", "main", STORY}
         for child in self.children:
@@ -52,11 +60,36 @@ class Node:
                 self.holds |= child.holds
         self.shape = label, tuple(shape for shape, _ in shapes)
         # An unclosed menu, or a form around the whole page, must not take the article with it.
-        if self.role in (HEADER, FURNITURE) and self._wraps_article():
+        if self.role in (HEADER, FURNITURE) and self._wraps_article(doubt_names):
             self.role = None
 
-    def _wraps_article(self) -> bool:
-        return "main" in self.holds or self.holds >= {"h1", "p" if self.tag == "form" else STORY}
+    @classmethod
+    def of_page(cls, tree: list) -> "Node":
+        """A class like "comments-open" can hide the article. Names are doubted where that uncovers most of the text."""
+        page = cls(tree)
+        if STORY in page.holds or page.holds >= {"h1", "p"}:
+            return page
+        uncovered = cls(tree, doubt_names=True)
+        return uncovered if uncovered._n_chars() > 2 * page._n_chars() else page
+
+    def _n_chars(self) -> int:
+        return sum(len(leaf.text) - leaf.link_chars for leaf in self.leaves())
+
+    def _wraps_article(self, doubt_names: bool) -> bool:
+        is_doubted = self.tag == "form" or (doubt_names and self.role == FURNITURE and self.tag not in FURNITURE_TAGS)
+        return "main" in self.holds or self.holds >= {"h1", "p" if is_doubted else STORY}
+
+    def _opens_discussion(self) -> bool:
+        is_subheading = self.tag in HEADINGS and self.tag != "h1"
+        return is_subheading and any(_DISCUSSION_HEADING.fullmatch(child.text) for child in self.children)
+
+    def _mark_discussion(self) -> None:
+        """A heading such as "3 comments" is furniture with the boxes and lists after it, but not before paragraphs."""
+        in_thread = False
+        for before, child in pairwise(self.children):
+            in_thread = (not child.is_prose or child.tag in ("ol", "ul")) and (in_thread or before._opens_discussion())
+            if in_thread:
+                before.role = child.role = FURNITURE
 
     def leaves(self) -> Iterator["Node"]:
         """The blocks of text outside of furniture."""
@@ -159,7 +192,7 @@ def induce_wrapper(pages: Sequence[Node]) -> Slot:
 def _part_with_article(node: Node, in_story: bool) -> Node | None:
     """The one child that holds the whole article, if there is one."""
     parts = [child for child in node.children if child.role not in (HEADER, FURNITURE)]
-    if node.tag == "article":
+    if node.tag == "article" or (in_story and any(part.tag == "h1" and part.slot.content for part in parts)):
         return None
     if stories := [part for part in parts if STORY in part.holds]:
         return max(stories, key=lambda part: ("main" in part.holds, "h1" in part.holds, part.slot.content))
@@ -190,7 +223,7 @@ def _blocks(node: Node, in_story: bool, headline_only: bool = False) -> Iterator
 
 def main_texts(trees: Sequence[list]) -> list[str]:
     """The article of each of one site's block trees, as its blocks in page order, one to a line."""
-    pages, texts = [Node(tree) for tree in trees], []
+    pages, texts = [Node.of_page(tree) for tree in trees], []
     induce_wrapper(pages)
     for region in pages:
         in_story = False

@@ -22,6 +22,15 @@ LAYOUTS = {
     "table": """<table><tr><td><a href=/>{noise}</a><td><h1>{title}</h1>{body}<tr><td colspan=2>{constant}</table>""",
     "all_in_a_form": "<form><div class='page has-sidebar'><h1>{title}</h1>{body}</div><div id=sideNav>{noise}</div>",
     "unclosed_menu": "<nav><a href=/>{noise}</a><article><h1>{title}</h1>{body}</article>",
+    "misleading_names": """<div class='layout sidebar-right'><div class='post comments-open'><h1>{title}</h1>{body}
+        <div class=comments><p>{long_noise}</div></div><div class=sidebar><p>{noise}</div></div>""",
+    "misleading_article_name": "<article class=share-enabled><h1>{title}</h1>{body}</article><footer>{noise}</footer>",
+    "headlined_sidebar": "<div><h1>{title}</h1>{body}</div><div class=sidebar><h1>{noise}</h1><p>{long_noise}</div>",
+    "headline_apart": "<main><h1>{title}</h1><article>{body}</article><aside>{noise}</aside></main>",
+    "section_name_apart": "<main><h1>News</h1><article><h2>{title}</h2>{body}</article></main>",
+    "unmarked_comments": "<div><h1>{title}</h1>{body}<h3>2 Comments</h3><div><p>{long_noise}</div><ol><li>{noise}</ol>",
+    "comments_in_the_article": """<article><h1>{title}</h1>{body}
+        <section><h2>Reader comments</h2><article><p>{long_noise}</article></section></article>""",
 }
 
 
@@ -68,6 +77,7 @@ def test_a_line_that_many_articles_share_stays_in_them():
         ("<p>a<!-- <p>c --><span hidden><span>d</span>e</span> b", "a b"),
         ("<article><p>See<p><a href=x>this link</a><ul><li>one<li>two</ul></article>", "See\nthis link\none\ntwo"),
         ("<article><pre>x <span class=comment># why</span></pre></article>", "x # why"),
+        ("<article><h2>Comments</h2><p>They start with #.<div>x</div>", "Comments\nThey start with #.\nx"),
         ("just text", "just text"),
         ("<p>cut<script>never closed <p>no", "cut"),
         ("<nav>menu</nav><footer>end</footer>", ""),
