@@ -66,9 +66,21 @@ def _valuable_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: in
     return np.column_stack(columns)
 
 
-def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[np.ndarray]:
-    """Configurations to start from: each takes the largest sizes still wanted, until one of them is used up."""
-    basis, demand, wanted = [], demand.copy(), np.arange(len(sizes))
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update a basis's ``inverse`` when the configuration that it maps to ``direction`` replaces ``leaving``."""
+    row, changed = inverse[leaving] / direction[leaving], np.flatnonzero(abs(direction) > 1e-12)
+    inverse[changed] -= np.outer(direction[changed], row)
+    inverse[leaving] = row
+
+
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Configurations to start from, and their inverse. Each takes the largest sizes still wanted until one is used up.
+
+    The inverse is built by pivots, because OpenBLAS 0.3.30 can deadlock in ``np.linalg.inv`` once the process has
+    forked, as it does to start a Spark session.
+    """
+    demand, wanted = demand.copy(), np.arange(len(sizes))
+    basis, inverse = list(wanted[:, None]), np.eye(len(sizes))
     while len(wanted):
         chosen, room = [], capacity
         while fitting := np.searchsorted(sizes[wanted], room, "right"):
@@ -76,10 +88,11 @@ def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[
             room -= sizes[chosen[-1]]
         members, copies = np.unique(chosen, return_counts=True)
         scarcest = (demand[members] / copies).argmin()
-        demand[members] -= copies * demand[members[scarcest]] / copies[scarcest]
-        wanted = wanted[wanted != members[scarcest]]
-        basis.append(np.array(chosen))
-    return basis
+        used_up = members[scarcest]
+        demand[members] -= copies * demand[used_up] / copies[scarcest]
+        basis[used_up], wanted = np.array(chosen), wanted[wanted != used_up]
+        _pivot(inverse, inverse[:, chosen].sum(axis=1), used_up)
+    return basis, inverse
 
 
 def optimal_configurations(demand: Mapping[int, int], capacity: int) -> list[tuple[list[int], int]]:
@@ -87,8 +100,7 @@ def optimal_configurations(demand: Mapping[int, int], capacity: int) -> list[tup
     sizes = np.array(sorted(demand))
     # Equal demands make nearly every pivot a tie, which a slight disturbance breaks.
     needed = [demand[size] for size in sizes] * np.random.default_rng(0).uniform(1, 1 + 1e-6, len(sizes))
-    basis = _greedy_basis(sizes, needed, capacity)
-    inverse = np.linalg.inv(np.column_stack([np.bincount(indexes, minlength=len(sizes)) for indexes in basis]))
+    basis, inverse = _greedy_basis(sizes, needed, capacity)
     uses, prices = np.maximum(inverse @ needed, 0), np.append(inverse.sum(axis=0), 0)
     for _ in range(MAX_PRICING_ROUNDS):
         offers = _valuable_configurations(sizes, prices, capacity)
@@ -102,13 +114,13 @@ def optimal_configurations(demand: Mapping[int, int], capacity: int) -> list[tup
             entering = offers[values.argmax()]
             entering = entering[entering < len(sizes)]
             direction = inverse[:, entering].sum(axis=1)
-            shrinking, changed = np.flatnonzero(direction > _TOLERANCE), np.flatnonzero(abs(direction) > 1e-12)
+            shrinking = np.flatnonzero(direction > _TOLERANCE)
             leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
-            step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            inverse[changed] -= np.outer(direction[changed], row)
+            step = uses[leaving] / direction[leaving]
+            _pivot(inverse, direction, leaving)
             uses = np.maximum(uses - step * direction, 0)
-            prices[:-1] -= (values.max() - 1) * row
-            basis[leaving], uses[leaving], inverse[leaving] = entering, step, row
+            prices[:-1] -= (values.max() - 1) * inverse[leaving]
+            basis[leaving], uses[leaving] = entering, step
     return [(sizes[indexes].tolist(), math.floor(count + 1e-3)) for indexes, count in zip(basis, uses)]
 
 

@@ -1,6 +1,8 @@
 """Packing plans, and the placement of actual pieces by them."""
 
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -51,6 +53,16 @@ def test_the_plan_is_optimal_at_any_scale_where_best_fit_wastes_a_fifth():
     assert n_sequences(plan_packing(histogram, 1024), histogram, 1024) == pytest.approx(9 * n, rel=1e-5)
 
 
+def test_planning_ends_in_a_process_that_has_forked_as_starting_a_session_does(pytestconfig):
+    steps = (
+        "import subprocess, sys",
+        "from flightlens.llm.packing_plan import plan_packing",
+        "subprocess.run([sys.executable, '-V'], preexec_fn=lambda: None)",
+        "plan_packing(dict.fromkeys(range(200, 825), 1), 1024)",
+    )
+    subprocess.run([sys.executable, "-c", "\n".join(steps)], cwd=pytestconfig.rootpath, timeout=60, check=True)
+
+
 def test_groups_have_equal_cardinality_and_round_up():
     assert linear_groups({9: 1, 8: 3, 7: 1, 5: 4}, 3) == {9: {9: 1, 8: 2}, 8: {8: 1, 7: 1, 5: 1}, 5: {5: 3}}
     with pytest.raises(ValueError, match="from 1 to 8"):
