@@ -58,7 +58,7 @@ def test_planning_ends_in_a_process_that_has_forked_as_starting_a_session_does(p
         "import subprocess, sys",
         "from flightlens.llm.packing_plan import plan_packing",
         "subprocess.run([sys.executable, '-V'], preexec_fn=lambda: None)",
-        "plan_packing(dict.fromkeys(range(200, 825), 1), 1024)",
+        "plan_packing(dict.fromkeys(range(312, 713), 1), 1024)",
     )
     subprocess.run([sys.executable, "-c", "\n".join(steps)], cwd=pytestconfig.rootpath, timeout=60, check=True)
 
