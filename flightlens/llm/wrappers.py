@@ -6,10 +6,13 @@ adverts, comments or the like. The article is the part of the wrapper where the
 """
 
 import re
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
+from operator import attrgetter
+from typing import NamedTuple
 
 from flightlens.llm.html_tree import FURNITURE, FURNITURE_TAGS, HEADER, HEADINGS, PROSE_TAGS, STORY
 
@@ -24,8 +27,7 @@ HEADLINED_SHARE = 0.25
 
 # Equal paragraphs share one slot, as do equal containers beyond this many.
 _MAX_EQUAL_CONTAINERS = 8
-# Longer lists of children are matched in stretches of this many, which keeps alignment linear in their number.
-_STRETCH = 100
+_ORDER, _SIZE = attrgetter("order"), attrgetter("size")
 _TEXT = "#text"
 _LAYOUT_TAGS = ("table", "tbody", "tr", "td")
 # Headings that open the readers' comments, in English, French, German and Spanish.
@@ -103,9 +105,29 @@ class Node:
 class Slot:
     """A place in the wrapper. Once settled, ``content`` is the number of characters in and under it that vary."""
 
-    def __init__(self, label: str):
-        self.label, self.children = label, []
+    def __init__(self, label: str, order: tuple[int, ...] = ()):
+        self.label, self.order, self.by_label = label, order, {}
         self.fillings, self.n_chars, self.link_chars, self.content = Counter(), 0, 0, 0
+        self._n_merges = 0
+
+    @property
+    def children(self) -> list["Slot"]:
+        """The slots right under this one, in page order."""
+        return sorted(chain.from_iterable(self.by_label.values()), key=_ORDER)
+
+    def merge(self, shapes: Sequence[Shape], partners: dict[int, "Slot"]) -> list["Slot"]:
+        """The child for each of ``shapes``: its partner, or a new slot right behind that of the shape before."""
+        self._n_merges += 1
+        slots, behind = [], ()
+        for at, (label, _) in enumerate(shapes):
+            if slot := partners.get(at):
+                behind = slot.order
+            else:
+                # This sorts between the last partner and all that followed it, so no sibling has to be renumbered.
+                slot = Slot(label, (*behind, -self._n_merges, at))
+                insort(self.by_label.setdefault(label, []), slot, key=_ORDER)
+            slots.append(slot)
+        return slots
 
     def observe(self, leaves: list[Node]) -> None:
         """Note what one page has in this slot."""
@@ -123,45 +145,45 @@ class Slot:
         return self.content
 
 
+class _Matching(NamedTuple):
+    """Pairs that cover ``size`` nodes. The last is of child ``at`` and ``slot``, which stands at ``order``."""
+
+    size: int = 0
+    order: tuple[int, ...] = ()
+    at: int | None = None
+    slot: Slot | None = None
+    before: "_Matching | None" = None
+
+
 def align(shape: Shape, slot: Slot) -> Placement:
-    """Match ``shape`` to the wrapper under ``slot``, and insert new slots for whatever finds no partner."""
+    """Match ``shape`` to the wrapper under ``slot``, and insert new slots for whatever finds no partner.
+
+    Every child is tried against every slot with its label. Labels that only one side has cost no comparisons.
+    """
 
     @cache
-    def matching(one: Shape, other: Slot) -> int:
-        """The most nodes that can be paired top-down and in order."""
-        return 1 + table(one[1][:_STRETCH], other.children[:_STRETCH])[-1][-1]
-
-    def table(shapes: Sequence[Shape], slots: Sequence[Slot]) -> list[list[int]]:
-        rows = [[0] * (len(slots) + 1)]
-        for one in shapes:
-            above, row = rows[-1], [0]
-            for at, other in enumerate(slots):
-                paired = above[at] + matching(one, other) if one[0] == other.label else 0
-                row.append(max(row[at], above[at + 1], paired))
-            rows.append(row)
-        return rows
-
-    def merge(shapes: Sequence[Shape], slots: Sequence[Slot]) -> list[tuple[Shape | None, Slot]]:
-        best, merged, i, j = table(shapes, slots), [], len(shapes), len(slots)
-        while i or j:
-            if j and best[i][j] == best[i][j - 1]:
-                j -= 1
-                merged.append((None, slots[j]))
-            elif best[i][j] == best[i - 1][j]:
-                i -= 1
-                merged.append((shapes[i], Slot(shapes[i][0])))
-            else:
-                i, j = i - 1, j - 1
-                merged.append((shapes[i], slots[j]))
-        return merged[::-1]
+    def matching(one: Shape, other: Slot) -> _Matching:
+        """The most nodes under the two that can be paired top-down and in order. Earlier slots win ties."""
+        # Each of these ends at a later slot than the one before it, and is larger.
+        best = [_Matching()]
+        for at, child in enumerate(one[1]):
+            for partner in reversed(other.by_label.get(child[0], ())):
+                start = bisect_left(best, partner.order, key=_ORDER)
+                size = best[start - 1].size + 1 + matching(child, partner).size
+                if size > best[bisect_right(best, partner.order, start, key=_ORDER) - 1].size:
+                    longer = _Matching(size, partner.order, at, partner, best[start - 1])
+                    best[start : bisect_right(best, size, start, key=_SIZE)] = [longer]
+        return best[-1]
 
     def place(one: Shape, other: Slot) -> Placement:
-        stretches = [slice(at, at + _STRETCH) for at in range(0, max(len(one[1]), len(other.children)), _STRETCH)]
-        merged = [pair for stretch in stretches for pair in merge(one[1][stretch], other.children[stretch])]
-        other.children = [child_slot for _, child_slot in merged]
-        return other, [place(*pair) for pair in merged if pair[0]]
-
-    return place(shape, slot)
+        partners, pairs = {}, matching(one, other)
+        while pairs.slot:
+            partners[pairs.at], pairs = pairs.slot, pairs.before
+        return other, [place(*pair) for pair in zip(one[1], other.merge(one[1], partners))]
+
+    placement = place(shape, slot)
+    matching.cache_clear()
+    return placement
 
 
 def _assign(node: Node, placement: Placement) -> None:

@@ -45,6 +45,10 @@ def page(layout, seed, blocks=None):
     return LAYOUTS[layout].format(title=title, body=body, **fillers)
 
 
+def slug(number):
+    return "part-" + "".join(chr(ord("a") + int(digit)) for digit in str(number)) + "x"
+
+
 def extracted(*pages):
     return main_texts([parse_blocks(one) for one in pages])
 
@@ -100,6 +104,25 @@ def test_matching_pairs_subtrees_by_structure_and_inserts_what_is_new():
     assert [slot.label for slot in wrapper.children] == ["div", "div", "table"]
 
 
+def test_a_notice_is_template_behind_headings_with_ids_of_their_own():
+    pages, texts = [], []
+    for seed in range(1, 49):
+        title, first, *_ = article(seed)
+        headings = {slug(n): prose(20_000 + n, 4) for n in range(10 * seed, 10 * seed + 10)}
+        body = first + "".join(f"<h2 id={name}>{heading}</h2>" for name, heading in headings.items())
+        pages.append(page("meaningless_names", seed, [title, body]))
+        texts.append("\n".join([title, first, *headings.values()]))
+    assert extracted(*pages) == texts
+
+
+def test_all_children_count_in_the_choice_of_a_partner_and_find_their_slots():
+    children = tuple((f"p {slug(n)}", ()) for n in range(3_000))
+    wrapper = Slot("page")
+    _, first = align(("page", (("div", children[:200]), ("div", children))), wrapper)
+    _, second = align(("page", (("div", children[150:]),)), wrapper)
+    assert second == [(first[1][0], first[1][1][150:])]
+
+
 def test_every_row_gets_its_text_when_a_large_host_is_split(spark):
     rows = [(n, f"https://WWW.big.example:8080/{n}", page("meaningless_names", n)) for n in range(1, 120)]
     rows += [(n, f"http://small.example/{n}?a b", page("no_names", n)) for n in range(200, 204)]
