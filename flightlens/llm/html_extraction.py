@@ -1,42 +1,152 @@
 """Extract the main text of web pages with wrappers that are learnt from the other pages of the same host."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from flightlens.functions.values import named
-from flightlens.llm.arrays import chunks
 from flightlens.llm.frames import text_of
 from flightlens.llm.html_tree import parse_blocks
-from flightlens.llm.tasks import BATCH_BYTES, map_values
-from flightlens.llm.wrappers import main_texts
-from flightlens.runtime import broadcast_if_small
+from flightlens.llm.tasks import prepare_tasks, release_memory
+from flightlens.llm.wrappers import (
+    Node,
+    Slot,
+    align,
+    article_text,
+    assign_own_slots,
+    is_content,
+    layout_of,
+    main_texts,
+    shape_of,
+    slot_paths,
+)
+from flightlens.runtime import broadcast_if_small, store
 
 COHORT_PAGES = 48
 
+_LAYOUT_KEY = ["host", "layout_digest"]
+_PARSED_FIELDS = """tree string, layout string, layout_digest binary, page_digest binary,
+    fillings array<struct<path: array<int>, digest: binary, n_chars: bigint, link_chars: bigint>>"""
+
 
 def host_of(url: Column) -> Column:
     """The lower-case host of an address, without ``www.``; empty if there is none."""
     return F.lower(F.regexp_extract(url, r"(?i)^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)", 1))
 
 
-def _block_trees(pages: pa.Array) -> pa.Array:
-    to_json = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":")).encode
-    return pa.array([to_json(parse_blocks(page)) for page in pages.to_pylist()], pa.string())
+def _digest(lines: Iterable[str]) -> bytes:
+    return blake2b("\n".join(lines).encode(), digest_size=16).digest()
+
+
+def _parse(html: str) -> dict:
+    """A page's block tree, its layout, and a summary of the text in each part of that layout."""
+    tree = parse_blocks(html)
+    page = Node.of_page(tree)
+    layout, paths = layout_of(page.shape), assign_own_slots(page)
+    return {
+        "tree": json.dumps(tree, ensure_ascii=False, check_circular=False, separators=(",", ":")),
+        "layout": layout,
+        "layout_digest": _digest([layout]),
+        "page_digest": _digest(leaf.text for leaf in page.leaves()),
+        "fillings": [
+            {
+                "path": paths[slot],
+                "digest": _digest(leaf.text for leaf in leaves),
+                "n_chars": sum(len(leaf.text) for leaf in leaves),
+                "link_chars": sum(leaf.link_chars for leaf in leaves),
+            }
+            for slot, leaves in page.fillings().items()
+        ],
+    }
+
+
+def _extract(tree: str, contents: list[int] | None) -> dict:
+    """A page's article by the ``contents`` of its slots. A page without a host has none, and is a site of its own."""
+    if contents is None:
+        return {"text": main_texts([json.loads(tree)])[0]}
+    page = Node.of_page(json.loads(tree))
+    for slot, content in zip(assign_own_slots(page), contents, strict=True):
+        slot.content = content
+    return {"text": article_text(page)}
+
+
+def _map_pages(
+    pages: DataFrame, function: Callable[..., dict], inputs: list[str], fields: str, cohort_pages: int
+) -> DataFrame:
+    """Replace the columns ``inputs`` by the ``fields`` that ``function`` makes of them, a cohort of rows at a time."""
+    kept, made = pages.drop(*inputs).schema, StructType.fromDDL(fields)
+    record_type = to_arrow_type(made)
+
+    def in_cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for start in range(0, len(batch), cohort_pages):
+                cohort = batch.slice(start, cohort_pages)
+                records = map(function, *(cohort[name].to_pylist() for name in inputs))
+                parts.append(pa.array(list(records), record_type))
+            columns = batch.select(kept.names).columns + pa.concat_arrays(parts).flatten()
+            yield pa.record_batch(columns, kept.names + made.names)
+        release_memory()
 
+    prepare_tasks(pages.sparkSession)
+    return pages.mapInArrow(in_cohorts, StructType([*kept, *made]))
 
-def _extract(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A cohort that does not fit one batch is aligned a batch at a time, so memory is bounded whatever it holds."""
-    has_host = bool(key[0].as_py())
+
+def _align_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows come sorted by host. A host's wrapper lives on from batch to batch, and holds no text."""
+    current_host = None
     for batch in batches:
-        batch, texts = batch.sort_by("tree"), []
-        for together in chunks(batch["tree"], 2 * BATCH_BYTES if has_host else 0):
-            texts += main_texts([json.loads(tree) for tree in together.to_pylist()])
-        yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        slots = []
+        for host, layout in zip(batch["host"].to_pylist(), batch["layout"].to_pylist()):
+            if host != current_host:
+                current_host, wrapper, numbers = host, Slot("page"), {}
+            placement = align(shape_of(layout), wrapper)
+            slots.append([numbers.setdefault(slot, len(numbers)) for slot in slot_paths(placement)])
+        yield batch.select(_LAYOUT_KEY).append_column("slots", pa.array(slots, pa.list_(pa.int32())))
+
+
+def _placements(parsed: DataFrame) -> DataFrame:
+    """For each distinct layout of a host, the ``slots`` of its parts in the host's one wrapper. Long ones go first."""
+    layouts = parsed.select(*_LAYOUT_KEY, "layout").distinct().repartition("host")
+    in_order = layouts.sortWithinPartitions("host", F.length("layout").desc(), "layout")
+    return in_order.mapInArrow(_align_layouts, "host string, layout_digest binary, slots array<int>")
+
+
+def _slot_contents(parsed: DataFrame, placements: DataFrame) -> DataFrame:
+    """For each ``slot`` that has any, the ``content`` in and under it, counted over all distinct pages of its host."""
+    one_copy = F.min(F.struct("layout", "layout_digest", "fillings")).alias("page")
+    pages = parsed.groupBy("host", "page_digest").agg(one_copy).select("host", "page.layout_digest", "page.fillings")
+    host_sizes = parsed.groupBy("host").agg(F.count_distinct("page_digest").alias("n_pages"))
+    lengths = [F.sum(name).alias(name) for name in ("n_chars", "link_chars")]
+    return (
+        pages.join(placements, _LAYOUT_KEY)
+        .select("host", "slots", F.inline("fillings"))
+        .withColumn("path", F.transform("path", lambda part: F.col("slots")[part]))
+        .groupBy("host", "path", "digest")
+        .agg(F.count("*").alias("n_equal"), *lengths)
+        .groupBy("host", "path")
+        .agg(F.max("n_equal").alias("n_agreeing"), F.sum("n_equal").alias("n_filled"), *lengths)
+        .join(host_sizes, "host")
+        .where(is_content(*map(F.col, ("n_agreeing", "n_filled", "n_pages", "n_chars", "link_chars"))))
+        .select("host", F.explode("path").alias("slot"), "n_chars")
+        .groupBy("host", "slot")
+        .agg(F.sum("n_chars").alias("content"))
+    )
+
+
+def _layout_contents(parsed: DataFrame) -> DataFrame:
+    """For each distinct layout of a host, the ``contents`` of its parts' slots."""
+    placements = broadcast_if_small(_placements(parsed))
+    parts = placements.select(*_LAYOUT_KEY, F.posexplode("slots").alias("part", "slot"))
+    settled = parts.join(_slot_contents(parsed, placements), ["host", "slot"], "left").fillna(0, "content")
+    in_order = F.sort_array(F.collect_list(F.struct("part", "content")))
+    return settled.groupBy(*_LAYOUT_KEY).agg(in_order["content"].alias("contents"))
 
 
 def extract_main_text(
@@ -44,8 +154,9 @@ def extract_main_text(
 ) -> DataFrame:
     """For each row, ``page_id``, ``url``, the article as ``text`` with a block to a line, and its ``n_chars``.
 
-    Pages are parsed where they lie, and only their block trees are shuffled. A host's pages are dealt into cohorts
-    of about ``cohort_pages``, each of which induces a wrapper from all its pages, so a host may be of any size.
+    Pages are parsed where they lie, and their block trees are stored. One task aligns a host's distinct layouts into
+    its wrapper, Spark counts the texts in each slot over all of the host's pages, and the verdicts are joined back.
+    A task unpacks ``cohort_pages`` pages at a time; neither that nor the batch size has a bearing on the texts.
 
     Null or empty html gives the empty text. A page without a host, or with fewer than two different pages beside it,
     has no template, and its markup and link density decide alone. Repeated rows each get their result but count once
@@ -55,12 +166,10 @@ def extract_main_text(
         named(key).alias("page_id"),
         named(url).cast("string").alias("url"),
         host_of(text_of(url)).alias("host"),
-        map_values(pages.sparkSession, _block_trees, F.make_valid_utf8(text_of(html)), "string").alias("tree"),
+        F.make_valid_utf8(text_of(html)).alias("html"),
     )
-    n_cohorts = F.ceil(F.count("*") / cohort_pages).alias("n_cohorts")
-    large_hosts = rows.groupBy("host").agg(n_cohorts).where(F.col("n_cohorts") > 1)
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_cohorts", F.lit(1)))
-    dealt = rows.join(broadcast_if_small(large_hosts), "host", "left").withColumn("cohort", cohort)
-    schema = StructType([rows.schema["page_id"], rows.schema["url"]]).add("text", "string")
-    extracted = dealt.groupBy("host", "cohort").applyInArrow(_extract, schema)
+    parsed = store(_map_pages(rows, _parse, ["html"], _PARSED_FIELDS, cohort_pages))
+    contents = broadcast_if_small(_layout_contents(parsed.where(F.col("host") != "")))
+    settled = parsed.join(contents, _LAYOUT_KEY, "left").select("page_id", "url", "tree", "contents")
+    extracted = _map_pages(settled, _extract, ["tree", "contents"], "text string", cohort_pages)
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

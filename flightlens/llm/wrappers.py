@@ -5,6 +5,7 @@ page to page is template. The others vary and are content, unless they are menus
 adverts, comments or the like. The article is the part of the wrapper where the content gathers.
 """
 
+import json
 import re
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
@@ -101,6 +102,37 @@ class Node:
             elif child.role not in (HEADER, FURNITURE):
                 yield from child.leaves()
 
+    def fillings(self) -> dict["Slot", list["Node"]]:
+        """The :meth:`leaves` by the slot that they were assigned."""
+        by_slot = defaultdict(list)
+        for leaf in self.leaves():
+            by_slot[leaf.slot].append(leaf)
+        return by_slot
+
+
+def layout_of(shape: Shape) -> str:
+    """A shape as ASCII text."""
+    return json.dumps(shape, separators=(",", ":"))
+
+
+def shape_of(layout: str) -> Shape:
+    """The inverse of :func:`layout_of`."""
+
+    def frozen(label: str, children: list) -> Shape:
+        return label, tuple(frozen(*child) for child in children)
+
+    return frozen(*json.loads(layout))
+
+
+def is_content(n_agreeing, n_filled, n_pages, n_chars, link_chars):
+    """Whether a slot's own text is neither template nor menu. The counts may be numbers or Spark columns."""
+    varies = (
+        (n_agreeing < MIN_AGREEING_PAGES)
+        | (n_agreeing < MIN_SHARE_OF_SLOT * n_filled)
+        | (n_agreeing < MIN_SHARE_OF_SITE * n_pages)
+    )
+    return varies & (link_chars <= MAX_LINK_SHARE * n_chars)
+
 
 class Slot:
     """A place in the wrapper. Once settled, ``content`` is the number of characters in and under it that vary."""
@@ -137,10 +169,8 @@ class Slot:
 
     def settle(self, n_pages: int) -> int:
         """Decide between template and content, here and below."""
-        needed = max(MIN_AGREEING_PAGES, MIN_SHARE_OF_SLOT * self.fillings.total(), MIN_SHARE_OF_SITE * n_pages)
-        is_template = max(self.fillings.values(), default=0) >= needed
-        is_menu = self.link_chars > MAX_LINK_SHARE * self.n_chars
-        own = 0 if is_template or is_menu else self.n_chars
+        n_agreeing, n_filled = max(self.fillings.values(), default=0), self.fillings.total()
+        own = self.n_chars if is_content(n_agreeing, n_filled, n_pages, self.n_chars, self.link_chars) else 0
         self.content = own + sum(child.settle(n_pages) for child in self.children)
         return self.content
 
@@ -192,20 +222,41 @@ def _assign(node: Node, placement: Placement) -> None:
         _assign(child, of_children[place])
 
 
+def slot_paths(placement: Placement) -> dict[Slot, list[int]]:
+    """The slots of a placement, numbered top-down, each with the numbers on the way from the root to itself."""
+    paths = {}
+
+    def visit(slot: Slot, children: list[Placement], above: list[int]) -> None:
+        paths[slot] = [*above, len(paths)]
+        for child in children:
+            visit(*child, paths[slot])
+
+    visit(*placement, [])
+    return paths
+
+
+def assign_own_slots(page: Node) -> dict[Slot, list[int]]:
+    """Give ``page`` blank slots, as :func:`slot_paths`. They stand one for one for its slots in any wrapper."""
+
+    def blank(label: str, children: Sequence[Shape]) -> Placement:
+        return Slot(label), [blank(*child) for child in children]
+
+    placement = blank(*page.shape)
+    _assign(page, placement)
+    return slot_paths(placement)
+
+
 def induce_wrapper(pages: Sequence[Node]) -> Slot:
     """Give every node of ``pages`` its settled slot. Copies of one page count once, or its text would be template."""
-    wrapper, placements, seen = Slot("page"), {}, set()
+    wrapper, seen = Slot("page"), set()
+    layouts = sorted({layout_of(page.shape) for page in pages}, key=lambda layout: (-len(layout), layout))
+    placements = {shape: align(shape, wrapper) for shape in map(shape_of, layouts)}
     for page in pages:
-        if page.shape not in placements:
-            placements[page.shape] = align(page.shape, wrapper)
         _assign(page, placements[page.shape])
-        leaves = list(page.leaves())
-        if (texts := tuple(leaf.text for leaf in leaves)) not in seen:
+    for page in sorted(pages, key=lambda page: layout_of(page.shape)):
+        if (texts := tuple(leaf.text for leaf in page.leaves())) not in seen:
             seen.add(texts)
-            by_slot = defaultdict(list)
-            for leaf in leaves:
-                by_slot[leaf.slot].append(leaf)
-            for slot, filling in by_slot.items():
+            for slot, filling in page.fillings().items():
                 slot.observe(filling)
     wrapper.settle(len(seen))
     return wrapper
@@ -243,13 +294,16 @@ def _blocks(node: Node, in_story: bool, headline_only: bool = False) -> Iterator
                 yield from _blocks(child, in_story, headline_only or child.role == HEADER)
 
 
+def article_text(page: Node) -> str:
+    """The article of a page whose slots are settled, as its blocks in page order, one to a line."""
+    region, in_story = page, False
+    while part := _part_with_article(region, in_story):
+        region, in_story = part, in_story or part.role == STORY
+    return "\n".join(_blocks(region, in_story))
+
+
 def main_texts(trees: Sequence[list]) -> list[str]:
-    """The article of each of one site's block trees, as its blocks in page order, one to a line."""
-    pages, texts = [Node.of_page(tree) for tree in trees], []
+    """The :func:`article_text` of each block tree of a site that fits in memory."""
+    pages = [Node.of_page(tree) for tree in trees]
     induce_wrapper(pages)
-    for region in pages:
-        in_story = False
-        while part := _part_with_article(region, in_story):
-            region, in_story = part, in_story or part.role == STORY
-        texts.append("\n".join(_blocks(region, in_story)))
-    return texts
+    return [article_text(page) for page in pages]

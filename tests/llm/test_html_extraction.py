@@ -4,6 +4,7 @@ import pytest
 
 from flightlens.llm.html_extraction import extract_main_text
 from flightlens.llm.html_tree import parse_blocks
+from flightlens.llm.tasks import BATCH_BYTES, BATCH_SETTING
 from flightlens.llm.wrappers import Slot, align, main_texts
 from tests.llm.texts import prose, with_clashing_columns
 
@@ -134,3 +135,32 @@ def test_every_row_gets_its_text_when_a_large_host_is_split(spark):
     result = extract_main_text(pages, cohort_pages=20)
     assert sorted(map(tuple, result.collect()), key=repr) == sorted(((*row, len(row[2])) for row in expected), key=repr)
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize(("cohort_pages", "batch_bytes"), [(2, BATCH_BYTES), (48, BATCH_BYTES), (1_000, 1)])
+def test_template_is_decided_over_the_whole_host_whatever_the_cohorts_and_batches(spark, cohort_pages, batch_bytes):
+    notice, rows, expected = "Please support our work.", [], {}
+    # Per host: on how many of 100 pages the notice stands, whether the others fill its slot, and whether it goes.
+    hosts = [(25, False, True), (24, False, False), (80, True, True), (79, True, False)]
+    for n_notices, others_fill, is_template in hosts:
+        for seed in range(100):
+            title, first, *_ = article(seed)
+            last = [notice] if seed < n_notices else [prose(30_000 + seed, 4)] * others_fill
+            html = f"<div><h1>{title}</h1><h2 id={slug(seed)}>{seed}</h2><p>{first}"
+            html += "".join(f"<div class=k5>{line}</div>" for line in last)
+            for _ in range(10 if seed == 0 else 1):
+                expected[len(rows)] = "\n".join([title, str(seed), first, *([] if is_template else last)])
+                rows.append((len(rows), f"http://site{n_notices}.example/{seed}", html))
+    before = spark.conf.get(BATCH_SETTING, None) or BATCH_BYTES
+    spark.conf.set(BATCH_SETTING, batch_bytes)
+    try:
+        result = extract_main_text(spark.createDataFrame(rows, PAGE_SCHEMA), cohort_pages).collect()
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+    assert sorted((row.page_id, row.text) for row in result) == sorted(expected.items())
+
+
+def test_a_host_of_many_layouts_gets_the_texts_of_one_wrapper(spark):
+    pages = [page(layout, seed) for seed, layout in enumerate([*LAYOUTS] * 4 + ["no_names"] * 20)]
+    rows = spark.createDataFrame([(n, "http://mixed.example", html) for n, html in enumerate(pages)], PAGE_SCHEMA)
+    assert [row.text for row in sorted(extract_main_text(rows, cohort_pages=5).collect())] == extracted(*pages)
