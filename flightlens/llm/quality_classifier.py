@@ -20,7 +20,7 @@ from flightlens.llm.calibration import platt_coefficients, sigmoid
 from flightlens.llm.frames import text_of
 from flightlens.llm.tasks import CHUNK_BYTES, map_values, prepare_tasks
 from flightlens.llm.words import Words, mix, window_hashes
-from flightlens.runtime import for_sketching
+from flightlens.runtime import Scratch, checkpoint, for_sketching
 
 FEATURE_BITS = 20
 N_FEATURES = 1 << FEATURE_BITS
@@ -153,6 +153,24 @@ def dual_coordinate_descent(
     return weights, bias, np.array([margin(row) for row in range(len(documents))])
 
 
+def _indicator_counts(texts: pa.Array) -> pa.Array:
+    return pa.array(np.bincount(indicators(texts)[0], minlength=len(texts)))
+
+
+def _training_sample(labelled: DataFrame, max_rows: int, max_indicators: int) -> DataFrame:
+    """Distinct rows in the order of their hash, in one partition: each class's first, and as many more as fit."""
+    rows, draw = labelled.withColumn("draw", F.xxhash64("text", "is_good")), F.col("draw")
+    draws = checkpoint(rows.select("draw", "is_good").distinct())
+    is_first = draw.isin([first for _, first in draws.groupBy("is_good").agg(F.min(draw)).collect()])
+    bound = draws.orderBy(draw).limit(max_rows).agg(F.max(draw)).first()[0]
+    candidates = checkpoint(rows.where(is_first | (draw <= bound)).distinct())
+
+    size = map_values(rows.sparkSession, _indicator_counts, F.col("text"), "bigint")
+    sizes = [row[-1] for row in sorted(candidates.select(~is_first, draw, size).collect())]
+    n_fitting = int(np.sum(np.cumsum(sizes[:max_rows]) <= max_indicators))
+    return candidates.orderBy(~is_first, draw).limit(max(n_fitting, 2)).coalesce(1).sortWithinPartitions(draw)
+
+
 def fit_quality_model(
     labelled: DataFrame,
     label: str = "quality",
@@ -164,8 +182,9 @@ def fit_quality_model(
     """Learn to tell texts with ``label`` 1 from those with 0. Rows with another label or null are left out.
 
     The ratios are counted over all labelled rows. The hinge-loss model is fitted in one task on a sample, drawn by
-    a hash of the text, of at most ``max_rows`` distinct rows and about ``max_indicators`` n-grams. Without both
-    classes there is nothing to learn, and every text scores the smoothed share of good labels: 0.5 if there are none.
+    a hash of the text, of as many distinct rows as fit in ``max_rows`` and ``max_indicators`` n-grams. It always holds
+    a row of each class. If the labels lack a class there is nothing to learn, and every text scores the smoothed share
+    of good labels: 0.5 if there are none.
     """
     rows = labelled.where(named(label).isin(0, 1)).select(
         text_of(text).alias("text"), (named(label) == 1).alias("is_good")
@@ -186,13 +205,10 @@ def fit_quality_model(
         slope = max(platt_coefficients(margins[:, None], labels)[0], 1.0)
         yield pa.record_batch({"weights": [(slope * weights).astype(np.float32).tobytes()], "bias": [slope * bias]})
 
-    share = min(max_rows / class_sizes.sum(), max_indicators / max(counts.sum(), 1))
-    draw = F.xxhash64("text", "is_good") / 2.0**64 + 0.5
-    sample = rows.where(draw <= float(share)).distinct().orderBy(draw).limit(max_rows)
-    fitted = sample.mapInArrow(fit, "weights binary, bias double").collect()
-    if not fitted:
-        return QualityModel(ratios, np.ones_like(ratios), 0.0)
-    return QualityModel(ratios, np.frombuffer(fitted[0].weights, np.float32), fitted[0].bias)
+    with Scratch(rows.sparkSession):
+        sample = _training_sample(rows, max_rows, max_indicators)
+        [fitted] = sample.mapInArrow(fit, "weights binary, bias double").collect()
+    return QualityModel(ratios, np.frombuffer(fitted.weights, np.float32), fitted.bias)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:

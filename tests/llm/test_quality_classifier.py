@@ -38,6 +38,25 @@ def test_unseen_documents_are_classified_from_a_bounded_sample_however_it_is_par
     assert scored[0].score == scored[1].score and scored[-1].score == scored[-2].score > 0.5
 
 
+def test_the_hinge_model_is_fitted_when_a_few_texts_have_many_copies(spark):
+    texts, labels = zip(*labelled(range(6)))
+    copies = table(spark, zip(texts, labels)).crossJoin(spark.range(2_000))
+    model = classifier.fit_quality_model(copies, max_rows=6)
+    unbounded = classifier.fit_quality_model(copies, max_rows=12_000)
+    assert np.array_equal(model.weights, unbounded.weights) and model.bias == unbounded.bias
+    assert (model.scores(pa.array(texts)) >= 0.5).tolist() == list(labels)
+
+
+def test_the_sample_fills_its_bounds_with_distinct_rows_and_holds_a_rare_class(spark):
+    # A text of one word has two n-grams: the word and its shape.
+    rows = [(f"word{n}", True) for n in range(200)] * 10 + [("rare", False)]
+    rows = spark.createDataFrame(rows, "text string, is_good boolean")
+    for max_rows, max_indicators, n_rows in [(20, 1_000, 20), (20, 15, 7), (20, 1, 2)]:
+        sample = classifier._training_sample(rows, max_rows, max_indicators).collect()
+        assert len(sample) == len(set(sample)) == n_rows
+        assert {row.is_good for row in sample} == {False, True}
+
+
 @pytest.mark.parametrize(("rows", "score"), [([], 0.5), ([("good", 1)] * 3, 0.8)])
 def test_without_both_classes_every_text_scores_the_share_of_good_labels(spark, rows, score):
     model = classifier.fit_quality_model(table(spark, rows))
