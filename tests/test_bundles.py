@@ -3,7 +3,8 @@
 import numpy as np
 
 from flightlens.ml.bundles import Bundles, in_groups, occurring, related_columns, rows_at
-from flightlens.ml.tree_growth import NODE, histograms, leaves_of, sums_by_code
+from flightlens.ml.tree_growth import NODE, histograms, sums_by_code
+from flightlens.ml.tree_scoring import for_scoring, sum_of_leaves
 
 WIDTHS = [30, 30, 3, 40]
 
@@ -24,12 +25,33 @@ def test_sums_by_bin_are_exact_when_a_bundle_has_to_be_divided():
     np.testing.assert_array_equal(histograms(sums_by_code(sample, 1, bundles.sizes), bundles, None)[:, 0], expected)
 
 
-def test_masks_find_the_leaves_that_a_walk_down_the_tree_finds():
-    (bins, bundles), random, nodes = bins_with_rare_combinations(), np.random.default_rng(1), np.zeros(511, NODE)
-    nodes["child"] = np.arange(511)
-    for node, column in enumerate(random.integers(0, len(WIDTHS), 255)):
+def full_tree(depth: int) -> np.ndarray:
+    random, nodes = np.random.default_rng(depth), np.zeros(2 ** (depth + 1) - 1, NODE)
+    nodes["child"] = np.arange(len(nodes))
+    for node, column in enumerate(random.integers(0, len(WIDTHS), 2**depth - 1)):
         low = int(random.integers(1, WIDTHS[column]))
         nodes[node] = 2 * node + 1, column, low, 1 if column == 2 else 256 - low
+    return nodes
+
+
+def leaves_of(nodes: np.ndarray, bins: np.ndarray, depth: int) -> np.ndarray:
+    at = np.zeros(bins.shape[1], int)
+    for _ in range(depth):
+        above = bins[nodes["column"][at], np.arange(len(at))].astype(int) - nodes["low"][at]
+        at = nodes["child"][at] + ((0 <= above) & (above < nodes["span"][at]))
+    return at
+
+
+def test_scoring_tries_each_condition_once_and_equals_a_walk_down_every_tree():
+    bins, _ = bins_with_rare_combinations()
+    trees = [(nodes, np.arange(1.0, len(nodes) + 1)) for nodes in map(full_tree, (0, 3, 9, 12))]
+    arranged, expected = for_scoring(trees), sum(values[leaves_of(nodes, bins, 12)] for nodes, values in trees)
+    np.testing.assert_array_equal(sum_of_leaves(arranged, bins, 12), expected)
+    assert len(arranged[-1]) <= sum(WIDTHS)
+
+
+def test_masks_find_the_leaves_that_a_walk_down_the_tree_finds():
+    (bins, bundles), nodes = bins_with_rare_combinations(), full_tree(8)
     groups, leaves = in_groups(np.arange(255, 511)), np.zeros(6000, int)
     masks = bundles.masks((nodes, group) for group in groups)
     for group, (rows, places) in zip(groups, rows_at(bundles.codes(bins), masks)):
